@@ -1,0 +1,34 @@
+"""The feed layers and silver against their reference SQL."""
+
+from __future__ import annotations
+
+import pytest
+from compare import assert_same_rows, duckdb_result
+
+from shelfmart.plans import jobs, mart_sql, silver_sql
+
+CASES = [
+    ("bronze_feed_job", silver_sql.BRONZE_FEED_SQL),
+    ("legacy_bronze_feed_job", silver_sql.LEGACY_BRONZE_FEED_SQL),
+    ("clean_feed_records_job", silver_sql.CLEAN_FEED_RECORDS_SQL),
+    ("latest_product_records_job", silver_sql.LATEST_PRODUCT_RECORDS_SQL),
+    ("silver_products_job", silver_sql.SILVER_PRODUCTS_SQL),
+    ("multi_feed_silver_job", silver_sql.MULTI_FEED_SILVER_SQL),
+    ("ascii_match_keys_job", silver_sql.ASCII_MATCH_KEYS_SQL),
+    ("dimension_keys_job", silver_sql.DIMENSION_KEYS_SQL),
+    ("quarantine_rejected_records_job", silver_sql.QUARANTINE_REJECTED_RECORDS_SQL),
+    ("unparseable_numeric_report_job", silver_sql.UNPARSEABLE_NUMERIC_REPORT_SQL),
+    ("dim_brand_build_job", mart_sql.DIM_BRAND_BUILD_SQL),
+    ("dim_country_build_job", mart_sql.DIM_COUNTRY_BUILD_SQL),
+    ("dim_category_build_job", mart_sql.DIM_CATEGORY_BUILD_SQL),
+    ("dim_time_build_job", mart_sql.DIM_TIME_BUILD_SQL),
+    ("dim_product_build_job", mart_sql.DIM_PRODUCT_BUILD_SQL),
+    ("build_mart_job", mart_sql.BUILD_MART_SQL),
+    ("mart_refresh_rerun_job", mart_sql.MART_REFRESH_RERUN_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, tables, job, sql):
+    got = getattr(jobs, job)(spark, tables)
+    assert_same_rows(got, duckdb_result(tables, sql))

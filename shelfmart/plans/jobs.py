@@ -243,3 +243,18 @@ __all__ = [name for name in dir() if name.endswith("_job")] + [
     "mart",
     "silver",
 ]
+
+
+def timestamp_tie_codes_job(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.timestamp_tie_codes(clean_feed(bronze_feed(_feed(spark, tables))))
+
+
+def dimension_key_rejections_job(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.dimension_key_rejections(silver(spark, tables, "dimension_key_rejections"))
+
+
+def mart_constraint_audit_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Constraint checks of the built mart, one count per check."""
+    from shelfmart.operators.audits import audit_mart
+
+    return audit_mart(mart(spark, tables, "mart_constraint_audit").tables())

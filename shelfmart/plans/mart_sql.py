@@ -94,3 +94,58 @@ MART_REFRESH_RERUN_SQL = (
     "UNION ALL SELECT 'dim_time', count(*) FROM dim_time "
     "UNION ALL SELECT 'dim_product', count(*) FROM dim_product"
 )
+
+
+def _audit_unique(table: str, column: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, 'unique' AS rule, "
+        f"(SELECT count(*) FROM (SELECT {column} FROM {table} WHERE {column} IS NOT NULL GROUP BY {column} "
+        f"HAVING count(*) > 1)) AS violations"
+    )
+
+
+def _audit_not_null(table: str, column: str) -> str:
+    return (
+        f"SELECT '{table}', '{column}', 'not_null', (SELECT count(*) FROM {table} WHERE {column} IS NULL)"
+    )
+
+
+def _audit_width(table: str, column: str, width: int) -> str:
+    return (
+        f"SELECT '{table}', '{column}', 'max_length', "
+        f"(SELECT count(*) FROM {table} WHERE length({column}) > {width})"
+    )
+
+
+def _audit_fk(column: str, parent: str) -> str:
+    return (
+        f"SELECT 'dim_product', '{column}', 'foreign_key', (SELECT count(*) FROM dim_product p "
+        f"WHERE p.{column} IS NOT NULL AND p.{column} NOT IN (SELECT {column} FROM {parent}))"
+    )
+
+
+_AUDIT_PARTS = (
+    [_audit_unique(t, c) for t, cs in [
+        ("dim_brand", ["brand_key", "brand_id"]),
+        ("dim_country", ["country_code", "country_id"]),
+        ("dim_category", ["category_code", "category_id"]),
+        ("dim_time", ["date_value", "time_id"]),
+        ("dim_product", ["product_code", "product_id"]),
+    ] for c in cs]
+    + [_audit_not_null(t, c) for t, c in [
+        ("dim_brand", "brand_key"), ("dim_country", "country_code"), ("dim_category", "category_code"),
+        ("dim_time", "date_value"), ("dim_product", "product_code"),
+    ]]
+    + [_audit_width(t, c, w) for t, c, w in [
+        ("dim_brand", "brand_name", 255), ("dim_brand", "brand_key", 255), ("dim_country", "country_code", 64),
+        ("dim_category", "category_code", 255), ("dim_product", "product_code", 64),
+        ("dim_product", "nutriscore_grade", 16), ("dim_product", "ecoscore_grade", 16),
+        ("dim_product", "nova_group", 16),
+    ]]
+    + [_audit_fk(c, p) for c, p in [
+        ("brand_id", "dim_brand"), ("country_id", "dim_country"), ("category_id", "dim_category"),
+        ("time_id", "dim_time"),
+    ]]
+)
+
+MART_CONSTRAINT_AUDIT_SQL = f"WITH {mart_ctes()} " + " UNION ALL ".join(_AUDIT_PARTS)

@@ -213,3 +213,61 @@ def bronze_duplicate_codes(clean: DataFrame) -> DataFrame:
         _count().alias("records"), F.count_distinct("last_modified_t").cast("bigint").alias("distinct_timestamps")
     )
     return per_code.where(F.col("records") > 1)
+
+
+def timestamp_tie_codes(clean: DataFrame) -> DataFrame:
+    """Codes whose newest record is chosen by the row-id tie-break.
+
+    Records are first counted per (code, timestamp) with a partial
+    aggregation; the newest timestamp of each code is then picked with a
+    top-1 window, which Spark limits before the shuffle.
+    """
+    from shelfmart.operators.latest import latest_per_key
+
+    per_time = clean.groupBy("code", "last_modified_t").agg(
+        _count().alias("tied"), F.max("source_row_id").alias("winner_source_row_id")
+    )
+    newest = latest_per_key(per_time, ["code"], [F.col("last_modified_t").desc_nulls_last()])
+    return newest.where(F.col("tied") >= 2).select("code", "tied", "winner_source_row_id")
+
+
+def dimension_key_rejections(silver: DataFrame) -> DataFrame:
+    """Silver products per dimension and outcome: no value, rejected key, or matched.
+
+    One aggregation pass counts all twelve cells, so every (dimension,
+    outcome) row appears, with 0 when no product falls in it.
+    """
+    from shelfmart.functions.dates import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS
+    from shelfmart.functions.text import (
+        brand_key,
+        category_key,
+        country_key,
+        first_tag,
+        valid_brand_key,
+        valid_category_key,
+        valid_country_key,
+    )
+
+    def tag_missing(c):
+        return F.col(c).isNull() | (first_tag(c) == "")
+
+    lmt = F.col("last_modified_t")
+    rules = {
+        "brand": (F.col("brands").isNull(), valid_brand_key(brand_key("brands"))),
+        "country": (tag_missing("countries_tags"), valid_country_key(country_key("countries_tags"))),
+        "category": (tag_missing("categories_tags"), valid_category_key(category_key("categories_tags"))),
+        "time": (lmt.isNull(), lmt.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)),
+    }
+    aggs = []
+    for name, (missing, valid) in rules.items():
+        aggs += [
+            F.count_if(missing).alias(f"{name}__no_value"),
+            F.count_if(~missing & ~F.coalesce(valid, F.lit(False))).alias(f"{name}__rejected"),
+            F.count_if(~missing & F.coalesce(valid, F.lit(False))).alias(f"{name}__matched"),
+        ]
+    cells = ", ".join(
+        f"'{d}', '{o}', `{d}__{o}`" for d in rules for o in ("no_value", "rejected", "matched")
+    )
+    return silver.agg(*aggs).selectExpr(f"stack(12, {cells}) as (dimension, outcome, products)").select(
+        "dimension", "outcome", F.col("products").cast("bigint")
+    )

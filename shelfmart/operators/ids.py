@@ -4,7 +4,7 @@ A global ``row_number()`` would move every row into one task. Instead the
 rows are range-partitioned and sorted by the natural key, each row takes its
 partition number and position from ``monotonically_increasing_id`` (partition
 index in the upper 31 bits, position in the lower 33), and the result is
-checkpointed so that the sampled range boundaries cannot change between
+written once to the shared checkpoint folder so that the sampled range boundaries cannot change between
 evaluations. Per-partition row counts, one row per partition and therefore
 of known size, are summed into offsets and broadcast back.
 """
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmart.session import materialize
+from shelfmart.session import materialize_table
 
 _POSITION_BITS = 33
 
@@ -38,7 +38,7 @@ def assign_dense_ids(
     The id column comes first in the output.
     """
     sort = _order_columns(order)
-    tagged = materialize(
+    tagged = materialize_table(
         df.repartitionByRange(*sort).sortWithinPartitions(*sort).withColumn("_row_tag", F.monotonically_increasing_id())
     )
     partition = F.shiftright(F.col("_row_tag"), _POSITION_BITS)

@@ -11,9 +11,22 @@ from shelfmart.functions.numbers import to_double, to_long
 from shelfmart.layout import HEADER_FALLBACKS, NUTRIENT_COLUMNS, RECORD_COLUMNS, TEXT_COLUMNS, TIME_COLUMN
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has task slots.
+
+    A large table already splits into many row groups and is returned as is;
+    a small one stored as a single row group would otherwise run every
+    row-level conversion in one task.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 def read_tsv(spark: SparkSession, path: str) -> DataFrame:

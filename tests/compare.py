@@ -86,3 +86,13 @@ def assert_same_rows(spark_df, table, ordered: bool = False) -> None:
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"row differs:\n got  {g}\n want {w}"
+
+
+def assert_same_frames(got_df, want_df) -> None:
+    """Two Spark results hold the same rows (any order, NaN equal to NaN)."""
+    assert list(got_df.columns) == list(want_df.columns)
+    got = sorted(rows_of_spark(got_df), key=_key)
+    want = sorted(rows_of_spark(want_df), key=_key)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g == w, f"row differs:\n got  {g}\n want {w}"

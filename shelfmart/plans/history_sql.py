@@ -97,3 +97,40 @@ PRIOR_HISTORY_FOREIGN_KEY_AUDIT_SQL = " UNION ALL ".join(
         _dangling("country_sk", "mart_country_prev", "country_id"),
     ]
 )
+
+
+def _merge_sql() -> str:
+    from shelfmart.plans.deltas_sql import _upsert
+    from shelfmart.plans.mart_sql import keyed_select as keyed
+
+    dims = (
+        f"m_brand AS ({_upsert('mart_brand_prev', 'dim_brand', 'brand_key', 'brand_id', 'brand_name')}), "
+        f"m_country AS ({_upsert('mart_country_prev', 'dim_country', 'country_code', 'country_id')}), "
+        f"m_category AS ({_upsert('mart_category_prev', 'dim_category', 'category_code', 'category_id')})"
+    )
+    return (
+        f"WITH {silver_ctes()}, {dimension_ctes('silver')}, {dims}, ks AS ({keyed('silver')}), "
+        "s AS (SELECT k.code, k.product_name_clean AS product_name, b.brand_id AS brand_sk, "
+        "g.category_id AS primary_category_sk, c.country_id AS country_sk, k.date_value AS d FROM ks k "
+        "LEFT JOIN m_brand b ON k.brand_key = b.brand_key LEFT JOIN m_category g ON k.category_key = g.category_code "
+        "LEFT JOIN m_country c ON k.country_key = c.country_code WHERE k.date_value IS NOT NULL), "
+        "cur AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY code ORDER BY "
+        "effective_from DESC NULLS LAST, product_sk DESC) AS _rn FROM product_history_prev WHERE is_current = 1) "
+        "WHERE _rn = 1), "
+        "j AS (SELECT s.*, c.product_sk AS cur_sk, c.effective_from AS cur_from, c.product_name AS c_name, "
+        "c.brand_sk AS c_brand, c.primary_category_sk AS c_cat, c.country_sk AS c_country FROM s "
+        "LEFT JOIN cur c USING (code)), "
+        "ch AS (SELECT * FROM j WHERE cur_sk IS NULL OR (d > cur_from AND (product_name IS DISTINCT FROM c_name "
+        "OR brand_sk IS DISTINCT FROM c_brand OR primary_category_sk IS DISTINCT FROM c_cat "
+        "OR country_sk IS DISTINCT FROM c_country))) "
+        "SELECT p.product_sk, p.code, p.product_name, p.brand_sk, p.primary_category_sk, p.country_sk, "
+        "p.effective_from, coalesce(ch.d, p.effective_to) AS effective_to, "
+        "CASE WHEN ch.d IS NOT NULL THEN 0 ELSE p.is_current END AS is_current "
+        "FROM product_history_prev p LEFT JOIN ch ON ch.cur_sk = p.product_sk "
+        "UNION ALL SELECT CAST((SELECT coalesce(max(product_sk), 0) FROM product_history_prev) + "
+        "row_number() OVER (ORDER BY code) AS BIGINT), code, product_name, brand_sk, primary_category_sk, "
+        "country_sk, d, CAST(NULL AS DATE), 1 FROM ch"
+    )
+
+
+PRODUCT_HISTORY_MERGE_SQL = _merge_sql()

@@ -54,6 +54,7 @@ CASES = [
     (history.nutrient_trend_by_year_job, history_sql.NUTRIENT_TREND_BY_YEAR_SQL),
     (history.history_current_mismatch_job, history_sql.HISTORY_CURRENT_MISMATCH_SQL),
     (history.history_validity_audit_job, history_sql.HISTORY_VALIDITY_AUDIT_SQL),
+    (history.product_history_merge_job, history_sql.PRODUCT_HISTORY_MERGE_SQL),
     (history.prior_history_foreign_key_audit_job, history_sql.PRIOR_HISTORY_FOREIGN_KEY_AUDIT_SQL),
     (deltas.delta_deliveries_dedup_job, deltas_sql.DELTA_DELIVERIES_DEDUP_SQL),
     (deltas.delta_apply_silver_job, deltas_sql.DELTA_APPLY_SILVER_SQL),

@@ -258,3 +258,8 @@ def mart_constraint_audit_job(spark: SparkSession, tables: str) -> DataFrame:
     from shelfmart.operators.audits import audit_mart
 
     return audit_mart(mart(spark, tables, "mart_constraint_audit").tables())
+
+
+def brand_spelling_variants_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw brand spellings that fold into the same key, over all clean revisions."""
+    return reports.brand_spelling_variants(clean_feed(bronze_feed(_feed(spark, tables))))

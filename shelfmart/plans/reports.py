@@ -271,3 +271,21 @@ def dimension_key_rejections(silver: DataFrame) -> DataFrame:
     return silver.agg(*aggs).selectExpr(f"stack(12, {cells}) as (dimension, outcome, products)").select(
         "dimension", "outcome", F.col("products").cast("bigint")
     )
+
+
+def brand_spelling_variants(clean: DataFrame) -> DataFrame:
+    """Brand keys that several distinct cleaned brand texts fold into.
+
+    Per key: the number of distinct texts, the number of records and the
+    smallest text in binary order. Distinct texts are first combined per
+    (key, text) before the shuffle, so a dominant brand costs one row per task.
+    """
+    from shelfmart.functions.text import brand_key, valid_brand_key
+
+    keyed = clean.where(F.col("brands").isNotNull()).select(brand_key("brands").alias("brand_key"), "brands")
+    keyed = keyed.where(valid_brand_key("brand_key"))
+    per_text = keyed.groupBy("brand_key", "brands").agg(_count().alias("n"))
+    per_key = per_text.groupBy("brand_key").agg(
+        _count().alias("variants"), F.sum("n").cast("bigint").alias("records"), F.min("brands").alias("sample")
+    )
+    return per_key.where(F.col("variants") >= 2)

@@ -124,3 +124,16 @@ def _dimension_key_rejections_sql() -> str:
 
 
 DIMENSION_KEY_REJECTIONS_SQL = _dimension_key_rejections_sql()
+
+
+def _brand_spelling_variants_sql() -> str:
+    from shelfmart.plans.silver_sql import brand_key_sql
+
+    return (
+        f"{_SILVER}, k AS (SELECT {brand_key_sql('brands')} AS brand_key, brands FROM clean WHERE brands IS NOT NULL) "
+        "SELECT brand_key, count(DISTINCT brands) AS variants, count(*) AS records, min(brands) AS sample FROM k "
+        "WHERE length(brand_key) > 1 GROUP BY brand_key HAVING count(DISTINCT brands) >= 2"
+    )
+
+
+BRAND_SPELLING_VARIANTS_SQL = _brand_spelling_variants_sql()

@@ -4,9 +4,10 @@ A global ``row_number()`` would move every row into one task. Instead the
 rows are range-partitioned and sorted by the natural key, each row takes its
 partition number and position from ``monotonically_increasing_id`` (partition
 index in the upper 31 bits, position in the lower 33), and the result is
-written once to the shared checkpoint folder so that the sampled range boundaries cannot change between
-evaluations. Per-partition row counts, one row per partition and therefore
-of known size, are summed into offsets and broadcast back.
+written once to the shared checkpoint folder, so that the sampled range
+boundaries cannot change between evaluations. Per-partition row counts, one
+row per partition and therefore of known size, are summed into offsets and
+broadcast back.
 """
 
 from __future__ import annotations

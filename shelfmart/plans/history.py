@@ -13,7 +13,7 @@ from shelfmart.operators.dims import brand_names, category_codes, country_codes,
 from shelfmart.operators.dims import dim_country, dim_time, upsert_dimension, with_keys
 from shelfmart.operators.lookup import fits_broadcast, lookup_ids
 from shelfmart.plans.silver import bronze_feed, clean_feed
-from shelfmart.session import materialize, output_path
+from shelfmart.session import materialize_table, output_path
 from shelfmart.sources.feed import read_table
 from shelfmart.sources.sinks import read_back, write_table
 
@@ -31,12 +31,12 @@ def build_history(spark: SparkSession, clean: DataFrame, location: str) -> Histo
     The lookup dimensions are built from all revisions, not from silver, so
     every version's keys can resolve.
     """
-    clean = materialize(clean)
+    clean = materialize_table(clean)
     brand = dim_brand(clean)
     category = dim_category(clean)
     country = dim_country(clean)
     times = dim_time(clean)
-    walked = materialize(ops.walk_versions(ops.daily_records(clean)))
+    walked = materialize_table(ops.walk_versions(ops.daily_records(clean)))
     history = ops.product_history(clean, brand, category, country, walked=walked)
     history_path = f"{location}/product_history"
     write_table(history, f"{history_path}_versions")

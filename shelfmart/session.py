@@ -58,22 +58,13 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
-
-    Used where later steps must see exactly the same rows, for example ids
-    derived from a sampled range partitioning, and where recomputing after a
-    lost executor must not change results.
-    """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def materialize_table(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
-    Like :func:`materialize`, but a single write job, and the stored table
-    keeps the partitioning of ``df``: one file per partition, in order.
+    Used where later steps must see exactly the same rows, for example ids
+    derived from a sampled range partitioning, and where recomputing after a
+    lost executor must not change results. The table is written by a single
+    job; it is the durable equivalent of a reliable checkpoint.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"

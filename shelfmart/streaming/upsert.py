@@ -14,10 +14,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmart.session import materialize
+from shelfmart.session import materialize_table
 
 BUCKET_COLUMN = "_bucket"
 
+# Session setting for the number of hash buckets of an upserted table. A
+# micro-batch rewrites only the buckets its keys fall in, so large tables
+# with small batches want many buckets.
+BUCKETS_SETTING = "shelfmart.upsert.buckets"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_count(spark: SparkSession, default: int = DEFAULT_BUCKETS) -> int:
+    return int(spark.conf.get(BUCKETS_SETTING, str(default)))
+
 
 def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -26,13 +36,15 @@ def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def upsert_rows(updates: DataFrame, path: str, key: str, buckets: int = 64) -> None:
+def upsert_rows(updates: DataFrame, path: str, key: str, buckets: int | None = None) -> None:
     """Replace the rows of ``updates``' keys in the table at ``path``, adding new keys.
 
-    ``updates`` must hold at most one row per key.
+    ``updates`` must hold at most one row per key. ``buckets`` defaults to the
+    session's ``shelfmart.upsert.buckets`` and must stay the same for a table.
     """
     spark = updates.sparkSession
-    staged = materialize(updates.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(key), F.lit(buckets))))
+    buckets = bucket_count(spark) if buckets is None else buckets
+    staged = materialize_table(updates.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(key), F.lit(buckets))))
     touched = [r[0] for r in staged.select(BUCKET_COLUMN).distinct().collect()]
     if not touched:
         return
@@ -41,7 +53,7 @@ def upsert_rows(updates: DataFrame, path: str, key: str, buckets: int = 64) -> N
         merged = staged
     else:
         kept = existing.where(F.col(BUCKET_COLUMN).isin(touched)).join(staged.select(key), key, "left_anti")
-        merged = materialize(kept.unionByName(staged.select(*existing.columns)))
+        merged = materialize_table(kept.unionByName(staged.select(*existing.columns)))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

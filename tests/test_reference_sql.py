@@ -85,3 +85,25 @@ ORDERED = [
 @pytest.mark.parametrize("job,sql", ORDERED, ids=[c[0].__name__ for c in ORDERED])
 def test_report_order_matches_reference_sql(spark, tables, job, sql):
     assert_same_rows(job(spark, tables), duckdb_result(tables, sql), ordered=True)
+
+
+def test_quality_report_matches_reference_sql(spark, tables):
+    report = jobs.quality_metrics_job(spark, tables)
+    path = report.first().input_path
+    assert path.endswith("product_feed.parquet")
+    assert_same_rows(report, duckdb_result(tables, mart_sql.QUALITY_METRICS_SQL.replace("{input_path}", path)))
+
+
+def test_product_refresh_keeps_ids(spark, tables):
+    previous = jobs.mart(spark, tables, "test_refresh_previous").dim_product
+    refreshed = deltas.dim_product_upsert_job(spark, tables)
+    applied = deltas.delta_apply_silver_job(spark, tables)
+    old = {r.product_code: r.product_id for r in previous.collect()}
+    new = {r.product_code: r.product_id for r in refreshed.collect()}
+    assert set(new) == {r.code for r in applied.select("code").collect()}
+    assert refreshed.count() == len(new)
+    for code, pid in new.items():
+        if code in old:
+            assert pid == old[code]
+    added = sorted((code, pid) for code, pid in new.items() if code not in old)
+    assert [pid for _, pid in added] == list(range(max(old.values()) + 1, max(old.values()) + 1 + len(added)))

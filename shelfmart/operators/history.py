@@ -52,8 +52,12 @@ def walk_versions(daily: DataFrame) -> DataFrame:
 
 
 def _undated_versions(clean: DataFrame, daily: DataFrame) -> DataFrame:
-    """Codes without any dated record: their newest record, as a version with null dates."""
-    keyed = with_keys(clean)
+    """Codes without any dated record: their newest record, as a version with null dates.
+
+    Only undated records can belong to such a code, so they alone are joined
+    against the dated codes.
+    """
+    keyed = with_keys(clean).where(F.col("date_value").isNull())
     undated = keyed.join(daily.select("code").distinct(), "code", "left_anti")
     latest = latest_per_key(undated, ["code"], newest_first())
     return latest.select(

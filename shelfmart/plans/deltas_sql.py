@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the delivery jobs and the dimension upserts."""
+"""Plain SQL (DuckDB dialect) of the delivery jobs and the dimension upserts."""
 
 from __future__ import annotations
 

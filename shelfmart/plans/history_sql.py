@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the product history, the nutrition facts and the history audits.
+"""Plain SQL (DuckDB dialect) of the product history, the nutrition facts and the history audits.
 
 The fact table is tied to versions with a plain range join here, the
 definition of "the version valid that day"; the Spark job reaches the same

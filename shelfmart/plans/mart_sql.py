@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the lookup dimensions, the product table and the report."""
+"""Plain SQL (DuckDB dialect) of the lookup dimensions, the product table and the report."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the reports."""
+"""Plain SQL (DuckDB dialect) of the reports."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the feed layers and the silver table.
+"""Plain SQL (DuckDB dialect) of the feed layers and the silver table.
 
 These statements restate, in plain SQL over the input tables registered as
 views, what the Spark jobs compute. The test suite runs both and compares.

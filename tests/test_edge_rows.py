@@ -24,6 +24,7 @@ from shelfmart.plans.silver import bronze_feed, silver_from_bronze
 
 COLUMNS = ["source_row_id"] + [c for c in RECORD_COLUMNS]
 
+# Export rows made up for the test, one per edge case.
 # (id, code, name, name_fr, brands, categories, countries, nutriscore, modified, energy, sugars, salt, sodium)
 EDGE_ROWS = [
     (1, "001", "Old", None, "Nestlé", "en:snacks", "en:france", "a", "1600000000", "100", "10", "1", "0.4"),

@@ -112,6 +112,7 @@ def brute_force_replay(previous_rows, events):
 
 
 def test_replay_matches_brute_force(spark):
+    # History rows and change events made up for the test.
     previous_rows = [
         (1, "a", "A", 1, None, None, D(2024, 1, 1), None, 1),
         (2, "b", "B", 2, None, None, D(2024, 1, 1), None, 1),

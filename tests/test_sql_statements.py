@@ -70,7 +70,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, tables, job, sql):
+def test_job_matches_sql(spark, tables, job, sql):
     assert_same_rows(job(spark, tables), duckdb_result(tables, sql))
 
 
@@ -83,11 +83,11 @@ ORDERED = [
 
 
 @pytest.mark.parametrize("job,sql", ORDERED, ids=[c[0].__name__ for c in ORDERED])
-def test_report_order_matches_reference_sql(spark, tables, job, sql):
+def test_report_order_matches_sql(spark, tables, job, sql):
     assert_same_rows(job(spark, tables), duckdb_result(tables, sql), ordered=True)
 
 
-def test_quality_report_matches_reference_sql(spark, tables):
+def test_quality_report_matches_sql(spark, tables):
     report = jobs.quality_metrics_job(spark, tables)
     path = report.first().input_path
     assert path.endswith("product_feed.parquet")

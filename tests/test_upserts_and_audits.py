@@ -10,6 +10,7 @@ from shelfmart.operators.history import dangling_references
 
 
 def test_upsert_keeps_ids_and_reruns_to_nothing(spark):
+    # Brand rows made up for the test.
     previous = spark.createDataFrame([(10, "Nestlé", "nestle"), (3, "Bio", "bio")], "brand_id long, brand_name string, brand_key string")
     current = spark.createDataFrame([("NESTLE", "nestle"), ("Zeta", "zeta"), ("Alpha", "alpha")], "brand_name string, brand_key string")
     merged = upsert_dimension(previous, current, "brand_key", "brand_id", ["brand_name"])

@@ -15,24 +15,43 @@ def _any_present(columns: list[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in columns])
 
 
-def clean_text(df: DataFrame) -> DataFrame:
-    """Trim spaces and blank-to-null the text fields; add ``product_name_clean``.
+def blank_to_null_columns(df: DataFrame, columns: list[str] = CLEANED_TEXT_COLUMNS) -> DataFrame:
+    """Trim the space character from both ends of ``columns``; empty text becomes null.
 
-    Only the space character is trimmed; case, inner spacing and
-    ``nova_group`` are kept. ``product_name_clean`` is the French name when
-    present, else the generic name.
+    Case and inner spacing are kept; columns not listed (``nova_group``) are untouched.
     """
-    cleaned = df.withColumns({c: blank_to_null(c) for c in CLEANED_TEXT_COLUMNS})
-    return cleaned.withColumn("product_name_clean", F.coalesce("product_name_fr", "product_name"))
+    return df.withColumns({c: blank_to_null(c) for c in columns})
+
+
+def preferred_name(
+    df: DataFrame, candidates: tuple[str, ...] = ("product_name_fr", "product_name"), out: str = "product_name_clean"
+) -> DataFrame:
+    """Add ``out``: the first non-null of ``candidates`` (French name, else generic name)."""
+    return df.withColumn(out, F.coalesce(*candidates))
+
+
+def clean_text(df: DataFrame) -> DataFrame:
+    """Blank-to-null the text fields and add ``product_name_clean``."""
+    return preferred_name(blank_to_null_columns(df))
 
 
 def has_code() -> Column:
     return F.col("code").isNotNull()
 
 
-def is_informative() -> Column:
+def is_informative(columns: list[str] = INFORMATIVE_COLUMNS) -> Column:
     """At least one of name, brand, category, country, sugars, salt or energy."""
-    return _any_present(INFORMATIVE_COLUMNS)
+    return _any_present(columns)
+
+
+def require_key(df: DataFrame, key: str = "code") -> DataFrame:
+    """Drop rows whose (cleaned) key is null."""
+    return df.where(F.col(key).isNotNull())
+
+
+def drop_uninformative(df: DataFrame, columns: list[str] = INFORMATIVE_COLUMNS) -> DataFrame:
+    """Keep rows with at least one informative field; other nutrients and grades do not count."""
+    return df.where(is_informative(columns))
 
 
 def clean_records(bronze: DataFrame) -> DataFrame:
@@ -41,7 +60,7 @@ def clean_records(bronze: DataFrame) -> DataFrame:
     Every revision of a product stays; deduplication is a separate step, so
     a newer uninformative record never hides an older useful one.
     """
-    return clean_text(bronze).where(has_code() & is_informative())
+    return drop_uninformative(require_key(clean_text(bronze)))
 
 
 def rejected_records(bronze: DataFrame) -> DataFrame:

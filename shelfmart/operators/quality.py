@@ -49,6 +49,38 @@ def quality_report(silver: DataFrame, bronze_count: int, input_path: str) -> Dat
     )
 
 
+def layer_counts(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """(layer, rows) of the bronze and silver tables, one row each."""
+    return bronze.select(F.lit("bronze").alias("layer")).unionByName(
+        silver.select(F.lit("silver").alias("layer"))
+    ).groupBy("layer").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+
+
+def duplicate_key_count(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row: the number of keys occurring more than once (keys, not surplus rows)."""
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return per_key.agg(F.count_if(F.col("n") > 1).cast("bigint").alias("duplicate_keys"))
+
+
+def anomaly_counts(df: DataFrame) -> DataFrame:
+    """One row: rows breaking each nutritional rule; a row may count under several."""
+    return df.agg(
+        F.count_if(sugars_out_of_bounds()).cast("bigint").alias("sugars_out_of_bounds"),
+        F.count_if(salt_out_of_bounds()).cast("bigint").alias("salt_out_of_bounds"),
+        F.count_if(salt_sodium_inconsistent()).cast("bigint").alias("salt_sodium_inconsistent"),
+    )
+
+
+def avg_completeness(df: DataFrame) -> DataFrame:
+    """One row: mean completeness as the integer flag total over 5 * rows; null for no rows."""
+    flag_total = sum((F.col(c) for c in PRESENCE_FLAGS[1:]), F.col(PRESENCE_FLAGS[0]))
+    return df.agg(
+        F.try_divide(F.sum(flag_total).cast("double"), F.count(F.lit(1)).cast("double") * F.lit(5.0)).alias(
+            "avg_completeness_score"
+        )
+    )
+
+
 def unparseable_numeric_report(raw: DataFrame) -> DataFrame:
     """Per numeric column: present raw values, those that do not convert, and NaNs.
 

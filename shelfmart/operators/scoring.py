@@ -27,17 +27,28 @@ def presence_flags() -> dict:
     }
 
 
+def with_presence_flags(df: DataFrame) -> DataFrame:
+    """Add the 0/1 flags ``has_name``, ``has_brand``, ``has_category``, ``has_country``, ``has_nutrients``.
+
+    They test the cleaned text, not whether it yields a valid dimension key.
+    """
+    return df.withColumns(presence_flags())
+
+
+def with_completeness_score(df: DataFrame) -> DataFrame:
+    """Add ``completeness_score``: the number of present groups divided by 5.0."""
+    total = sum((F.col(c) for c in PRESENCE_FLAGS[1:]), F.col(PRESENCE_FLAGS[0]))
+    return df.withColumn("completeness_score", total / F.lit(5.0))
+
+
+def with_quality_issues_json(df: DataFrame) -> DataFrame:
+    """Add ``quality_issues_json``: exactly ``{"anomaly":true}`` when a rule fires, else false."""
+    return df.withColumn("quality_issues_json", anomaly_json())
+
+
 def score(df: DataFrame) -> DataFrame:
     """Add the five presence flags, ``completeness_score`` and ``quality_issues_json``.
 
-    The score is the number of present groups divided by 5.0. The anomaly
-    rules flag rows; nothing is dropped or corrected.
+    The anomaly rules flag rows; nothing is dropped or corrected.
     """
-    flagged = df.withColumns(presence_flags())
-    total = sum((F.col(c) for c in PRESENCE_FLAGS[1:]), F.col(PRESENCE_FLAGS[0]))
-    return flagged.withColumns(
-        {
-            "completeness_score": total / F.lit(5.0),
-            "quality_issues_json": anomaly_json(),
-        }
-    )
+    return with_quality_issues_json(with_completeness_score(with_presence_flags(df)))

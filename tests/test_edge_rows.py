@@ -135,3 +135,14 @@ def test_empty_silver_report_keeps_null_average(spark, silver):
     report = quality_report(silver.limit(0), 0, "empty").first()
     assert report.silver_count == 0 and report.avg_completeness_score is None
     assert tuple(report.anomalies) == (0, 0, 0)
+
+
+def test_single_measures(spark, silver):
+    from shelfmart.operators.quality import anomaly_counts, avg_completeness, duplicate_key_count, layer_counts
+
+    bronze = bronze_feed(raw_rows(spark))
+    assert {r.layer: r.rows for r in layer_counts(bronze, silver).collect()} == {"bronze": 12, "silver": 7}
+    assert duplicate_key_count(silver, ["code"]).first().duplicate_keys == 0
+    assert duplicate_key_count(bronze, ["code"]).first().duplicate_keys == 3
+    assert tuple(anomaly_counts(silver).first()) == (3, 1, 1)
+    assert avg_completeness(silver).first()[0] == pytest.approx(25 / 35)

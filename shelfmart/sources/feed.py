@@ -12,14 +12,15 @@ from shelfmart.layout import HEADER_FALLBACKS, NUTRIENT_COLUMNS, RECORD_COLUMNS,
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has task slots.
+    """Spread an input that arrives as a single split over the cluster's task slots.
 
-    A large table already splits into many row groups and is returned as is;
-    a small one stored as a single row group would otherwise run every
-    row-level conversion in one task.
+    Any table of real size splits into many row groups and is returned as is,
+    so no shuffle is added; a small table stored as one row group would
+    otherwise run every row-level conversion in one task. A single split is at
+    most one row group, so the round-robin shuffle it adds is small.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    if slots > 1 and df.rdd.getNumPartitions() == 1:
         return df.repartition(slots)
     return df
 

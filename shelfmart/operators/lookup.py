@@ -11,12 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions with at most this many rows are broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Tables with at most this many rows are broadcast to every task (an id and a
+# key of tens of bytes each keep such a table within tens of megabytes). The
+# session setting shelfmart.broadcast.maxRows overrides it.
+BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_SETTING = "shelfmart.broadcast.maxRows"
 
 
-def fits_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+def fits_broadcast(dim: DataFrame, limit: int | None = None) -> bool:
     """True when ``dim`` has at most ``limit`` rows (counted, not estimated)."""
+    if limit is None:
+        limit = int(dim.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_ROW_LIMIT)))
     return dim.limit(limit + 1).count() <= limit
 
 

@@ -66,3 +66,14 @@ def test_small_dimension_lookup_is_broadcast_and_large_is_shuffled(spark):
     large = lookup_ids(facts, dim, "k", "code", "code_id", broadcast=False)
     for df in (small, large):
         assert sorted((r.k or "", r.code_id or 0) for r in df.collect()) == [("", 0), ("a", 1), ("z", 0)]
+
+
+def test_broadcast_limit_setting_switches_to_shuffle(spark):
+    facts = spark.createDataFrame([("a",), (None,), ("b",)], "k string")
+    dim = spark.createDataFrame([("a", 1), ("b", 2)], "code string, code_id long")
+    spark.conf.set("shelfmart.broadcast.maxRows", "1")
+    try:
+        joined = lookup_ids(facts, dim, "k", "code", "code_id")
+        assert sorted((r.k or "", r.code_id or 0) for r in joined.collect()) == [("", 0), ("a", 1), ("b", 2)]
+    finally:
+        spark.conf.unset("shelfmart.broadcast.maxRows")

@@ -263,3 +263,8 @@ def mart_constraint_audit_job(spark: SparkSession, tables: str) -> DataFrame:
 def brand_spelling_variants_job(spark: SparkSession, tables: str) -> DataFrame:
     """Raw brand spellings that fold into the same key, over all clean revisions."""
     return reports.brand_spelling_variants(clean_feed(bronze_feed(_feed(spark, tables))))
+
+
+def rejected_country_tags_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Country tags of silver products that get no country id, with product counts."""
+    return reports.rejected_country_tags(silver(spark, tables, "rejected_country_tags"))

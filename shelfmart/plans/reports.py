@@ -289,3 +289,20 @@ def brand_spelling_variants(clean: DataFrame) -> DataFrame:
         _count().alias("variants"), F.sum("n").cast("bigint").alias("records"), F.min("brands").alias("sample")
     )
     return per_key.where(F.col("variants") >= 2)
+
+
+def rejected_country_tags(silver: DataFrame) -> DataFrame:
+    """First country tags of silver products that the country dimension rejects.
+
+    Per distinct first tag whose key does not read like ``en:france``: the tag
+    as exported, its key, and the number of products carrying it. Sorting the
+    output by products shows which export spellings lose the most country ids.
+    """
+    from shelfmart.functions.text import country_key, first_tag, valid_country_key
+
+    tag = first_tag("countries_tags")
+    rows = silver.where(F.col("countries_tags").isNotNull() & (tag != "")).select(
+        tag.alias("country_tag"), country_key("countries_tags").alias("country_key")
+    )
+    rejected = rows.where(~valid_country_key("country_key"))
+    return rejected.groupBy("country_tag", "country_key").agg(_count().alias("products"))

@@ -137,3 +137,17 @@ def _brand_spelling_variants_sql() -> str:
 
 
 BRAND_SPELLING_VARIANTS_SQL = _brand_spelling_variants_sql()
+
+
+def _rejected_country_tags_sql() -> str:
+    from shelfmart.plans.silver_sql import tag_key_sql
+
+    return (
+        f"{_SILVER}, t AS (SELECT split_part(countries_tags, ',', 1) AS country_tag, "
+        f"{tag_key_sql('countries_tags', 64)} AS country_key FROM silver WHERE countries_tags IS NOT NULL "
+        "AND split_part(countries_tags, ',', 1) <> '') SELECT country_tag, country_key, count(*) AS products "
+        "FROM t WHERE NOT regexp_matches(country_key, '^[a-z]{2}:[a-z0-9-]+$') GROUP BY 1, 2"
+    )
+
+
+REJECTED_COUNTRY_TAGS_SQL = _rejected_country_tags_sql()

@@ -42,6 +42,7 @@ CASES = [
     (jobs.bronze_duplicate_codes_job, reports_sql.BRONZE_DUPLICATE_CODES_SQL),
     (jobs.timestamp_tie_codes_job, reports_sql.TIMESTAMP_TIE_CODES_SQL),
     (jobs.brand_spelling_variants_job, reports_sql.BRAND_SPELLING_VARIANTS_SQL),
+    (jobs.rejected_country_tags_job, reports_sql.REJECTED_COUNTRY_TAGS_SQL),
     (jobs.quarantine_anomalous_products_job, reports_sql.QUARANTINE_ANOMALOUS_PRODUCTS_SQL),
     (jobs.salt_sodium_ratio_buckets_job, reports_sql.SALT_SODIUM_RATIO_BUCKETS_SQL),
     (jobs.completeness_histogram_job, reports_sql.COMPLETENESS_HISTOGRAM_SQL),

@@ -21,6 +21,7 @@ from shelfmart.operators.ids import assign_dense_ids, max_id
 from shelfmart.operators.latest import latest_per_key, newest_first
 from shelfmart.operators.lookup import fits_broadcast, lookup_ids
 from shelfmart.operators.scoring import score
+from shelfmart.session import materialize_table
 
 VERSION_ATTRIBUTES = ["product_name_clean", "brand_key", "category_key", "country_key"]
 
@@ -158,7 +159,8 @@ def merge_history(previous: DataFrame, products: DataFrame) -> DataFrame:
     dated = products.where(F.col("d").isNotNull())
     joined = dated.join(current, "code", "left")
     opens = F.col("product_sk").isNull() | ((F.col("d") > F.col("effective_from")) & _differs(attrs, "_cur_"))
-    changes = joined.where(opens)
+    # Written once: its size decides the join below, and two later steps read it.
+    changes = materialize_table(joined.where(opens))
     closings = changes.where(F.col("product_sk").isNotNull()).select(
         "product_sk", F.col("d").alias("_closed_at")
     )
@@ -339,7 +341,8 @@ def replay_daily(previous: DataFrame, events: DataFrame) -> DataFrame:
     versions = folded.select("code", F.explode("_versions").alias("_v")).select(
         "code", *[F.col(f"_v.{f}").alias(f) for f in _VERSION_FIELDS]
     )
-    with_flag = versions.withColumn("is_current", F.col("effective_to").isNull().cast("int"))
+    # Written once: the fold feeds both the updated and the added versions.
+    with_flag = materialize_table(versions.withColumn("is_current", F.col("effective_to").isNull().cast("int")))
     updated_prev = with_flag.where(F.col("product_sk").isNotNull()).select(
         "product_sk", F.col("effective_to").alias("_new_to"), F.col("is_current").alias("_new_current")
     )

@@ -11,7 +11,7 @@ from shelfmart.operators.dims import brand_names, category_codes, country_codes,
 from shelfmart.operators.ids import assign_dense_ids, max_id
 from shelfmart.operators.product import product_rows, resolve_ids
 from shelfmart.plans.silver import bronze_feed, clean_feed, latest_products
-from shelfmart.session import output_path
+from shelfmart.session import materialize_table, output_path
 from shelfmart.sources.feed import read_table
 from shelfmart.sources.sinks import read_back, write_table
 
@@ -65,7 +65,8 @@ def refreshed_products(previous_products: DataFrame, resolved_rows: DataFrame) -
     """Product rows keeping previous product ids and numbering new codes after them."""
     rows = product_rows(resolved_rows)
     known = previous_products.select("product_code", "product_id")
-    joined = rows.join(known, "product_code", "left")
+    # Written once: both the kept and the newly numbered products read it.
+    joined = materialize_table(rows.join(known, "product_code", "left"))
     existing = joined.where(F.col("product_id").isNotNull())
     fresh = joined.where(F.col("product_id").isNull()).drop("product_id")
     start = max_id(previous_products, "product_id") + 1

@@ -11,7 +11,7 @@ from shelfmart.operators.dims import brand_names, category_codes, country_codes,
 from shelfmart.operators.ids import assign_dense_ids, max_id
 from shelfmart.operators.product import product_rows, resolve_ids
 from shelfmart.plans.silver import bronze_feed, clean_feed, latest_products
-from shelfmart.session import materialize_table, output_path
+from shelfmart.session import job_output, materialize_table
 from shelfmart.sources.feed import read_table
 from shelfmart.sources.sinks import read_back, write_table
 
@@ -20,7 +20,7 @@ DELTAS = "feed_deltas"
 
 def deduplicated_deliveries(spark: SparkSession, tables: str, job: str) -> DataFrame:
     """Deliveries reduced to one row per delivery id, written and read back."""
-    path = output_path(spark, job, "deliveries")
+    path = job_output(spark, tables, job, "deliveries")
     write_table(ops.dedup_deliveries(read_table(spark, tables, DELTAS)), path)
     return read_back(spark, path)
 
@@ -35,7 +35,7 @@ def applied_silver(spark: SparkSession, tables: str, job: str) -> tuple[DataFram
 
     before = silver(spark, tables, job)
     deliveries = deduplicated_deliveries(spark, tables, job)
-    path = output_path(spark, job, "silver_applied")
+    path = job_output(spark, tables, job, "silver_applied")
     write_table(ops.apply_deliveries(before, deliveries), path)
     return before, read_back(spark, path)
 
@@ -81,7 +81,7 @@ def dim_product_upsert_job(spark: SparkSession, tables: str) -> DataFrame:
     job = "dim_product_upsert"
     previous = mart(spark, tables, job)
     deliveries = deduplicated_deliveries(spark, tables, job)
-    location = output_path(spark, job, "refreshed")
+    location = job_output(spark, tables, job, "refreshed")
     write_table(ops.apply_deliveries(previous.silver, deliveries), f"{location}/silver")
     merged = read_back(spark, f"{location}/silver")
     dims = {

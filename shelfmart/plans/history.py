@@ -13,7 +13,7 @@ from shelfmart.operators.dims import brand_names, category_codes, country_codes,
 from shelfmart.operators.dims import dim_country, dim_time, upsert_dimension, with_keys
 from shelfmart.operators.lookup import fits_broadcast, lookup_ids
 from shelfmart.plans.silver import bronze_feed, clean_feed
-from shelfmart.session import materialize_table, output_path
+from shelfmart.session import job_output, materialize_table
 from shelfmart.sources.feed import read_table
 from shelfmart.sources.sinks import read_back, write_table
 
@@ -54,7 +54,7 @@ def _clean(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def history_of(spark: SparkSession, tables: str, job: str) -> History:
-    return build_history(spark, _clean(spark, tables), output_path(spark, job))
+    return build_history(spark, _clean(spark, tables), job_output(spark, tables, job))
 
 
 def product_history_build_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -158,7 +158,7 @@ def _upsert_job(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
     rows = silver(spark, tables, f"{name}_dim_upsert")
     merged = upserted_dimensions(spark, tables, rows)[name]
-    path = output_path(spark, f"{name}_dim_upsert", f"dim_{name}")
+    path = job_output(spark, tables, f"{name}_dim_upsert", f"dim_{name}")
     write_table(merged, path)
     return read_back(spark, path)
 
@@ -195,7 +195,7 @@ def product_history_merge_job(spark: SparkSession, tables: str) -> DataFrame:
     """Merge the current silver products into the previous history."""
     from shelfmart.plans.jobs import silver
 
-    location = output_path(spark, "product_history_merge")
+    location = job_output(spark, tables, "product_history_merge")
     rows = silver(spark, tables, "product_history_merge")
     dims = upserted_dimensions(spark, tables, rows)
     for name, df in dims.items():
@@ -248,7 +248,7 @@ def history_replay_daily_job(spark: SparkSession, tables: str) -> DataFrame:
     from shelfmart.operators.deltas import converted_deliveries, dedup_deliveries
     from shelfmart.plans.jobs import silver
 
-    location = output_path(spark, "history_replay_daily")
+    location = job_output(spark, tables, "history_replay_daily")
     deliveries = read_table(spark, tables, "feed_deltas")
 
     key_rows = silver(spark, tables, "history_replay_daily").select("brands", "categories_tags", "countries_tags")

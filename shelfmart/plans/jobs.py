@@ -2,7 +2,7 @@
 
 Each job takes ``(spark, tables)``: the session and the folder that holds the
 input tables (``product_feed.parquet`` and friends). Jobs that write tables put
-them below :func:`shelfmart.session.output_path`, one folder per job, and
+them below :func:`shelfmart.session.job_output`, one folder per job and input, and
 return the job's result as a DataFrame.
 """
 
@@ -21,7 +21,7 @@ from shelfmart.operators.quality import (
 from shelfmart.plans import reports
 from shelfmart.plans.mart import Mart, build_mart, refresh_counts, write_dimensions, write_products, write_silver
 from shelfmart.plans.silver import bronze_feed, clean_feed, latest_products, silver_from_exports
-from shelfmart.session import output_path
+from shelfmart.session import job_output
 from shelfmart.sources.feed import read_table
 from shelfmart.sources.sinks import read_back, write_table
 
@@ -39,13 +39,13 @@ def _feed_path(tables: str, name: str = FEED) -> str:
 
 def mart(spark: SparkSession, tables: str, job: str = "mart") -> Mart:
     """Build the mart of the current export below the job's output folder."""
-    return build_mart(spark, _feed(spark, tables), output_path(spark, job), _feed_path(tables))
+    return build_mart(spark, _feed(spark, tables), job_output(spark, tables, job), _feed_path(tables))
 
 
 def silver(spark: SparkSession, tables: str, job: str = "silver") -> DataFrame:
     """Silver of the current export, written once and read back."""
     bronze = bronze_feed(_feed(spark, tables))
-    return write_silver(spark, bronze, output_path(spark, job, "silver"))
+    return write_silver(spark, bronze, job_output(spark, tables, job, "silver"))
 
 
 # ---------------------------------------------------------------- feed layers
@@ -79,14 +79,14 @@ def silver_products_job(spark: SparkSession, tables: str) -> DataFrame:
 def multi_feed_silver_job(spark: SparkSession, tables: str) -> DataFrame:
     """Silver of the current and the older export together."""
     combined = silver_from_exports(_feed(spark, tables), read_table(spark, tables, LEGACY_FEED))
-    path = output_path(spark, "multi_feed_silver", "silver")
+    path = job_output(spark, tables, "multi_feed_silver", "silver")
     write_table(combined, path)
     return read_back(spark, path)
 
 
 def quarantine_rejected_records_job(spark: SparkSession, tables: str) -> DataFrame:
     """Bronze rows dropped by the silver filters, with the reason, written to quarantine."""
-    path = output_path(spark, "quarantine_rejected_records", "quarantine")
+    path = job_output(spark, tables, "quarantine_rejected_records", "quarantine")
     write_table(rejected_records(bronze_feed(_feed(spark, tables))), path)
     return read_back(spark, path)
 
@@ -132,7 +132,7 @@ def quality_metrics_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def _dimension_job(spark: SparkSession, tables: str, name: str) -> DataFrame:
     rows = silver(spark, tables, f"{name}_build")
-    return write_dimensions(spark, rows, output_path(spark, f"{name}_build"))[name]
+    return write_dimensions(spark, rows, job_output(spark, tables, f"{name}_build"))[name]
 
 
 def dim_brand_build_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -152,7 +152,7 @@ def dim_time_build_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def dim_product_build_job(spark: SparkSession, tables: str) -> DataFrame:
-    location = output_path(spark, "dim_product_build")
+    location = job_output(spark, tables, "dim_product_build")
     rows = silver(spark, tables, "dim_product_build")
     dims = write_dimensions(spark, rows, location)
     return write_products(spark, rows, dims, location)
@@ -223,7 +223,7 @@ def bronze_duplicate_codes_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def quarantine_anomalous_products_job(spark: SparkSession, tables: str) -> DataFrame:
     """Silver products breaking a nutritional rule, written to a review table."""
-    path = output_path(spark, "quarantine_anomalous_products", "review")
+    path = job_output(spark, tables, "quarantine_anomalous_products", "review")
     write_table(anomalous_products(silver(spark, tables, "quarantine_anomalous_products")), path)
     return read_back(spark, path)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmart.operators import sketches as ops
 from shelfmart.operators.model import train_grade_model
 from shelfmart.plans.silver import bronze_feed, clean_feed
-from shelfmart.session import output_path
+from shelfmart.session import job_output
 from shelfmart.sources.feed import read_table
 from shelfmart.sources.sinks import read_back, write_json_report, write_table
 
@@ -38,7 +38,7 @@ def nutriscore_grade_model_job(spark: SparkSession, tables: str) -> DataFrame:
     """
     from shelfmart.plans.jobs import silver
 
-    location = output_path(spark, "nutriscore_grade_model")
+    location = job_output(spark, tables, "nutriscore_grade_model")
     model = train_grade_model(silver(spark, tables, "nutriscore_grade_model"))
     write_json_report(model.evaluation, f"{location}/evaluation")
     write_table(model.predictions, f"{location}/predictions")

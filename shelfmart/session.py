@@ -8,6 +8,7 @@ Only a local-mode session without that setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -58,6 +59,25 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
+def job_output(spark: SparkSession, tables: str, job: str, *parts: str) -> str:
+    """Output folder of ``job`` run over the input folder ``tables``.
+
+    Each (job, input) pair gets its own folder: a rerun over the same input
+    replaces its own tables, and runs over different inputs never share one.
+    """
+    return output_path(spark, job, input_tag(tables), *parts)
+
+
+def input_tag(location: str) -> str:
+    """A short stable tag of an input location.
+
+    Streaming jobs keep their checkpoint and target below a folder named by
+    this tag, so a restart over the same input resumes where it stopped while
+    a different input never inherits another stream's state.
+    """
+    return hashlib.sha1(location.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
 def materialize_table(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 

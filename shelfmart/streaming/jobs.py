@@ -26,7 +26,7 @@ from shelfmart.operators.deltas import (
 from shelfmart.functions.rules import any_anomaly
 from shelfmart.operators.scoring import score
 from shelfmart.plans.silver import bronze_feed
-from shelfmart.session import checkpoint_dir, output_path
+from shelfmart.session import checkpoint_dir, job_output
 from shelfmart.streaming.upsert import read_upserted, upsert_rows
 
 
@@ -87,7 +87,7 @@ def keep_silver_current(spark: SparkSession, records: DataFrame, location: str)
 def feed_stream_silver_job(spark: SparkSession, tables: str) -> DataFrame:
     """Silver kept current from the export read as a stream."""
     stream = table_stream(spark, tables, "product_feed")
-    return keep_silver_current(spark, stream, output_path(spark, "feed_stream_silver"))
+    return keep_silver_current(spark, stream, job_output(spark, tables, "feed_stream_silver"))
 
 
 # ---------------------------------------------------------------- latest state from deliveries
@@ -125,7 +125,7 @@ def keep_delivery_state(spark: SparkSession, deliveries: DataFrame, location: st
 def delta_stream_upsert_job(spark: SparkSession, tables: str) -> DataFrame:
     """Latest product state from the change deliveries read as a stream."""
     stream = table_stream(spark, tables, "feed_deltas")
-    return keep_delivery_state(spark, stream, output_path(spark, "delta_stream_upsert"))
+    return keep_delivery_state(spark, stream, job_output(spark, tables, "delta_stream_upsert"))
 
 
 # ---------------------------------------------------------------- monitors
@@ -146,7 +146,7 @@ def hourly_quality_stream(deliveries: DataFrame) -> DataFrame:
 
 def delta_hourly_quality_job(spark: SparkSession, tables: str) -> DataFrame:
     checkpoint_dir(spark)
-    location = output_path(spark, "delta_hourly_quality")
+    location = job_output(spark, tables, "delta_hourly_quality")
     target = f"{location}/hourly"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -174,7 +174,7 @@ def quarantine_stream(deliveries: DataFrame) -> DataFrame:
 def delta_stream_quarantine_job(spark: SparkSession, tables: str) -> DataFrame:
     """Streaming quarantine of unusable deliveries, appended exactly once to a Parquet table."""
     checkpoint_dir(spark)
-    location = output_path(spark, "delta_stream_quarantine")
+    location = job_output(spark, tables, "delta_stream_quarantine")
     stream = table_stream(spark, tables, "feed_deltas")
     writer = (
         quarantine_stream(stream)

@@ -45,3 +45,13 @@ def test_delivery_stream_counts_redeliveries_once(spark, tables):
     empty_silver = silver(spark, tables, "test_stream_empty").limit(0)
     expected = apply_deliveries(empty_silver, deliveries)
     assert_same_frames(streamed.select(*expected.columns), expected)
+
+
+def test_stream_state_is_kept_per_input(spark, tables, tables_sf001):
+    from shelfmart.streaming.jobs import feed_stream_silver_job
+
+    small = feed_stream_silver_job(spark, tables).count()
+    larger = feed_stream_silver_job(spark, tables_sf001).count()
+    assert small == silver(spark, tables, "test_stream_small").count()
+    assert larger == silver(spark, tables_sf001, "test_stream_larger").count()
+    assert feed_stream_silver_job(spark, tables).count() == small

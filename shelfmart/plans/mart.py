@@ -137,6 +137,22 @@ def build_mart(spark: SparkSession, raw: DataFrame, location: str, input_path: s
     )
 
 
+def refresh_mart(spark: SparkSession, tables: dict[str, DataFrame], location: str) -> dict[str, DataFrame]:
+    """Replace each mart table below ``location`` whole, under its fixed schema.
+
+    Dimensions are written before the product table. A stop mid-way leaves the
+    remaining tables to the rerun, which replaces every table again, so each
+    ends as one complete copy. Returns the tables as read back.
+    """
+    location = location.rstrip("/")
+    out = {}
+    for name in MART_TABLES:
+        if name in tables:
+            write_table(tables[name], f"{location}/{name}", MART_SCHEMAS[name])
+            out[name] = read_back(spark, f"{location}/{name}")
+    return out
+
+
 def refresh_counts(spark: SparkSession, mart: Mart) -> DataFrame:
     """(table_name, row_count) of each mart table as read back after the write."""
     frames = [

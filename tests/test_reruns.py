@@ -43,3 +43,14 @@ def test_redelivered_copies_count_once(spark, tables):
     doubled = deltas.unionByName(deltas)
     assert dedup_deliveries(doubled).count() == deltas.select("delivery_id").distinct().count()
     assert_same_frames(dedup_deliveries(dedup_deliveries(deltas)), dedup_deliveries(deltas))
+
+
+def test_refresh_mart_copies_tables_under_fixed_schemas(spark, tables):
+    from shelfmart.plans.mart import MART_SCHEMAS, refresh_mart
+
+    built = build_mart(spark, read_table(spark, tables, "product_feed"), tempfile.mkdtemp(prefix="mart-"), "feed")
+    target = tempfile.mkdtemp(prefix="copy-")
+    copied = refresh_mart(spark, built.tables(), target)
+    for name, df in copied.items():
+        assert [f.name for f in df.schema.fields] == [f.name for f in MART_SCHEMAS[name].fields]
+        assert df.count() == built.tables()[name].count()

@@ -135,3 +135,35 @@ _DIMS = f"WITH {silver_ctes()}, {dimension_ctes('silver')}"
 BRAND_DIM_UPSERT_SQL = f"{_DIMS} {_upsert('mart_brand_prev', 'dim_brand', 'brand_key', 'brand_id', 'brand_name')}"
 COUNTRY_DIM_UPSERT_SQL = f"{_DIMS} {_upsert('mart_country_prev', 'dim_country', 'country_code', 'country_id')}"
 CATEGORY_DIM_UPSERT_SQL = f"{_DIMS} {_upsert('mart_category_prev', 'dim_category', 'category_code', 'category_id')}"
+
+
+def _dim_product_upsert_sql() -> str:
+    from shelfmart.plans.mart_sql import keyed_select, mart_ctes
+
+    applied = _winners("(SELECT * FROM scand UNION ALL SELECT * FROM dcand)")
+    new_time = (
+        "SELECT time_id, date_value FROM dim_time UNION ALL SELECT CAST((SELECT coalesce(max(time_id), 0) "
+        "FROM dim_time) + row_number() OVER (ORDER BY n.date_value) AS BIGINT), n.date_value FROM a_dim_time n "
+        "ANTI JOIN dim_time p ON n.date_value = p.date_value"
+    )
+    nutrients = ", ".join(f"k.{n}" for n in NUTRIENTS)
+    return (
+        f"WITH {mart_ctes()}, {DELIVERY_CTES}, {SILVER_CANDIDATES}, applied AS ({applied}), "
+        f"{dimension_ctes('applied', prefix='a_')}, "
+        f"r_brand AS ({_upsert('dim_brand', 'a_dim_brand', 'brand_key', 'brand_id', 'brand_name')}), "
+        f"r_country AS ({_upsert('dim_country', 'a_dim_country', 'country_code', 'country_id')}), "
+        f"r_category AS ({_upsert('dim_category', 'a_dim_category', 'category_code', 'category_id')}), "
+        f"r_time AS ({new_time}), ak AS ({keyed_select('applied')}), "
+        "r AS (SELECT k.code AS product_code, k.product_name_clean AS product_name, b.brand_id, c.country_id, "
+        "g.category_id, t.time_id, k.nutriscore_grade, k.ecoscore_grade, k.nova_group, "
+        f"{nutrients}, k.completeness_score, k.quality_issues_json FROM ak k "
+        "LEFT JOIN r_brand b ON k.brand_key = b.brand_key LEFT JOIN r_country c ON k.country_key = c.country_code "
+        "LEFT JOIN r_category g ON k.category_key = g.category_code LEFT JOIN r_time t ON k.date_value = t.date_value), "
+        "numbered AS (SELECT r.*, p.product_id AS old_id, row_number() OVER (PARTITION BY p.product_id IS NULL "
+        "ORDER BY r.product_code) AS rn FROM r LEFT JOIN dim_product p ON r.product_code = p.product_code) "
+        "SELECT CAST(coalesce(old_id, (SELECT max(product_id) FROM dim_product) + rn) AS BIGINT) AS product_id, "
+        "* EXCLUDE (old_id, rn) FROM numbered"
+    )
+
+
+DIM_PRODUCT_UPSERT_SQL = _dim_product_upsert_sql()

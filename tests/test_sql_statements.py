@@ -60,6 +60,7 @@ CASES = [
     (history.prior_history_foreign_key_audit_job, history_sql.PRIOR_HISTORY_FOREIGN_KEY_AUDIT_SQL),
     (deltas.delta_deliveries_dedup_job, deltas_sql.DELTA_DELIVERIES_DEDUP_SQL),
     (deltas.delta_apply_silver_job, deltas_sql.DELTA_APPLY_SILVER_SQL),
+    (deltas.dim_product_upsert_job, deltas_sql.DIM_PRODUCT_UPSERT_SQL),
     (deltas.delta_change_summary_job, deltas_sql.DELTA_CHANGE_SUMMARY_SQL),
     (deltas.late_deliveries_job, deltas_sql.LATE_DELIVERIES_SQL),
     (deltas.legacy_only_codes_job, deltas_sql.LEGACY_ONLY_CODES_SQL),

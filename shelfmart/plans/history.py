@@ -13,7 +13,7 @@ from shelfmart.operators.dims import brand_names, category_codes, country_codes,
 from shelfmart.operators.dims import dim_country, dim_time, upsert_dimension, with_keys
 from shelfmart.operators.lookup import fits_broadcast, lookup_ids
 from shelfmart.plans.silver import bronze_feed, clean_feed
-from shelfmart.session import job_output, materialize_table
+from shelfmart.session import job_output, materialize_table, side_by_side
 from shelfmart.sources.feed import read_table
 from shelfmart.sources.sinks import read_back, write_table
 
@@ -32,11 +32,18 @@ def build_history(spark: SparkSession, clean: DataFrame, location: str) -> Histo
     every version's keys can resolve.
     """
     clean = materialize_table(clean)
-    brand = dim_brand(clean)
-    category = dim_category(clean)
-    country = dim_country(clean)
-    times = dim_time(clean)
-    walked = materialize_table(ops.walk_versions(ops.daily_records(clean)))
+    built = side_by_side(
+        {
+            "brand": lambda: dim_brand(clean),
+            "category": lambda: dim_category(clean),
+            "country": lambda: dim_country(clean),
+            "time": lambda: dim_time(clean),
+            "walked": lambda: materialize_table(ops.walk_versions(ops.daily_records(clean))),
+        }
+    )
+    brand, category, country, times, walked = (
+        built["brand"], built["category"], built["country"], built["time"], built["walked"]
+    )
     history = ops.product_history(clean, brand, category, country, walked=walked)
     history_path = f"{location}/product_history"
     write_table(history, f"{history_path}_versions")

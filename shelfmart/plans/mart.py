@@ -21,6 +21,7 @@ from shelfmart.operators.dims import dim_brand, dim_category, dim_country, dim_t
 from shelfmart.operators.product import dim_product
 from shelfmart.operators.quality import quality_report
 from shelfmart.plans.silver import bronze_feed, silver_from_bronze
+from shelfmart.session import side_by_side
 from shelfmart.sources.sinks import read_back, write_json_report, write_table
 
 
@@ -86,19 +87,19 @@ def write_silver(spark: SparkSession, bronze: DataFrame, path: str) -> DataFrame
 
 
 def write_dimensions(spark: SparkSession, rows: DataFrame, location: str) -> dict[str, DataFrame]:
-    """Build, write and read back the four lookup dimensions from product rows."""
-    built = {
-        "dim_brand": dim_brand(rows),
-        "dim_country": dim_country(rows),
-        "dim_category": dim_category(rows),
-        "dim_time": dim_time(rows),
-    }
-    out = {}
-    for name, df in built.items():
+    """Build, write and read back the four lookup dimensions from product rows.
+
+    The four are independent, so their Spark jobs are submitted side by side
+    and share the cluster instead of waiting for one another.
+    """
+    builders = {"dim_brand": dim_brand, "dim_country": dim_country, "dim_category": dim_category, "dim_time": dim_time}
+
+    def build(name: str) -> DataFrame:
         path = f"{location}/{name}"
-        write_table(df, path, MART_SCHEMAS[name])
-        out[name] = read_back(spark, path)
-    return out
+        write_table(builders[name](rows), path, MART_SCHEMAS[name])
+        return read_back(spark, path)
+
+    return side_by_side({name: (lambda n=name: build(n)) for name in builders})
 
 
 def write_products(spark: SparkSession, silver: DataFrame, dims: dict[str, DataFrame], location: str) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,3 +92,15 @@ def materialize_table(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def side_by_side(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent steps that each submit Spark jobs at the same time.
+
+    Spark schedules jobs from several threads of one session concurrently, so
+    independent tables (for example the lookup dimensions) share the cluster
+    instead of queueing behind one another. Results keep the tasks' keys.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}

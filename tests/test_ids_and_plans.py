@@ -77,3 +77,25 @@ def test_broadcast_limit_setting_switches_to_shuffle(spark):
         assert sorted((r.k or "", r.code_id or 0) for r in joined.collect()) == [("", 0), ("a", 1), ("b", 2)]
     finally:
         spark.conf.unset("shelfmart.broadcast.maxRows")
+
+
+def test_salted_shuffle_lookup_matches_broadcast(spark):
+    # A fact table where one key holds most rows, made up for the test.
+    facts = spark.range(0, 20000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 7 == 0, F.lit(None)).otherwise(
+            (F.col("id") % 50).cast("string")
+        ).alias("k"),
+        F.col("id"),
+    )
+    dim = spark.range(0, 60).select(
+        F.when(F.col("id") == 59, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("code"),
+        (F.col("id") + 100).alias("code_id"),
+    )
+    fast = lookup_ids(facts, dim, "k", "code", "code_id", broadcast=True)
+    salted = lookup_ids(facts, dim, "k", "code", "code_id", broadcast=False)
+    assert salted.count() == facts.count()
+    assert sorted(tuple(r) for r in salted.select("id", "k", "code_id").collect()) == sorted(
+        tuple(r) for r in fast.select("id", "k", "code_id").collect()
+    )
+    hot = salted.where(F.col("k") == "hot")
+    assert hot.where(F.col("code_id") != 159).count() == 0

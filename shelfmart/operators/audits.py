@@ -75,12 +75,16 @@ def audit_columns(df: DataFrame, table: str) -> list[DataFrame]:
 
 
 def audit_foreign_key(child: DataFrame, parent: DataFrame, table: str, column: str) -> DataFrame:
-    """Non-null references of ``child`` with no row in ``parent``."""
+    """Non-null references of ``child`` with no row in ``parent``.
+
+    References are counted per value first, so a value shared by a large share
+    of rows reaches the join as a single row.
+    """
     ids = parent.select(F.col(column)).distinct()
     ids = F.broadcast(ids) if fits_broadcast(ids) else ids
-    refs = child.where(F.col(column).isNotNull()).select(column)
+    refs = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
     missing = refs.join(ids, column, "left_anti")
-    return _row(table, column, "foreign_key", missing.agg(F.count(F.lit(1)).alias("violations")))
+    return _row(table, column, "foreign_key", missing.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")))
 
 
 def audit_mart(tables: dict[str, DataFrame]) -> DataFrame:

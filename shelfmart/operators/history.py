@@ -55,12 +55,13 @@ def walk_versions(daily: DataFrame) -> DataFrame:
 def _undated_versions(clean: DataFrame, daily: DataFrame) -> DataFrame:
     """Codes without any dated record: their newest record, as a version with null dates.
 
-    Only undated records can belong to such a code, so they alone are joined
-    against the dated codes.
+    Only undated records can belong to such a code, so they alone are reduced
+    to the newest per code (limited before the shuffle) and then joined
+    against the dated codes, one row per code.
     """
     keyed = with_keys(clean).where(F.col("date_value").isNull())
-    undated = keyed.join(daily.select("code").distinct(), "code", "left_anti")
-    latest = latest_per_key(undated, ["code"], newest_first())
+    newest = latest_per_key(keyed, ["code"], newest_first())
+    latest = newest.join(daily.select("code").distinct(), "code", "left_anti")
     return latest.select(
         "code",
         *VERSION_ATTRIBUTES,
@@ -235,17 +236,21 @@ def validity_problems(history: DataFrame) -> DataFrame:
 
 
 def dangling_references(history: DataFrame, references: list[tuple[str, DataFrame, str]]) -> DataFrame:
-    """Per reference column: non-null values, rows without a parent, distinct such values."""
+    """Per reference column: non-null values, rows without a parent, distinct such values.
+
+    Rows are counted per value before the join with the parent ids, so a value
+    held by many rows costs one row in the join.
+    """
     frames = []
     for column, parent, parent_id in references:
         parents = parent.select(F.col(parent_id).alias(column), F.lit(True).alias("_has_parent")).distinct()
         parents = F.broadcast(parents) if fits_broadcast(parents) else parents
-        values = history.where(F.col(column).isNotNull()).select(column)
+        values = history.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
         missing = F.col("_has_parent").isNull()
         counts = values.join(parents, column, "left").agg(
-            F.count(F.lit(1)).cast("bigint").alias("non_null"),
-            F.count_if(missing).cast("bigint").alias("dangling"),
-            F.count_distinct(F.when(missing, F.col(column))).cast("bigint").alias("dangling_values"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("non_null"),
+            F.coalesce(F.sum(F.when(missing, F.col("_n"))), F.lit(0)).cast("bigint").alias("dangling"),
+            F.count_if(missing).cast("bigint").alias("dangling_values"),
         )
         frames.append(counts.select(F.lit(column).alias("column_name"), "non_null", "dangling", "dangling_values"))
     return reduce(DataFrame.unionByName, frames)

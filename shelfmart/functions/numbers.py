@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 # White space allowed around a number: space, tab, newline, vertical tab,
 # form feed, carriage return.
 _WS = r"[ \t\n\x0B\f\r]*"
+_WS_CHARS = " \t\n\x0b\f\r"
 
 # An optional sign and digits only.
 INTEGER_PATTERN = rf"^{_WS}([+-]?[0-9]+){_WS}$"
@@ -25,16 +26,19 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _strict(c: str | Column, pattern: str, kind: str) -> Column:
+    text = _col(c)
+    return F.when(text.rlike(pattern), F.trim(text, F.lit(_WS_CHARS)).try_cast(kind))
+
+
 def to_long(c: str | Column) -> Column:
-    """Text to a 64-bit integer; null unless it is a signed run of digits."""
-    digits = F.regexp_extract(_col(c), INTEGER_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    """Text to a 64-bit integer; null unless it is a signed run of digits (or out of range)."""
+    return _strict(c, INTEGER_PATTERN, "bigint")
 
 
 def to_double(c: str | Column) -> Column:
     """Text to a double; decimal or exponent notation, or NaN, else null."""
-    number = F.regexp_extract(_col(c), DOUBLE_PATTERN, 1)
-    return F.when(number != "", number.try_cast("double"))
+    return _strict(c, DOUBLE_PATTERN, "double")
 
 
 def is_unparsed(raw: str | Column, converted: str | Column) -> Column:

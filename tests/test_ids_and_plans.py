@@ -99,3 +99,23 @@ def test_salted_shuffle_lookup_matches_broadcast(spark):
     )
     hot = salted.where(F.col("k") == "hot")
     assert hot.where(F.col("code_id") != 159).count() == 0
+
+
+def test_silver_and_product_plans(spark, tables):
+    from shelfmart.operators.dims import dim_brand, dim_category, dim_country, dim_time
+    from shelfmart.operators.product import dim_product, resolve_ids
+    from shelfmart.plans.reports import top_brands
+    from shelfmart.plans.silver import bronze_feed, silver_from_bronze
+    from shelfmart.sources.feed import read_table
+
+    silver = silver_from_bronze(bronze_feed(read_table(spark, tables, "product_feed")))
+    plan = plan_text(silver)
+    for python_eval in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+        assert python_eval not in plan
+    assert "WindowGroupLimit" in plan
+    assert "ingredients_text" not in plan.split("ReadSchema")[1].split("\n")[0]
+    dims = (dim_brand(silver), dim_country(silver), dim_category(silver), dim_time(silver))
+    assert plan_text(resolve_ids(silver, *dims)).count("BroadcastHashJoin") >= 4
+    products = dim_product(silver, *dims)
+    report = plan_text(top_brands(products, dim_brand(silver)))
+    assert "TakeOrderedAndProject" in report

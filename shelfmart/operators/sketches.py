@@ -32,14 +32,14 @@ QUANTILE_ACCURACY = 10_000
 HEAVY_HITTER_TRACKED = 100_000
 
 
-def country_code_column(df: DataFrame):
+def country_code_column():
     """The valid country code of a row's first country tag, else null."""
     code = country_key("countries_tags")
     present = F.col("countries_tags").isNotNull() & (first_tag("countries_tags") != "")
     return F.when(present & valid_country_key(code), code)
 
 
-def category_code_column(df: DataFrame):
+def category_code_column():
     """The valid category code of a row's first category tag, else null."""
     code = category_key("categories_tags")
     present = F.col("categories_tags").isNotNull() & (first_tag("categories_tags") != "")
@@ -48,7 +48,7 @@ def category_code_column(df: DataFrame):
 
 def approx_distinct_codes_by_country(clean: DataFrame) -> DataFrame:
     """Estimated number of distinct product codes per country, over all revisions."""
-    rows = clean.select(country_code_column(clean).alias("country_code"), "code").where(
+    rows = clean.select(country_code_column().alias("country_code"), "code").where(
         F.col("country_code").isNotNull()
     )
     sketches = rows.groupBy("country_code").agg(F.hll_sketch_agg("code", HLL_LG_CONFIG_K).alias("_sketch"))
@@ -58,7 +58,7 @@ def approx_distinct_codes_by_country(clean: DataFrame) -> DataFrame:
 def approx_sugar_quantiles_by_category(silver: DataFrame) -> DataFrame:
     """Exact row count and approximate median and 90th percentile of sugars per category."""
     sugars = F.col("sugars_100g")
-    rows = silver.select(category_code_column(silver).alias("category_code"), sugars).where(
+    rows = silver.select(category_code_column().alias("category_code"), sugars).where(
         F.col("category_code").isNotNull() & sugars.isNotNull() & ~F.isnan(sugars)
     )
     stats = rows.groupBy("category_code").agg(

@@ -26,7 +26,7 @@ def clean(spark, tables_sf001):
 
 def test_distinct_codes_within_bounds(clean):
     approx = {r.country_code: r.approx_codes for r in approx_distinct_codes_by_country(clean).collect()}
-    exact_df = clean.select(country_code_column(clean).alias("c"), "code").where("c IS NOT NULL")
+    exact_df = clean.select(country_code_column().alias("c"), "code").where("c IS NOT NULL")
     exact = {r.c: r.n for r in exact_df.groupBy("c").agg(F.count_distinct("code").alias("n")).collect()}
     assert set(approx) == set(exact)
     for country, n in exact.items():
@@ -40,7 +40,7 @@ def test_sugar_quantiles_rank_error(spark, tables_sf001):
     rows = silver(spark, tables_sf001, "test_quantiles")
     approx = {r.category_code: r for r in approx_sugar_quantiles_by_category(rows).collect()}
     values = (
-        rows.select(category_code_column(rows).alias("c"), "sugars_100g")
+        rows.select(category_code_column().alias("c"), "sugars_100g")
         .where("c IS NOT NULL AND sugars_100g IS NOT NULL AND NOT isnan(sugars_100g)")
         .groupBy("c")
         .agg(F.collect_list("sugars_100g").alias("v"))

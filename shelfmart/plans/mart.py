@@ -61,6 +61,23 @@ MART_SCHEMAS: dict[str, StructType] = {
 
 MART_TABLES = ["dim_brand", "dim_country", "dim_category", "dim_time", "dim_product"]
 
+# Layout of the run report document.
+REPORT_SCHEMA = _fields(
+    ("input_path", StringType()),
+    ("bronze_count", LongType()),
+    ("silver_count", LongType()),
+    ("duplicates_after_dedup", LongType()),
+    ("avg_completeness_score", DoubleType()),
+    (
+        "anomalies",
+        _fields(
+            ("sugars_out_of_bounds", LongType()),
+            ("salt_out_of_bounds", LongType()),
+            ("salt_sodium_inconsistent", LongType()),
+        ),
+    ),
+)
+
 
 @dataclass
 class Mart:
@@ -123,8 +140,8 @@ def build_mart(spark: SparkSession, raw: DataFrame, location: str, input_path: s
     silver = write_silver(spark, bronze, f"{location}/silver")
     dims = write_dimensions(spark, silver, location)
     products = write_products(spark, silver, dims, location)
-    report = quality_report(silver, bronze.count(), input_path)
-    write_json_report(report, f"{location}/quality_report")
+    write_json_report(quality_report(silver, bronze.count(), input_path), f"{location}/quality_report")
+    report = spark.read.schema(REPORT_SCHEMA).json(f"{location}/quality_report")
     return Mart(
         bronze=bronze,
         silver=silver,

@@ -26,6 +26,7 @@ def deduplicated_deliveries(spark: SparkSession, tables: str, job: str) -> DataF
 
 
 def delta_deliveries_dedup_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Change deliveries reduced to one row per delivery id, written."""
     return deduplicated_deliveries(spark, tables, "delta_deliveries_dedup")
 
 
@@ -41,15 +42,18 @@ def applied_silver(spark: SparkSession, tables: str, job: str) -> tuple[DataFram
 
 
 def delta_apply_silver_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver after the month's upserts and deletes, written."""
     return applied_silver(spark, tables, "delta_apply_silver")[1]
 
 
 def delta_change_summary_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Products inserted, updated, deleted and unchanged by the deliveries."""
     before, after = applied_silver(spark, tables, "delta_change_summary")
     return ops.change_summary(before, after)
 
 
 def late_deliveries_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Deliveries that arrived more than a day after the product was modified."""
     return ops.late_deliveries(ops.dedup_deliveries(read_table(spark, tables, DELTAS)))
 
 

@@ -75,6 +75,7 @@ def nutrition_snapshot_build_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def products_changed_brand_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Products whose versions carry two or more brands."""
     return ops.changed_brand(history_of(spark, tables, "products_changed_brand").history)
 
 
@@ -113,11 +114,13 @@ def nutrient_trend_by_year(snapshot: DataFrame, times: DataFrame) -> DataFrame:
 
 
 def nutrient_trend_by_year_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Yearly sugar and salt means and anomalous snapshots."""
     built = history_of(spark, tables, "nutrient_trend_by_year")
     return nutrient_trend_by_year(built.snapshot, built.dim_time)
 
 
 def history_current_mismatch_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver products whose current history version disagrees with silver."""
     from shelfmart.plans.jobs import silver
 
     built = history_of(spark, tables, "history_current_mismatch")
@@ -171,14 +174,17 @@ def _upsert_job(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 
 def brand_dim_upsert_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Previous brand dimension merged with this run's brands, ids kept."""
     return _upsert_job(spark, tables, "brand")
 
 
 def country_dim_upsert_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Previous country dimension merged with this run's countries, ids kept."""
     return _upsert_job(spark, tables, "country")
 
 
 def category_dim_upsert_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Previous category dimension merged with this run's categories, ids kept."""
     return _upsert_job(spark, tables, "category")
 
 

@@ -136,22 +136,27 @@ def _dimension_job(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 
 def dim_brand_build_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Brand dimension of silver: one row and a dense id per brand key."""
     return _dimension_job(spark, tables, "dim_brand")
 
 
 def dim_country_build_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Country dimension of silver's first country tags."""
     return _dimension_job(spark, tables, "dim_country")
 
 
 def dim_category_build_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Category dimension of silver's first category tags."""
     return _dimension_job(spark, tables, "dim_category")
 
 
 def dim_time_build_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Date dimension of the modification dates observed in silver."""
     return _dimension_job(spark, tables, "dim_time")
 
 
 def dim_product_build_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Product table: one row per silver product with its four dimension ids and measures."""
     location = job_output(spark, tables, "dim_product_build")
     rows = silver(spark, tables, "dim_product_build")
     dims = write_dimensions(spark, rows, location)
@@ -162,62 +167,75 @@ def dim_product_build_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def top_brands_report_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten brands with the most products in the mart."""
     built = mart(spark, tables, "reports")
     return reports.top_brands(built.dim_product, built.dim_brand)
 
 
 def nutriscore_by_country_report_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Nutri-Score grade distribution per country."""
     built = mart(spark, tables, "reports")
     return reports.nutriscore_by_country(built.dim_product, built.dim_country)
 
 
 def sweetest_products_report_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten products with the most sugars per 100 g."""
     return reports.sweetest_products(mart(spark, tables, "reports").dim_product)
 
 
 def quality_preview_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Ten silver rows with their quality columns, smallest codes first."""
     return reports.quality_preview(silver(spark, tables, "quality_preview"))
 
 
 def anomaly_rate_by_brand_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Per brand, products with a nutritional anomaly and their share."""
     built = mart(spark, tables, "reports")
     return reports.anomaly_rate_by_brand(built.dim_product, built.dim_brand)
 
 
 def completeness_by_country_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Per country, mean completeness and fully complete products."""
     built = mart(spark, tables, "reports")
     return reports.completeness_by_country(built.dim_product, built.dim_country)
 
 
 def nutriscore_by_category_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Nutri-Score grade distribution per main category."""
     built = mart(spark, tables, "reports")
     return reports.nutriscore_by_category(built.dim_product, built.dim_category)
 
 
 def nutrient_profile_by_category_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Sugar and salt statistics per main category."""
     built = mart(spark, tables, "reports")
     return reports.nutrient_profile_by_category(built.dim_product, built.dim_category)
 
 
 def products_modified_per_month_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Mart products per calendar month of their last modification."""
     built = mart(spark, tables, "reports")
     return reports.products_modified_per_month(built.dim_product, built.dim_time)
 
 
 def nova_by_country_job(spark: SparkSession, tables: str) -> DataFrame:
+    """NOVA group distribution per country, groups compared as stored."""
     built = mart(spark, tables, "reports")
     return reports.nova_by_country(built.dim_product, built.dim_country)
 
 
 def grade_crosstab_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver products per (Nutri-Score, Eco-Score) pair."""
     return reports.grade_crosstab(silver(spark, tables, "grade_crosstab"))
 
 
 def revision_depth_histogram_job(spark: SparkSession, tables: str) -> DataFrame:
+    """How many codes have one, two or more clean records."""
     return reports.revision_depth_histogram(clean_feed(bronze_feed(_feed(spark, tables))))
 
 
 def bronze_duplicate_codes_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Codes with more than one clean record, with distinct timestamps."""
     return reports.bronze_duplicate_codes(clean_feed(bronze_feed(_feed(spark, tables))))
 
 
@@ -229,20 +247,24 @@ def quarantine_anomalous_products_job(spark: SparkSession, tables: str) -> DataF
 
 
 def salt_sodium_ratio_buckets_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver products per position relative to the salt-to-sodium band."""
     return ratio_buckets(silver(spark, tables, "salt_sodium_ratio_buckets"))
 
 
 def completeness_histogram_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver products and anomalies per completeness score value."""
     return completeness_histogram(silver(spark, tables, "completeness_histogram"))
 
 
 
 
 def timestamp_tie_codes_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Codes whose newest record is chosen by the row-id tie-break."""
     return reports.timestamp_tie_codes(clean_feed(bronze_feed(_feed(spark, tables))))
 
 
 def dimension_key_rejections_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Why silver products miss a dimension id: no value, rejected or matched."""
     return reports.dimension_key_rejections(silver(spark, tables, "dimension_key_rejections"))
 
 

@@ -17,16 +17,19 @@ def _clean(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_distinct_codes_by_country_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct products per country over all revisions."""
     return ops.approx_distinct_codes_by_country(_clean(spark, tables))
 
 
 def approx_sugar_quantiles_by_category_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate sugar median and 90th percentile per category."""
     from shelfmart.plans.jobs import silver
 
     return ops.approx_sugar_quantiles_by_category(silver(spark, tables, "approx_sugar_quantiles_by_category"))
 
 
 def approx_brand_heavy_hitters_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Brands holding at least one percent of all records, estimated in one pass."""
     return ops.approx_brand_heavy_hitters(_clean(spark, tables))
 
 

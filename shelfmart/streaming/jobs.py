@@ -145,6 +145,7 @@ def hourly_quality_stream(deliveries: DataFrame) -> DataFrame:
 
 
 def delta_hourly_quality_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Streaming per-hour delivery monitor: deliveries, deletes, late and anomalous upserts."""
     checkpoint_dir(spark)
     location = job_output(spark, tables, "delta_hourly_quality")
     target = f"{location}/hourly"

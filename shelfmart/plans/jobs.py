@@ -168,19 +168,19 @@ def dim_product_build_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_brands_report_job(spark: SparkSession, tables: str) -> DataFrame:
     """The ten brands with the most products in the mart."""
-    built = mart(spark, tables, "reports")
+    built = mart(spark, tables, "top_brands_report")
     return reports.top_brands(built.dim_product, built.dim_brand)
 
 
 def nutriscore_by_country_report_job(spark: SparkSession, tables: str) -> DataFrame:
     """Nutri-Score grade distribution per country."""
-    built = mart(spark, tables, "reports")
+    built = mart(spark, tables, "nutriscore_by_country_report")
     return reports.nutriscore_by_country(built.dim_product, built.dim_country)
 
 
 def sweetest_products_report_job(spark: SparkSession, tables: str) -> DataFrame:
     """The ten products with the most sugars per 100 g."""
-    return reports.sweetest_products(mart(spark, tables, "reports").dim_product)
+    return reports.sweetest_products(mart(spark, tables, "sweetest_products_report").dim_product)
 
 
 def quality_preview_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -190,37 +190,37 @@ def quality_preview_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def anomaly_rate_by_brand_job(spark: SparkSession, tables: str) -> DataFrame:
     """Per brand, products with a nutritional anomaly and their share."""
-    built = mart(spark, tables, "reports")
+    built = mart(spark, tables, "anomaly_rate_by_brand")
     return reports.anomaly_rate_by_brand(built.dim_product, built.dim_brand)
 
 
 def completeness_by_country_job(spark: SparkSession, tables: str) -> DataFrame:
     """Per country, mean completeness and fully complete products."""
-    built = mart(spark, tables, "reports")
+    built = mart(spark, tables, "completeness_by_country")
     return reports.completeness_by_country(built.dim_product, built.dim_country)
 
 
 def nutriscore_by_category_job(spark: SparkSession, tables: str) -> DataFrame:
     """Nutri-Score grade distribution per main category."""
-    built = mart(spark, tables, "reports")
+    built = mart(spark, tables, "nutriscore_by_category")
     return reports.nutriscore_by_category(built.dim_product, built.dim_category)
 
 
 def nutrient_profile_by_category_job(spark: SparkSession, tables: str) -> DataFrame:
     """Sugar and salt statistics per main category."""
-    built = mart(spark, tables, "reports")
+    built = mart(spark, tables, "nutrient_profile_by_category")
     return reports.nutrient_profile_by_category(built.dim_product, built.dim_category)
 
 
 def products_modified_per_month_job(spark: SparkSession, tables: str) -> DataFrame:
     """Mart products per calendar month of their last modification."""
-    built = mart(spark, tables, "reports")
+    built = mart(spark, tables, "products_modified_per_month")
     return reports.products_modified_per_month(built.dim_product, built.dim_time)
 
 
 def nova_by_country_job(spark: SparkSession, tables: str) -> DataFrame:
     """NOVA group distribution per country, groups compared as stored."""
-    built = mart(spark, tables, "reports")
+    built = mart(spark, tables, "nova_by_country")
     return reports.nova_by_country(built.dim_product, built.dim_country)
 
 

@@ -26,7 +26,7 @@ def duckdb_result(tables: str, sql: str) -> pd.DataFrame:
         path = Path(tables) / f"{name}.parquet"
         if path.exists():
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).to_arrow_table()
+    return con.sql(sql).to_arrow_table()
 
 
 def _norm(v):

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from shelfmart.llm import toxicity
+from shelfmart.llm import chat, decontaminate, embedding_dedup, licenses, personal_data, repeats, sharding, toxicity
 from shelfmart.llm.bpe import Tokenizer
 
 #: File of the vocabulary folder that holds the ranks.
@@ -59,3 +59,98 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
         (F.col("toxicity.score") >= TOXIC_SCORE).cast("int").alias("predicted"),
         F.size("toxicity.offending").cast("long").alias("n_offending"),
     )
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Every conversation formatted and read back: digests of its turns and of the text under loss."""
+    turns = conversations.select("conv_id", "turn", "role", chat.text_parts(F.col("text")).alias("parts"))
+    formatted = chat.format_conversations(turns).select(
+        "conv_id",
+        chat.read_turns(F.col("formatted")).alias("turns"),
+        chat.loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return formatted.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Benchmark passages in every document, and which documents are contaminated."""
+    found = decontaminate.contamination(
+        _table(spark, tables, "documents"), _table(spark, tables, "benchmark")
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+#: Shards that the placement job deals documents to.
+SHARD_NAMES = [f"shard-{number:04}" for number in range(256)]
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """The shard of every document."""
+    documents = _table(spark, tables, "documents").select("doc_id")
+    return sharding.place_on_shards(documents, "doc_id", SHARD_NAMES)
+
+
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """License phrases and notices of every document.
+
+    ``n_base`` counts the places of exact phrases, ``first_word`` and ``last_word`` are the
+    smallest and largest of their starts; ``labels`` also holds those of longer notices, and
+    ``score`` is the best share of a template found.
+    """
+    found = licenses.find_notices(_table(spark, tables, "documents"))
+    start = F.when(F.col("exact"), F.col("start").cast("long"))
+    return found.groupBy("doc_id").agg(
+        F.sum(F.when(F.col("label").isNull(), F.col("n_words"))).alias("n_words"),
+        F.count(start).alias("n_base"),
+        F.min(start).alias("first_word"),
+        F.max(start).alias("last_word"),
+        F.array_join(F.array_sort(F.collect_set(F.when(F.col("exact"), F.col("label")))), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels"),
+        F.coalesce(F.max("share"), F.lit(0.0)).alias("score"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data of every document: counts and spans by the strict rules, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, tables, "documents"))
+    shown = F.concat_ws(":", "kind", "start", "end")
+    span = F.when(F.col("kind").isNotNull(), F.struct("start", "order", "end", shown.alias("shown")))
+
+    def listed(spans: Column) -> Column:
+        ordered = F.array_sort(F.collect_list(spans))
+        return F.array_join(F.transform(ordered, lambda s: s["shown"]), ",")
+
+    base = F.col("base")
+    return found.groupBy("doc_id").agg(
+        *[F.count_if(base & (F.col("kind") == kind)).alias(f"n_{kind}") for kind in personal_data.BASE_KINDS],
+        F.sha2(listed(F.when(base, span)), 256).alias("base_sha256"),
+        listed(span).alias("spans"),
+    )
+
+
+def embedding_links(spark: SparkSession, tables: str) -> DataFrame:
+    """Near-duplicate links of every embedding; the smallest id of a component is kept."""
+    found = embedding_dedup.near_duplicates(_table(spark, tables, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier document holds."""
+    found = repeats.remove_repeats(_table(spark, tables, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from shelfmart.llm import chat, decontaminate, embedding_dedup, licenses, personal_data, repeats, sharding, toxicity
+from shelfmart.llm import chat, decontaminate, embedding_dedup, jaccard, licenses, personal_data, repeats, sharding, toxicity
 from shelfmart.llm.bpe import Tokenizer
 
 #: File of the vocabulary folder that holds the ranks.
@@ -15,7 +15,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 TOXIC_SCORE = 0.3
 
 
-def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
 
 
@@ -28,7 +28,7 @@ def token_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Every document encoded and decoded again: token count and digests of ids and bytes."""
     tokens = default_tokenizer(spark).round_trip(F.col("text"))
     return (
-        _table(spark, tables, "documents")
+        table(spark, tables, "documents")
         .select("doc_id", tokens.alias("tokens"))
         .select(
             "doc_id",
@@ -46,8 +46,8 @@ def is_held_out(doc_id: str = "doc_id"):
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels of the rows that are not held out."""
-    documents = _table(spark, tables, "documents")
-    labels = _table(spark, tables, "labels").where(~is_held_out())
+    documents = table(spark, tables, "documents")
+    labels = table(spark, tables, "labels").where(~is_held_out())
     model = toxicity.train(documents, labels)
     scored = documents.select(
         "doc_id", toxicity.score(F.col("text"), model, TOXIC_SCORE).alias("toxicity")
@@ -84,7 +84,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Benchmark passages in every document, and which documents are contaminated."""
     found = decontaminate.contamination(
-        _table(spark, tables, "documents"), _table(spark, tables, "benchmark")
+        table(spark, tables, "documents"), table(spark, tables, "benchmark")
     )
     return found.select(
         "doc_id",
@@ -102,7 +102,7 @@ SHARD_NAMES = [f"shard-{number:04}" for number in range(256)]
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """The shard of every document."""
-    documents = _table(spark, tables, "documents").select("doc_id")
+    documents = table(spark, tables, "documents").select("doc_id")
     return sharding.place_on_shards(documents, "doc_id", SHARD_NAMES)
 
 
@@ -113,7 +113,7 @@ def license_notices(spark: SparkSession, tables: str) -> DataFrame:
     smallest and largest of their starts; ``labels`` also holds those of longer notices, and
     ``score`` is the best share of a template found.
     """
-    found = licenses.find_notices(_table(spark, tables, "documents"))
+    found = licenses.find_notices(table(spark, tables, "documents"))
     start = F.when(F.col("exact"), F.col("start").cast("long"))
     return found.groupBy("doc_id").agg(
         F.sum(F.when(F.col("label").isNull(), F.col("n_words"))).alias("n_words"),
@@ -128,7 +128,7 @@ def license_notices(spark: SparkSession, tables: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Personal data of every document: counts and spans by the strict rules, and all spans."""
-    found = personal_data.find_personal_data(_table(spark, tables, "documents"))
+    found = personal_data.find_personal_data(table(spark, tables, "documents"))
     shown = F.concat_ws(":", "kind", "start", "end")
     span = F.when(F.col("kind").isNotNull(), F.struct("start", "order", "end", shown.alias("shown")))
 
@@ -146,11 +146,16 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
 
 def embedding_links(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate links of every embedding; the smallest id of a component is kept."""
-    found = embedding_dedup.near_duplicates(_table(spark, tables, "embeddings"))
+    found = embedding_dedup.near_duplicates(table(spark, tables, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the passages of 50 words or more that an earlier document holds."""
-    found = repeats.remove_repeats(_table(spark, tables, "documents"))
+    found = repeats.remove_repeats(table(spark, tables, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles have a similarity of 0.9 or more."""
+    return jaccard.near_duplicates(table(spark, tables, "documents"), n=3, percent=90)

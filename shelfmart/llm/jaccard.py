@@ -6,7 +6,8 @@ equal in both, so only documents that share a whole fragment can link. For those
 fragment's overlap is counted on its own and the counts are summed per pair.
 
 Equal sets need no counting. In a group of documents that share a fragment, all are compared
-with one of them first; pairs that this already connects are never formed.
+with one of them first, then with a random neighbour; pairs that this already connects are
+never formed.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shelfmart.llm.components import connected_components
 from shelfmart.llm.hash_exchange import PACKED, hash_ranges, pack, shared
@@ -239,31 +240,50 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
             F.col("high.size").alias("size_b"),
         ).distinct()
 
-    first = materialize_table(sized(groups.select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()))
-    links = materialize_table(_linked(named, first, n, percent))
-    found = materialize_table(connected_components(links))
-
-    # What the first comparisons left apart: groups with several components, one row per class.
-    held = (
-        groups.select("hash", F.explode(F.array("id", "first")).alias("id"))
-        .join(members, "id")
-        .select("hash", F.col("class").alias("node"), "size", *SKETCH)
-        .distinct()
-        .join(found, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
+    def unfinished(found: DataFrame) -> DataFrame:
+        """The classes of each fragment group that still holds several components."""
+        held = (
+            groups.select("hash", F.explode(F.array("id", "first")).alias("id"))
+            .join(members, "id")
+            .select("hash", F.col("class").alias("node"), "size", *SKETCH)
+            .distinct()
+            .join(found, "node", "left")
+            .withColumn("component", F.coalesce("component", "node"))
+        )
+        mixed = held.groupBy("hash").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        return materialize_table(held.join(mixed.where("low < high").select("hash"), "hash"))
+
+    def across(pairs: DataFrame) -> DataFrame:
+        """Pairs of different components that no earlier step has compared, each once."""
+        apart = F.col("component_a") != F.col("component_b")
+        pairs = pairs.where(apart & _may_link(percent)).select("a", "b", "size_a", "size_b").distinct()
+        return materialize_table(pairs.join(compared.select("a", "b"), ["a", "b"], "left_anti"))
+
+    # First all of a group with one of it.
+    compared = materialize_table(sized(groups.select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()))
+    links = materialize_table(_linked(named, compared, n, percent))
+    held = unfinished(materialize_table(connected_components(links)))
+
+    # Then each with the next one in a random order, another in each group. Where many pairs of a
+    # large group link, this connects nearly all of them at the cost of a few pairs per document.
+    mixed = F.xxhash64("hash", "node")
+    order = Window.partitionBy("hash", F.pmod(mixed, F.lit(16))).orderBy(mixed, "node")
+    row = F.struct("node", "size", "component", *SKETCH)
+    couples = held.select(row.alias("one"), F.lag(row).over(order).alias("other")).where("other is not null")
+    low, high = F.least("one", "other"), F.greatest("one", "other")
+    names = {"node": "", "size": "size_", "component": "component_", **{s: f"{s}_" for s in SKETCH}}
+    couples = couples.select(
+        *[pair[name].alias(f"{new}{side}") for side, pair in (("a", low), ("b", high)) for name, new in names.items()]
     )
-    mixed = held.groupBy("hash").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    held = materialize_table(held.join(mixed.where("low < high").select("hash"), "hash"))
+    couples = across(couples)
+    links = links.unionByName(materialize_table(_linked(named, couples, n, percent)))
+    compared = compared.unionByName(couples)
+    held = unfinished(materialize_table(connected_components(links)))
+
+    # Last, every pair that is still apart.
     one, other = sides(held, "node", "component")
-    rest = (
-        one.join(other, "hash")
-        .where((F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b")) & _may_link(percent))
-        .select("a", "b", "size_a", "size_b")
-        .distinct()
-        .join(first.select("a", "b"), ["a", "b"], "left_anti")
-    )
-    more = _linked(named, materialize_table(rest), n, percent)
-    found = connected_components(links.unionByName(more))
+    rest = across(one.join(other, "hash").where((F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b")) & _may_link(percent)))
+    found = connected_components(links.unionByName(_linked(named, rest, n, percent)))
     return (
         sets.select("id", "size")
         .join(members.select("id", "class"), "id", "left")

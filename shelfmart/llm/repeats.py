@@ -129,7 +129,8 @@ def _cut(window: int):
 def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     """Cut every word that lies in ``window`` words also found in a document with a smaller id.
 
-    Returns doc_id, n_words, n_removed and kept, the remaining words joined by one space. Words
+    ``documents`` has a long doc_id and a text; other columns are not read. Returns doc_id,
+    n_words, n_removed and kept, the remaining words joined by one space. Words
     are what ASCII white space separates, unchanged. All windows are judged on the input, so
     the first document keeps a passage and the others lose it. Null texts have no words. A row
     with a null id keeps all words and takes none from others; rows that share an id take
@@ -138,7 +139,7 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     if window < 3 * BLOCK - 1:
         raise ValueError(f"a window needs at least {3 * BLOCK - 1} words")
     ranges = hash_ranges(documents.sparkSession)
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = documents.select("doc_id", "text")
     named = texts.where("doc_id is not null")
     blocks = shared(named.mapInArrow(_pack_blocks(window, ranges), PACKED), marked_only=True)
     hits = (
@@ -146,8 +147,12 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_set("hash").alias("hits"))
     )
-    likely = texts.join(hits, "doc_id").mapInArrow(_pack_windows(window, ranges), PACKED)
+    likely = named.join(hits, "doc_id").mapInArrow(_pack_windows(window, ranges), PACKED)
     repeats = shared(likely).groupBy(F.col("id").alias("doc_id")).agg(F.collect_list("hash").alias("repeats"))
-    return texts.join(repeats, "doc_id", "left").mapInArrow(
-        _cut(window), "doc_id long, n_words long, n_removed long, kept string"
+    # Both joins read the same rows of ``named``, so Spark shuffles the texts once for the two.
+    unnamed = texts.where("doc_id is null").withColumn("repeats", F.lit(None).cast("array<long>"))
+    return (
+        named.join(repeats, "doc_id", "left")
+        .unionByName(unnamed)
+        .mapInArrow(_cut(window), "doc_id long, n_words long, n_removed long, kept string")
     )

@@ -66,7 +66,8 @@ def find_hits(documents: DataFrame, benchmark: DataFrame, width: int = 13) -> Da
     known = windows.select("hash", "window", "items")
     if sum(sizes.values()) <= BROADCAST_BYTES:
         known = F.broadcast(known)
-    same_words = gram_text(F.col("length")) == F.col("window")
+    inside = F.col("place") + F.col("length") <= F.col("n_words")
+    same_words = inside & (gram_text(F.col("length")) == F.col("window"))
     return (
         places.join(known, (F.col("key") == F.col("hash")) & same_words, "left")
         .where(F.col("window").isNotNull() | (F.col("place") < 0))

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import LongType
 
 from shelfmart.llm.components import connected_components
 from shelfmart.llm.hash_exchange import PACKED, hash_ranges, pack, shared
@@ -156,7 +157,7 @@ def _cut_fragments(n: int):
     return cut_fragments
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def _overlap(a: pa.Array, b: pa.Array) -> pa.Array:
     """How many hashes two sorted fragments share."""
     counts = []

@@ -38,6 +38,8 @@ GAZETTEER = {
     "phone": "phone|call|tel|mobile|fax",
     "secret": "token|secret|password|passwd|api.?key|access.?key|private.?key|bearer|credential",
 }
+#: Probability from which a span that keeps no strict rule counts.
+THRESHOLD = 0.7
 LABELERS = ("rule", "word", "sign", "mix")
 
 
@@ -156,25 +158,25 @@ class SpanClassifier:
 def _estimate(patterns: dict[tuple[int, ...], int], rounds: int = 30) -> dict[tuple[int, ...], float]:
     """Expectation-maximisation: the chance of each vote pattern to be personal data.
 
-    Votes are taken as independent given the truth, and the labelers alone decide: how common a
-    kind is does not count. Reliabilities start at four in five and are smoothed by ten made-up
-    votes, so a rare kind keeps near to the majority of its labelers.
+    Votes are taken as independent given the truth, and labelers without an opinion do not
+    count, nor does how common a kind is. A labeler starts as right four times in five, with the
+    weight of ten made-up votes, and is never taken as worse than chance.
     """
-    start = {True: {1: 0.6, 0: 0.25, -1: 0.15}, False: {1: 0.15, 0: 0.25, -1: 0.6}}
-    chance = {truth: [dict(votes) for _ in LABELERS] for truth, votes in start.items()}
+    says_yes = {True: [0.8] * len(LABELERS), False: [0.2] * len(LABELERS)}
     belief = {}
     for _ in range(rounds):
         for pattern in patterns:
-            yes = math.prod(chance[True][i][v] for i, v in enumerate(pattern))
-            no = math.prod(chance[False][i][v] for i, v in enumerate(pattern))
-            belief[pattern] = yes / (yes + no)
-        for truth in (True, False):
-            share = {p: n * (belief[p] if truth else 1 - belief[p]) for p, n in patterns.items()}
-            weight = sum(share.values())
-            for i in range(len(LABELERS)):
-                for vote in (1, 0, -1):
-                    seen = sum(w for p, w in share.items() if p[i] == vote)
-                    chance[truth][i][vote] = (seen + 10 * start[truth][vote]) / (weight + 10)
+            odds = {}
+            for truth, chances in says_yes.items():
+                votes = [c if vote == 1 else 1 - c for c, vote in zip(chances, pattern) if vote]
+                odds[truth] = math.prod(votes)
+            belief[pattern] = odds[True] / (odds[True] + odds[False])
+        for i in range(len(LABELERS)):
+            for truth, start in ((True, 0.8), (False, 0.2)):
+                weight = {p: n * (belief[p] if truth else 1 - belief[p]) for p, n in patterns.items() if p[i]}
+                yes = sum(w for p, w in weight.items() if p[i] == 1)
+                share = (yes + 10 * start) / (sum(weight.values()) + 10)
+                says_yes[truth][i] = max(share, 0.5) if truth else min(share, 0.5)
     return belief
 
 
@@ -210,19 +212,25 @@ def train(candidates: DataFrame, steps: int = 300) -> SpanClassifier:
     return SpanClassifier(bias, weights)
 
 
-def find_personal_data(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
+def _counts(base: Column, probability: Column, rule: Column, word: Column, threshold: float) -> Column:
+    """Base spans count. Others need the probability and, where they break the rule, a telling word."""
+    return base | ((probability >= threshold) & ((rule == 1) | (word == 1)))
+
+
+def find_personal_data(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Spans of personal data: the candidates that are base spans or reach ``threshold``.
 
     Candidates are written once to the shared checkpoint folder, since training and judging both
     read them. A document without a span has one row whose kind is null.
     """
     candidates = materialize_table(find_candidates(documents))
-    personal = F.col("base") | (train(candidates).probability() >= threshold)
+    probability = train(candidates).probability()
+    personal = _counts(F.col("base"), probability, F.col("rule"), F.col("word"), threshold)
     kept = [F.when(personal, F.col(name)).alias(name) for name in ("kind", "order", "start", "end", "base")]
     return candidates.select("doc_id", "doc_row", *kept)
 
 
-def mask(text: Column, classifier: SpanClassifier, threshold: float = 0.5) -> Column:
+def mask(text: Column, classifier: SpanClassifier, threshold: float = THRESHOLD) -> Column:
     """The text with each span replaced by its kind in brackets, such as ``[EMAIL]``.
 
     Kinds are masked one after the other, so where spans overlap the first kind counts. A null
@@ -239,9 +247,9 @@ def mask(text: Column, classifier: SpanClassifier, threshold: float = 0.5) -> Co
                 for labeler, vote in zip(LABELERS, votes):
                     weights = classifier.weights[kind, labeler]
                     z = z + F.when(vote == 1, weights[1]).when(vote == -1, weights[-1]).otherwise(weights[0])
-                personal = personal | (1 / (1 + F.exp(-z)) >= threshold)
+                personal = _counts(personal, 1 / (1 + F.exp(-z)), votes[0], votes[1], threshold)
             shown = F.when(personal, F.lit(f"[{kind.upper()}]")).otherwise(value)
-            return F.concat(m["gap"], F.coalesce(shown, F.lit("")))
+            return F.concat(m["gap"], F.when(value.isNull(), "").otherwise(shown))  # text after the last match
 
         zipped = F.arrays_zip(_gaps(text, kind).alias("gap"), _values(text, kind).alias("value"))
         text = F.when(_likely(text, kind), F.array_join(F.transform(zipped, replaced), "")).otherwise(text)

@@ -57,6 +57,7 @@ def place_on_shards(
     table = table.select(
         F.col("pos").alias("_slot"), F.get(names, F.col("col").cast("int")).alias("_shard")
     )
-    slot = F.pmod(F.xxhash64(F.col(key)), F.lit(slots)).cast("int")
-    placed = rows.join(F.broadcast(table), slot == F.col("_slot"))
-    return placed.withColumn(column, F.col("_shard")).drop("_slot", "_shard")
+    slot = F.pmod(F.xxhash64(rows[key]), F.lit(slots)).cast("int")
+    others = [rows[name] for name in rows.columns if name != column]
+    placed = rows.join(F.broadcast(table), slot == table["_slot"])
+    return placed.select(*others, table["_shard"].alias(column))

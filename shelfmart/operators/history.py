@@ -303,7 +303,9 @@ def replay_daily(previous: DataFrame, events: DataFrame) -> DataFrame:
     ``aggregate`` function: an upsert opens a version when the code has no open
     one, or closes the open one at ``d`` and opens a new one when ``d`` is after
     its start and an attribute differs (null-safe); a delete closes the open
-    version on its arrival day. A code's event list holds one entry per arrival
+    version on its arrival day, or the day after its start if that is later. An
+    upsert dated before the last closing date is older than what closed the
+    product and never reopens it. A code's event list holds one entry per arrival
     day, so its size is bounded by the length of the replayed period.
     """
     current = current_versions(previous)
@@ -314,11 +316,13 @@ def replay_daily(previous: DataFrame, events: DataFrame) -> DataFrame:
     per_code = events.groupBy("code").agg(
         F.array_sort(F.collect_list(F.struct("day", "op", "d", *_ATTRS))).alias("_events")
     )
-    joined = per_code.join(start_versions, "code", "left")
+    closed = previous.groupBy("code").agg(F.max("effective_to").alias("_closed"))
+    joined = per_code.join(start_versions, "code", "left").join(closed, "code", "left")
     template = _version_struct(F.lit(None), F.lit(None), F.lit(None), {a: F.lit(None) for a in _ATTRS})
     empty = F.filter(F.array(template), lambda v: F.lit(False))
     initial = F.struct(
         F.col("_cur").isNotNull().alias("open"),
+        F.col("_closed").alias("closed"),
         F.when(F.col("_cur").isNotNull(), F.array(F.col("_cur"))).otherwise(empty).alias("versions"),
     )
 
@@ -329,18 +333,20 @@ def replay_daily(previous: DataFrame, events: DataFrame) -> DataFrame:
         head = F.slice(versions, F.lit(1), size - 1)
         differs = reduce(lambda a, b: a | b, [~last[a].eqNullSafe(e[a]) for a in _ATTRS])
         is_upsert = (e["op"] == F.lit("upsert")) & e["d"].isNotNull()
-        opens_first = is_upsert & ~state["open"]
+        opens_first = is_upsert & ~state["open"] & (state["closed"].isNull() | (e["d"] >= state["closed"]))
         opens_change = is_upsert & state["open"] & (e["d"] > last["effective_from"]) & differs
         closes = (e["op"] == F.lit("delete")) & state["open"]
+        closing = F.greatest(e["day"], F.date_add(last["effective_from"], 1))
         fresh = _version_struct(F.lit(None), e["d"], F.lit(None), {a: e[a] for a in _ATTRS})
         new_versions = (
             F.when(opens_first, F.concat(versions, F.array(fresh)))
             .when(opens_change, F.concat(head, F.array(last.withField("effective_to", e["d"]), fresh)))
-            .when(closes, F.concat(head, F.array(last.withField("effective_to", e["day"]))))
+            .when(closes, F.concat(head, F.array(last.withField("effective_to", closing))))
             .otherwise(versions)
         )
         new_open = F.when(opens_first | opens_change, F.lit(True)).when(closes, F.lit(False)).otherwise(state["open"])
-        return F.struct(new_open.alias("open"), new_versions.alias("versions"))
+        new_closed = F.when(closes, closing).otherwise(state["closed"])
+        return F.struct(new_open.alias("open"), new_closed.alias("closed"), new_versions.alias("versions"))
 
     folded = joined.select("code", F.aggregate("_events", initial, step)["versions"].alias("_versions"))
     versions = folded.select("code", F.explode("_versions").alias("_v")).select(

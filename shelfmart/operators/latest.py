@@ -26,5 +26,11 @@ def newest_first(time_column: str = "last_modified_t", tiebreak: str = "source_r
 
 
 def latest_records(clean: DataFrame) -> DataFrame:
-    """The most recently modified clean record of each product code."""
-    return latest_per_key(clean, ["code"], newest_first())
+    """The most recently modified clean record of each product code.
+
+    Records without a row id that share the latest time are ordered by their other columns, so
+    the result never depends on how the input is partitioned.
+    """
+    known = ["code", "last_modified_t", "source_row_id"]
+    others = [F.col(c).desc_nulls_last() for c in clean.columns if c not in known]
+    return latest_per_key(clean, ["code"], [*newest_first(), *others])

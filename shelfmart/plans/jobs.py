@@ -132,7 +132,7 @@ def quality_metrics_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def _dimension_job(spark: SparkSession, tables: str, name: str) -> DataFrame:
     rows = silver(spark, tables, f"{name}_build")
-    return write_dimensions(spark, rows, job_output(spark, tables, f"{name}_build"))[name]
+    return write_dimensions(spark, rows, job_output(spark, tables, f"{name}_build"), [name])[name]
 
 
 def dim_brand_build_job(spark: SparkSession, tables: str) -> DataFrame:

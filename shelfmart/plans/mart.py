@@ -103,10 +103,12 @@ def write_silver(spark: SparkSession, bronze: DataFrame, path: str) -> DataFrame
     return read_back(spark, path)
 
 
-def write_dimensions(spark: SparkSession, rows: DataFrame, location: str) -> dict[str, DataFrame]:
-    """Build, write and read back the four lookup dimensions from product rows.
+def write_dimensions(
+    spark: SparkSession, rows: DataFrame, location: str, names: list[str] | None = None
+) -> dict[str, DataFrame]:
+    """Build, write and read back the lookup dimensions ``names`` (all four) from product rows.
 
-    The four are independent, so their Spark jobs are submitted side by side
+    They are independent, so their Spark jobs are submitted side by side
     and share the cluster instead of waiting for one another.
     """
     builders = {"dim_brand": dim_brand, "dim_country": dim_country, "dim_category": dim_category, "dim_time": dim_time}
@@ -116,7 +118,7 @@ def write_dimensions(spark: SparkSession, rows: DataFrame, location: str) -> dic
         write_table(builders[name](rows), path, MART_SCHEMAS[name])
         return read_back(spark, path)
 
-    return side_by_side({name: (lambda n=name: build(n)) for name in builders})
+    return side_by_side({name: (lambda n=name: build(n)) for name in names or builders})
 
 
 def write_products(spark: SparkSession, silver: DataFrame, dims: dict[str, DataFrame], location: str) -> DataFrame:

@@ -16,8 +16,10 @@ def bronze_feed(raw: DataFrame) -> DataFrame:
     """Conform an export to the typed record layout, one row per exported record.
 
     The column sources (including header fallbacks) are chosen once from the
-    export's header.
+    export's header. An export without ``source_row_id`` gets a null one.
     """
+    if "source_row_id" not in raw.columns:
+        raw = raw.withColumn("source_row_id", F.lit(None).cast("bigint"))
     typed = conform_records(raw, keep=["source_row_id"])
     return typed.select(F.col("source_row_id").cast("bigint").alias("source_row_id"), *RECORD_COLUMNS)
 
@@ -28,7 +30,7 @@ def clean_feed(bronze: DataFrame) -> DataFrame:
 
 
 def latest_products(clean: DataFrame) -> DataFrame:
-    """The newest clean record of each code (ties to the greatest row id)."""
+    """The newest clean record of each code (ties to the greatest row id, then by the other columns)."""
     return latest_records(clean).select(*CLEAN_COLUMNS)
 
 

@@ -4,7 +4,7 @@ Per-key state lives in Spark's checkpointed state store: a streaming
 aggregation keeps the winning record of each product code (the greatest
 struct of the ordering fields and the record), and deliveries are
 deduplicated by id with stateful ``dropDuplicates``. Updated rows leave each
-micro-batch through an idempotent ``foreachBatch`` upsert, so a restart from
+micro-batch through an idempotent ``foreachBatch`` write, so a restart from
 the checkpoint neither loses nor repeats input. Late rows are always applied:
 no watermark drops them.
 """
@@ -27,26 +27,24 @@ from shelfmart.functions.rules import any_anomaly
 from shelfmart.operators.scoring import score
 from shelfmart.plans.silver import bronze_feed
 from shelfmart.session import checkpoint_dir, job_output
-from shelfmart.streaming.upsert import read_upserted, upsert_rows
+from shelfmart.streaming.upsert import prepare_target, read_current, write_batch
 
 
-def table_stream(spark: SparkSession, tables: str, name: str, max_files: int | None = None) -> DataFrame:
+#: Files that one micro-batch takes, so that the first one does not hold a whole large table.
+FILES_PER_BATCH = 1000
+#: A stream otherwise skips files much older than the newest one it has seen; every file counts here.
+NO_FILE_TOO_OLD = "36500d"
+
+
+def table_stream(spark: SparkSession, tables: str, name: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the Parquet files of table ``name``, with the table's schema.
 
-    A table stored as a folder of part files is streamed from that folder; a
-    table stored as a single file is streamed from its parent folder, filtered
-    to that file name. New files arriving later join the stream.
+    New files that arrive in the table's folder join the stream, whatever their age. A table
+    stored as a single file is a stream of that file.
     """
     path = f"{tables.rstrip('/')}/{name}.parquet"
-    batch = spark.read.parquet(path)
-    reader = spark.readStream.schema(batch.schema)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    files = batch.inputFiles()
-    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
-    if single_file:
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables)
-    return reader.parquet(path)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    return reader.option("maxFilesPerTrigger", max_files).option("maxFileAge", NO_FILE_TOO_OLD).parquet(path)
 
 
 def run_to_completion(stream_writer, checkpoint: str) -> None:
@@ -55,6 +53,18 @@ def run_to_completion(stream_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def keep_current(spark: SparkSession, updates: DataFrame, location: str, key: str, mode: str = "update") -> DataFrame:
+    """Run a stream of updated rows into a table below ``location``; returns the newest row per key."""
+    checkpoint_dir(spark)
+    target, schema = f"{location}/table", updates.schema
+    prepare_target(spark, target, schema)
+    writer = updates.writeStream.outputMode(mode).foreachBatch(
+        lambda batch, batch_id: write_batch(batch, target, batch_id)
+    )
+    run_to_completion(writer, f"{location}/checkpoint")
+    return read_current(spark, target, schema, key)
+
+
 def _winner_struct(order: list[str], payload: list[str]):
     return F.max(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *[F.col(c) for c in payload]))
 
@@ -73,15 +83,8 @@ def feed_silver_stream(records: DataFrame) -> DataFrame:
 
 def keep_silver_current(spark: SparkSession, records: DataFrame, location: str) -> DataFrame:
     """Run the export stream into an upserted silver table below ``location``."""
-    checkpoint_dir(spark)
-    target = f"{location}/silver"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_rows(score(batch).select(*SILVER_COLUMNS), target, "code")
-
-    writer = feed_silver_stream(records).writeStream.outputMode("update").foreachBatch(upsert)
-    run_to_completion(writer, f"{location}/checkpoint")
-    return read_upserted(spark, target).select(*SILVER_COLUMNS)
+    current = keep_current(spark, feed_silver_stream(records), location, "code")
+    return score(current).select(*SILVER_COLUMNS)
 
 
 def feed_stream_silver_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -110,15 +113,7 @@ def delivery_winner_stream(deliveries: DataFrame) -> DataFrame:
 
 def keep_delivery_state(spark: SparkSession, deliveries: DataFrame, location: str) -> DataFrame:
     """Upsert each code's winning delivery; deleted codes stay as tombstones."""
-    checkpoint_dir(spark)
-    target = f"{location}/state"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_rows(batch, target, "code")
-
-    writer = delivery_winner_stream(deliveries).writeStream.outputMode("update").foreachBatch(upsert)
-    run_to_completion(writer, f"{location}/checkpoint")
-    state = read_upserted(spark, target)
+    state = keep_current(spark, delivery_winner_stream(deliveries), location, "code")
     return score(state.where(F.col("op") == F.lit("upsert"))).select(*APPLIED_COLUMNS)
 
 
@@ -146,17 +141,9 @@ def hourly_quality_stream(deliveries: DataFrame) -> DataFrame:
 
 def delta_hourly_quality_job(spark: SparkSession, tables: str) -> DataFrame:
     """Streaming per-hour delivery monitor: deliveries, deletes, late and anomalous upserts."""
-    checkpoint_dir(spark)
     location = job_output(spark, tables, "delta_hourly_quality")
-    target = f"{location}/hourly"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_rows(batch, target, "export_hour", buckets=8)
-
     stream = table_stream(spark, tables, "feed_deltas")
-    writer = hourly_quality_stream(stream).writeStream.outputMode("update").foreachBatch(upsert)
-    run_to_completion(writer, f"{location}/checkpoint")
-    return read_upserted(spark, target).select("export_hour", "deliveries", "deletes", "late", "anomalous")
+    return keep_current(spark, hourly_quality_stream(stream), location, "export_hour")
 
 
 def quarantine_stream(deliveries: DataFrame) -> DataFrame:
@@ -174,14 +161,6 @@ def quarantine_stream(deliveries: DataFrame) -> DataFrame:
 
 def delta_stream_quarantine_job(spark: SparkSession, tables: str) -> DataFrame:
     """Streaming quarantine of unusable deliveries, appended exactly once to a Parquet table."""
-    checkpoint_dir(spark)
     location = job_output(spark, tables, "delta_stream_quarantine")
     stream = table_stream(spark, tables, "feed_deltas")
-    writer = (
-        quarantine_stream(stream)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{location}/quarantine")
-    )
-    run_to_completion(writer, f"{location}/checkpoint")
-    return spark.read.parquet(f"{location}/quarantine")
+    return keep_current(spark, quarantine_stream(stream), location, "delivery_id", mode="append")

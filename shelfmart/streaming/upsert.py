@@ -1,67 +1,38 @@
-"""A keyed upsert sink for ``foreachBatch``: one current row per key in a Parquet table.
+"""A keyed upsert target for ``foreachBatch``: every micro-batch adds a folder of its own.
 
-The table is partitioned by a hash bucket of the key. Each micro-batch
-rewrites only the buckets it touches (dynamic partition overwrite): rows of
-those buckets whose key the batch updates are replaced, the rest are kept.
-The merge is idempotent, so a micro-batch replayed after a restart leaves the
-table as it was after its first run; together with the query checkpoint this
-gives exactly-once results.
+Readers take the newest row of each key. Nothing that is already written is ever changed, so a
+stop at any moment loses nothing: the restarted query runs the same micro-batch again and
+replaces only that batch's own folder. A small batch writes only its own rows. To shorten a
+long history of batches, write the current rows as the first batch of a new target.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
-from shelfmart.session import materialize_table
+from shelfmart.operators.latest import latest_per_key
 
-BUCKET_COLUMN = "_bucket"
+BATCH_COLUMN = "_batch"
 
-# Session setting for the number of hash buckets of an upserted table. A
-# micro-batch rewrites only the buckets its keys fall in, so large tables
-# with small batches want many buckets.
-BUCKETS_SETTING = "shelfmart.upsert.buckets"
-DEFAULT_BUCKETS = 64
 
+def prepare_target(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Add an empty batch before the first, so that a target without input reads as empty."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}=-1")
 
-def bucket_count(spark: SparkSession, default: int = DEFAULT_BUCKETS) -> int:
-    return int(spark.conf.get(BUCKETS_SETTING, str(default)))
 
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write the rows of one micro-batch, at most one per key, in place of an unfinished try."""
+    rows.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
-def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
 
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows of all batches, with the number of their batch."""
+    return spark.read.schema(StructType([*schema.fields]).add(BATCH_COLUMN, LongType())).parquet(path)
 
-def upsert_rows(updates: DataFrame, path: str, key: str, buckets: int | None = None) -> None:
-    """Replace the rows of ``updates``' keys in the table at ``path``, adding new keys.
 
-    ``updates`` must hold at most one row per key. ``buckets`` defaults to the
-    session's ``shelfmart.upsert.buckets`` and must stay the same for a table.
-    """
-    spark = updates.sparkSession
-    buckets = bucket_count(spark) if buckets is None else buckets
-    staged = materialize_table(updates.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(key), F.lit(buckets))))
-    touched = [r[0] for r in staged.select(BUCKET_COLUMN).distinct().collect()]
-    if not touched:
-        return
-    existing = read_table_or_none(spark, path)
-    if existing is None:
-        merged = staged
-    else:
-        kept = existing.where(F.col(BUCKET_COLUMN).isin(touched)).join(staged.select(key), key, "left_anti")
-        merged = materialize_table(kept.unionByName(staged.select(*existing.columns)))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(path)
-    )
-
-
-def read_upserted(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of an upserted table, without the bucket column."""
-    return spark.read.parquet(path).drop(BUCKET_COLUMN)
+def read_current(spark: SparkSession, path: str, schema: StructType, key: str) -> DataFrame:
+    """The newest row of each key."""
+    newest = latest_per_key(read_batches(spark, path, schema), [key], [F.col(BATCH_COLUMN).desc()])
+    return newest.drop(BATCH_COLUMN)

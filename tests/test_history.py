@@ -92,9 +92,12 @@ def brute_force_replay(previous_rows, events):
         current = [v for v in versions if v[8] == 1]
         current.sort(key=lambda v: (v[6] or D.min, v[0]))
         open_version = current[-1] if current else None
+        closed = max((v[7] for v in versions if v[7]), default=D.min)
         for _, day, op, d, *attrs in sorted((e for e in events if e[0] == code), key=lambda e: e[1]):
             if op == "upsert" and d is not None:
                 if open_version is None:
+                    if d < closed:
+                        continue
                     open_version = [None, code, *attrs, d, None, 1]
                     new_rows.append(open_version)
                 elif d > open_version[6] and attrs != open_version[2:6]:
@@ -102,7 +105,8 @@ def brute_force_replay(previous_rows, events):
                     open_version = [None, code, *attrs, d, None, 1]
                     new_rows.append(open_version)
             elif op == "delete" and open_version is not None:
-                open_version[7], open_version[8] = day, 0
+                closed = max(day, open_version[6] + dt.timedelta(days=1))
+                open_version[7], open_version[8] = closed, 0
                 open_version = None
     for row in sorted(new_rows, key=lambda v: (v[1], v[6])):
         row[0] = next_id
@@ -192,3 +196,19 @@ def test_merge_job_rerun_changes_nothing(spark, tables):
     second = sorted(tuple(r) for r in history_jobs.product_history_merge_job(spark, tables).collect())
     assert rows == second
 
+
+
+def test_stale_upsert_after_a_delete_opens_no_version(spark):
+    # Made-up history and events: the product is deleted, then a delivery from before arrives late.
+    previous = _history(spark, [(1, "a", "A", 1, None, None, D(2026, 1, 1), None, 1)])
+    events = spark.createDataFrame(
+        [
+            ("a", D(2026, 7, 5), "delete", None, None, None, None, None),
+            ("a", D(2026, 7, 6), "upsert", D(2026, 7, 1), "A2", 1, None, None),
+        ],
+        "code string, day date, op string, d date, product_name string, brand_sk long, "
+        "primary_category_sk long, country_sk long",
+    )
+    replayed = replay_daily(previous, events)
+    assert [(r.effective_from, r.effective_to) for r in replayed.collect()] == [(D(2026, 1, 1), D(2026, 7, 5))]
+    assert validity_problems(replayed).where("problem in ('overlap', 'empty_range')").count() == 0

@@ -75,3 +75,19 @@ def test_json_report_keeps_null(spark):
     files = list(Path(folder, "report").glob("part-*.json"))
     assert len(files) == 1
     assert json.loads(files[0].read_text(encoding="utf-8")) == {"input_path": "in.tsv", "avg_completeness_score": None}
+
+
+def test_plain_export_without_row_ids_builds_a_mart(spark, tables):
+    import tempfile
+
+    from shelfmart.plans.mart import build_mart
+    from shelfmart.sources.feed import read_table, read_tsv
+
+    folder = tempfile.mkdtemp(prefix="plain-export-")
+    plain = read_table(spark, tables, "product_feed").drop("source_row_id")
+    plain.write.option("header", True).option("sep", "\t").option("escape", '"').csv(f"{folder}/export")
+    raw = read_tsv(spark, f"{folder}/export")
+    one = build_mart(spark, raw, f"{folder}/one", f"{folder}/export").silver
+    other = build_mart(spark, raw.repartition(7), f"{folder}/other", f"{folder}/export").silver
+    assert one.count() > 0
+    assert one.exceptAll(other).count() == 0 and other.exceptAll(one).count() == 0

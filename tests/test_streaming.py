@@ -55,3 +55,32 @@ def test_stream_state_is_kept_per_input(spark, tables, tables_sf001):
     assert small == silver(spark, tables, "test_stream_small").count()
     assert larger == silver(spark, tables_sf001, "test_stream_larger").count()
     assert feed_stream_silver_job(spark, tables).count() == small
+
+
+def test_old_files_join_and_an_unfinished_batch_is_replaced(spark, tables):
+    import os
+    import time
+
+    folder, out = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-out-")
+    feed = read_table(spark, tables, "product_feed")
+    path = f"{folder}/product_feed.parquet"
+    feed.where("source_row_id % 2 = 0").coalesce(1).write.parquet(path)
+    first = keep_silver_current(spark, table_stream(spark, folder, "product_feed"), out).count()
+    known = set(os.listdir(path))
+    feed.where("source_row_id % 2 = 1").coalesce(1).write.mode("append").parquet(path)
+    month_ago = time.time() - 30 * 86_400
+    for name in set(os.listdir(path)) - known:
+        os.utime(f"{path}/{name}", (month_ago, month_ago))
+    # What a stopped run may leave of the next batch: a folder with a part of its rows.
+    done = spark.read.parquet(f"{out}/table/_batch=0")
+    done.limit(3).write.parquet(f"{out}/table/_batch=1")
+    streamed = keep_silver_current(spark, table_stream(spark, folder, "product_feed"), out)
+    expected = silver(spark, tables, "test_stream_old_files")
+    assert first < expected.count()
+    assert_same_frames(streamed.select(*expected.columns), expected)
+
+
+def test_an_empty_feed_gives_an_empty_table(spark, tables):
+    folder, out = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-out-")
+    read_table(spark, tables, "product_feed").limit(0).write.parquet(f"{folder}/product_feed.parquet")
+    assert keep_silver_current(spark, table_stream(spark, folder, "product_feed"), out).count() == 0

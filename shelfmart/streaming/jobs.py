@@ -44,7 +44,9 @@ def table_stream(spark: SparkSession, tables: str, name: str, max_files: int = F
     """
     path = f"{tables.rstrip('/')}/{name}.parquet"
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    return reader.option("maxFilesPerTrigger", max_files).option("maxFileAge", NO_FILE_TOO_OLD).parquet(path)
+    reader = reader.option("maxFilesPerTrigger", max_files).option("maxFileAge", NO_FILE_TOO_OLD)
+    # As a pattern, which matches just this path, it may be a folder or a file.
+    return reader.parquet(f"{path[:-1]}[t]")
 
 
 def run_to_completion(stream_writer, checkpoint: str) -> None:

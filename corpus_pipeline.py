@@ -37,8 +37,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables: str) ->
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents, with personal data replaced by its kind in brackets."""
     classifier = personal_data.train(personal_data.find_candidates(docs))
-    masked = docs.withColumn("text", personal_data.mask(F.col("text"), classifier))
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    return personal_data.mask(docs, classifier).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

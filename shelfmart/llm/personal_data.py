@@ -230,12 +230,13 @@ def find_personal_data(documents: DataFrame, threshold: float = THRESHOLD) -> Da
     return candidates.select("doc_id", "doc_row", *kept)
 
 
-def mask(text: Column, classifier: SpanClassifier, threshold: float = THRESHOLD) -> Column:
-    """The text with each span replaced by its kind in brackets, such as ``[EMAIL]``.
+def mask(documents: DataFrame, classifier: SpanClassifier, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents with each span in ``text`` replaced by its kind in brackets, such as ``[EMAIL]``.
 
     Kinds are masked one after the other, so where spans overlap the first kind counts. A null
-    text stays null.
+    text stays null, and all other columns are unchanged.
     """
+    text = F.col("text")
     for kind in PATTERNS:
 
         def replaced(m: Column) -> Column:
@@ -252,5 +253,7 @@ def mask(text: Column, classifier: SpanClassifier, threshold: float = THRESHOLD)
             return F.concat(m["gap"], F.when(value.isNull(), "").otherwise(shown))  # text after the last match
 
         zipped = F.arrays_zip(_gaps(text, kind).alias("gap"), _values(text, kind).alias("value"))
-        text = F.when(_likely(text, kind), F.array_join(F.transform(zipped, replaced), "")).otherwise(text)
-    return text
+        masked = F.when(_likely(text, kind), F.array_join(F.transform(zipped, replaced), "")).otherwise(text)
+        # A column of its own for each step: one nested expression would repeat the earlier ones.
+        documents = documents.withColumn("text", masked)
+    return documents

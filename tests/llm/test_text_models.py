@@ -82,7 +82,7 @@ def test_personal_data_spans_and_masks(spark):
         (5, "ip", "5.6.7.8"),
     ]
     model = personal_data.train(personal_data.find_candidates(documents))
-    masked = {r.doc_id: r.m for r in documents.select("doc_id", personal_data.mask(F.col("text"), model).alias("m")).collect()}
+    masked = {r.doc_id: r.text for r in personal_data.mask(documents, model).collect()}
     assert masked[0] == "é mail [EMAIL], or [PHONE]. Host [IP] not 300.1.1.1"
     assert masked[1] == "pay [CARD] now, not 4111 1111 1111 1112"
     assert masked[2] == 'token = "[SECRET]"' and masked[3] is None and masked[6] == texts[6]

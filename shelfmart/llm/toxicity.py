@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 _WORDS = re.compile(r"[^\W\d_]+")
@@ -102,30 +103,28 @@ def _select_features(sample: DataFrame, features: int) -> list[str]:
     return [row.feature for row in best.collect()]
 
 
-def _fit(rows: list, features: list[str], steps: int = 400) -> ToxicityModel:
+def _fit(rows: pa.Table, features: list[str], steps: int = 400) -> ToxicityModel:
     """Gradient descent (Adam) on the noisy-or's log loss.
 
     A row holds a document's label, its number of sentences without any selected feature, and
     for every other sentence the list of its features.
     """
-    labels = np.array([row.toxic for row in rows], bool)
-    bare = np.array([row.bare for row in rows], float)
-    document, sentence, feature = [], [], []
-    for number, row in enumerate(rows):
-        for held in row.held:
-            sentence += [len(document)] * len(held)
-            feature += held
-            document.append(number)
-    document, sentence, feature = (np.array(x, np.int64) for x in (document, sentence, feature))
+    count = max(1, rows.num_rows)
+    labels = rows["toxic"].to_numpy() == 1
+    bare = rows["bare"].to_numpy().astype(float)
+    held = rows["held"].combine_chunks()
+    sentences = held.flatten()
+    document = np.repeat(np.arange(len(held)), pc.list_value_length(held).to_numpy(zero_copy_only=False))
+    sentence = np.repeat(np.arange(len(sentences)), pc.list_value_length(sentences).to_numpy(zero_copy_only=False))
+    feature = sentences.flatten().to_numpy()
     weights = np.zeros(len(features) + 1)
     weights[-1] = -6.0  # the bias: a sentence without evidence is almost surely clean
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
-    count = max(1, len(rows))
     for step in range(1, steps + 1):
         z = np.bincount(sentence, weights[feature], len(document)) + weights[-1]
         p = np.clip(1 / (1 + np.exp(-z)), 1e-12, 1 - 1e-9)
         p0 = 1 / (1 + np.exp(-weights[-1]))
-        clean = np.bincount(document, np.log1p(-p), len(rows)) + bare * np.log1p(-p0)
+        clean = np.bincount(document, np.log1p(-p), rows.num_rows) + bare * np.log1p(-p0)
         score = np.clip(-np.expm1(clean), 1e-12, 1)
         pull = np.where(labels, -np.exp(clean) / score, 1.0)
         down = pull[document] * p
@@ -142,7 +141,7 @@ def _fit(rows: list, features: list[str], steps: int = 400) -> ToxicityModel:
 
 
 def train(
-    documents: DataFrame, labels: DataFrame, max_documents: int = 4000, features: int = 2000
+    documents: DataFrame, labels: DataFrame, max_documents: int = 4000, features: int = 500
 ) -> ToxicityModel:
     """Learn from ``labels`` (doc_id, toxic 0 or 1) of ``documents`` (doc_id, text).
 
@@ -182,7 +181,7 @@ def train(
             )
 
     rows = sample.mapInArrow(held_features, "toxic int, bare long, held array<array<int>>")
-    return _fit(rows.collect(), names)
+    return _fit(rows.toArrow(), names)
 
 
 def score(text: Column, model: ToxicityModel, threshold: float = 0.3) -> Column:

@@ -148,18 +148,25 @@ def merge_history(previous: DataFrame, products: DataFrame) -> DataFrame:
 
     ``products`` has one row per code with ``product_name``, ``brand_sk``,
     ``primary_category_sk``, ``country_sk`` and the change date ``d``. A code
-    without a current version gets one from ``d``; a code whose current version
-    started before ``d`` and differs null-safely is closed at ``d`` and a new
-    version opens. New versions are numbered after the previous maximum id by
-    code. Rows with a null ``d`` change nothing; a rerun changes nothing.
+    without a current version gets one from ``d``, unless one of its closed
+    versions ends after ``d``; a code whose current version started before
+    ``d`` and differs null-safely is closed at ``d`` and a new version opens.
+    A null start is before every date and a null end after. New versions are
+    numbered after the previous maximum id by code. Rows with a null ``d``
+    change nothing; a rerun changes nothing.
     """
     attrs = ["product_name", "brand_sk", "primary_category_sk", "country_sk"]
     current = current_versions(previous).select(
         "code", "product_sk", "effective_from", *[F.col(a).alias(f"_cur_{a}") for a in attrs]
     )
     dated = products.where(F.col("d").isNotNull())
-    joined = dated.join(current, "code", "left")
-    opens = F.col("product_sk").isNull() | ((F.col("d") > F.col("effective_from")) & _differs(attrs, "_cur_"))
+    never = F.lit("9999-12-31").cast("date")
+    ends = previous.groupBy("code").agg(F.max(F.coalesce("effective_to", never)).alias("_last_end"))
+    joined = dated.join(current, "code", "left").join(ends, "code", "left")
+    is_later = F.coalesce(F.col("d") > F.col("effective_from"), F.lit(True))
+    opens = F.when(
+        F.col("product_sk").isNull(), F.coalesce(F.col("_last_end") <= F.col("d"), F.lit(True))
+    ).otherwise(is_later & _differs(attrs, "_cur_"))
     # Written once: its size decides the join below, and two later steps read it.
     changes = materialize_table(joined.where(opens))
     closings = changes.where(F.col("product_sk").isNotNull()).select(

@@ -120,7 +120,9 @@ def _merge_sql() -> str:
         "j AS (SELECT s.*, c.product_sk AS cur_sk, c.effective_from AS cur_from, c.product_name AS c_name, "
         "c.brand_sk AS c_brand, c.primary_category_sk AS c_cat, c.country_sk AS c_country FROM s "
         "LEFT JOIN cur c USING (code)), "
-        "ch AS (SELECT * FROM j WHERE cur_sk IS NULL OR (d > cur_from AND (product_name IS DISTINCT FROM c_name "
+        "ch AS (SELECT * FROM j WHERE (cur_sk IS NULL AND NOT EXISTS (SELECT 1 FROM product_history_prev h "
+        "WHERE h.code = j.code AND (h.effective_to IS NULL OR h.effective_to > j.d))) OR (cur_sk IS NOT NULL "
+        "AND (cur_from IS NULL OR d > cur_from) AND (product_name IS DISTINCT FROM c_name "
         "OR brand_sk IS DISTINCT FROM c_brand OR primary_category_sk IS DISTINCT FROM c_cat "
         "OR country_sk IS DISTINCT FROM c_country))) "
         "SELECT p.product_sk, p.code, p.product_name, p.brand_sk, p.primary_category_sk, p.country_sk, "

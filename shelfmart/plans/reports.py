@@ -8,11 +8,15 @@ extra.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfmart.operators.ids import assign_dense_ids
 from shelfmart.operators.lookup import fits_broadcast
 from shelfmart.operators.quality import is_anomalous_json
+from shelfmart.sources.sinks import read_back
 
 
 def _join_dimension(agg: DataFrame, dim: DataFrame, id_column: str) -> DataFrame:
@@ -46,14 +50,58 @@ def nutriscore_by_country(products: DataFrame, countries: DataFrame) -> DataFram
     )
 
 
+def _sweetest_first() -> list[F.Column]:
+    return [F.col("sugars_100g").desc(), F.col("product_code").asc()]
+
+
+def _sweetest(products: DataFrame, n: int) -> DataFrame:
+    return products.where(F.col("sugars_100g").isNotNull()).orderBy(*_sweetest_first()).limit(n)
+
+
 def sweetest_products(products: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products with the most sugars per 100 g; NaN first, ties by code."""
-    top = (
-        products.where(F.col("sugars_100g").isNotNull())
-        .orderBy(F.col("sugars_100g").desc(), F.col("product_code").asc())
-        .limit(n)
+    return _sweetest(products, n).select("product_name", "sugars_100g")
+
+
+def stored_reports(spark: SparkSession, location: str, n: int = 10) -> DataFrame:
+    """Top brands, grades per country and sweetest products of the mart stored at ``location``.
+
+    Reads only the stored tables and writes none of them. ``position`` numbers the lines of each
+    report in its order.
+    """
+    products, brands, countries = (
+        read_back(spark, f"{location.rstrip('/')}/{name}") for name in ("dim_product", "dim_brand", "dim_country")
     )
-    return top.select("product_name", "sugars_100g")
+
+    def place(*order: F.Column) -> F.Column:
+        """Position among at most ``n`` rows."""
+        return F.row_number().over(Window.orderBy(*order))
+
+    top = top_brands(products, brands, n)
+    top = top.withColumn("position", place(F.col("nb_products").desc(), F.col("brand_name").asc()))
+    grades = assign_dense_ids(
+        nutriscore_by_country(products, countries),
+        [F.col("country_code").asc(), F.col("total").desc(), F.col("nutriscore_grade").asc_nulls_last()],
+        "position",
+    )
+    sweet = _sweetest(products, n).withColumn("position", place(*_sweetest_first()))
+    no_grade = F.lit(None).cast("string")
+    lines = [
+        ("top_brands", top, "brand_name", no_grade, "nb_products"),
+        ("nutriscore_by_country", grades, "country_code", F.col("nutriscore_grade"), "total"),
+        ("sweetest_products", sweet, "product_name", no_grade, "sugars_100g"),
+    ]
+    reports = [
+        rows.select(
+            F.lit(name).alias("report"),
+            F.col("position").cast("int").alias("position"),
+            F.col(label).alias("label"),
+            grade.alias("nutriscore_grade"),
+            F.col(value).cast("double").alias("value"),
+        )
+        for name, rows, label, grade, value in lines
+    ]
+    return reduce(DataFrame.unionByName, reports)
 
 
 def quality_preview(silver: DataFrame, n: int = 10) -> DataFrame:

@@ -212,3 +212,31 @@ def test_stale_upsert_after_a_delete_opens_no_version(spark):
     replayed = replay_daily(previous, events)
     assert [(r.effective_from, r.effective_to) for r in replayed.collect()] == [(D(2026, 1, 1), D(2026, 7, 5))]
     assert validity_problems(replayed).where("problem in ('overlap', 'empty_range')").count() == 0
+
+
+def test_merge_after_closed_versions_and_from_an_open_start(spark):
+    import datetime as dt
+
+    from shelfmart.operators.history import merge_history
+
+    day = dt.date
+    previous = spark.createDataFrame(
+        [
+            (1, "closed later", "x", 1, 1, 1, day(2024, 1, 1), day(2024, 6, 1), 0),
+            (2, "closed before", "x", 1, 1, 1, day(2024, 1, 1), day(2024, 2, 1), 0),
+            (3, "no start", "x", 1, 1, 1, None, None, 1),
+        ],
+        "product_sk bigint, code string, product_name string, brand_sk bigint, primary_category_sk bigint, "
+        "country_sk bigint, effective_from date, effective_to date, is_current int",
+    )
+    products = previous.selectExpr(
+        "code", "'y' as product_name", "brand_sk", "primary_category_sk", "country_sk", "date'2024-05-01' as d"
+    )
+    found = {r.product_sk: (r.code, r.effective_to, r.is_current) for r in merge_history(previous, products).collect()}
+    assert found == {
+        1: ("closed later", day(2024, 6, 1), 0),
+        2: ("closed before", day(2024, 2, 1), 0),
+        3: ("no start", day(2024, 5, 1), 0),
+        4: ("closed before", None, 1),
+        5: ("no start", None, 1),
+    }

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from shelfmart.llm.components import connected_components
@@ -36,24 +37,32 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
 
 
+def _flat_lists(column: pa.ChunkedArray | pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all lists in a row, and where each list starts; the end comes last."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    sizes = pc.list_value_length(column).to_numpy(zero_copy_only=False)
+    return column.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(sizes)])
+
+
 def _bucket_keys(tables: int, projections: int, width: float, seed: int):
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch["vector"].to_pylist()
-            found = np.zeros((len(lists), tables), np.int64)
-            sizes = np.array([len(v) for v in lists], np.int64)
+            values, starts = _flat_lists(batch["vector"])
+            sizes = np.diff(starts)
+            found = np.zeros((len(sizes), tables), np.int64)
             for size in np.unique(sizes).tolist():
                 rows = np.flatnonzero(sizes == size)
                 random = np.random.default_rng([seed, size])
                 directions = random.standard_normal((size, tables * projections))
                 shifts = random.uniform(0, width, tables * projections)
-                units = _units(np.array([lists[i] for i in rows]))
+                units = _units(values[starts[rows][:, None] + np.arange(size)])
                 steps = np.floor((units @ directions + shifts) / width).astype(np.int64)
                 mixers = random.integers(1, 2**62, projections) * 2 + 1
                 with np.errstate(over="ignore"):
                     found[rows] = (steps.reshape(len(rows), tables, projections) * mixers).sum(axis=2) + size
             flat = pa.array(found.ravel(), pa.int64())
-            offsets = pa.array(np.arange(len(lists) + 1) * tables, pa.int32())
+            offsets = pa.array(np.arange(len(sizes) + 1) * tables, pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], batch["copies"], batch["vector"], pa.ListArray.from_arrays(offsets, flat)],
                 names=["id", "copies", "vector", "buckets"],
@@ -62,42 +71,60 @@ def _bucket_keys(tables: int, projections: int, width: float, seed: int):
     return keys
 
 
-def _compare(rows: pa.Table, cosine: float) -> dict[str, np.ndarray] | None:
-    """Links inside one block, or between two, of a bucket."""
-    first = rows["first"].to_numpy()
-    one_block = rows["low"][0] == rows["high"][0]
-    ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
-    vectors = rows["vector"].to_pylist()
-    if len({len(v) for v in vectors}) > 1:  # different sizes met by chance
-        return None
-    units = _units(np.array(vectors))
+def _new_links(
+    vectors: np.ndarray, buckets: np.ndarray, table: int, across: np.ndarray | None, cosine: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs, in both directions, that are similar enough and share no bucket of an earlier table.
+
+    ``across`` tells the two blocks of a comparison apart; pairs inside a block then don't count.
+    """
+    units = _units(vectors)
     linked = units @ units.T >= cosine
-    if not one_block:
-        linked &= first[:, None] != first[None, :]
+    if across is not None:
+        linked &= across[:, None] != across[None, :]
     np.fill_diagonal(linked, False)
     a, b = np.nonzero(linked)
-    if not len(a):
-        return None
-    # A pair counts in the first table where it shares a bucket, so once.
-    table, buckets = rows["table"][0].as_py(), np.array(rows["buckets"].to_pylist())
-    fresh = np.ones(len(a), bool)
     for earlier in range(table):
-        fresh &= buckets[a, earlier] != buckets[b, earlier]
-    links = np.bincount(a[fresh], copies[b[fresh]], len(ids)).astype(np.int64)
+        if not len(a):
+            break
+        fresh = buckets[a, earlier] != buckets[b, earlier]
+        a, b = a[fresh], b[fresh]
+    return a, b
+
+
+def _smallest_reachable(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     label = ids.copy()
     while True:
         lower = label.copy()
         np.minimum.at(lower, a, label[b])
         if (lower == label).all():
-            break
+            return label
         label = lower
-    kept = (links > 0) | (label != ids)
-    return {"id": ids[kept], "links": links[kept], "linked_to": label[kept]}
 
 
 def _links(cosine: float):
     group = ["table", "bucket", "low", "high"]
 
+    def compared(rows: pa.Table, bounds: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Ids with their new links and smallest linked id, for each group between two bounds."""
+        ids, copies, first, table, low, high = (
+            rows[name].to_numpy() for name in ("id", "copies", "first", "table", "low", "high")
+        )
+        values, starts = _flat_lists(rows["vector"])
+        buckets = _flat_lists(rows["buckets"])[0].reshape(len(ids), -1)
+        for start, end in zip(bounds, bounds[1:]):
+            sizes = np.diff(starts[start : end + 1])
+            if end - start < 2 or (sizes != sizes[0]).any():  # different sizes met by chance
+                continue
+            part = slice(start, end)
+            vectors = values[starts[start] : starts[end]].reshape(end - start, -1)
+            across = first[part] if low[start] != high[start] else None
+            a, b = _new_links(vectors, buckets[part], table[start], across, cosine)
+            if len(a):
+                links = np.bincount(a, copies[part][b], end - start).astype(np.int64)
+                kept = links > 0
+                yield ids[part][kept], links[kept], _smallest_reachable(ids[part], a, b)[kept]
+
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by group; a group may go on in the next batch."""
         held = None
@@ -115,9 +142,10 @@ def _links(cosine: float):
             bounds = [0, *(np.flatnonzero(changes) + 1).tolist()]
             if batch is None:
                 bounds.append(rows.num_rows)
-            for start, end in zip(bounds, bounds[1:]):
-                if end - start > 1 and (found := _compare(rows.slice(start, end - start), cosine)):
-                    yield pa.RecordBatch.from_pydict(found)
+            if found := list(compared(rows, bounds)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(column)) for column in zip(*found)], names=["id", "links", "linked_to"]
+                )
             held = rows.slice(bounds[-1])
 
     return links
@@ -149,9 +177,9 @@ def near_duplicates(
         F.min("vec_id").alias("id"), F.count("*").alias("copies")
     )
     hashed = materialize_table(
-        classes.select("id", "copies", F.col("vector").cast("array<double>").alias("vector")).mapInArrow(
+        classes.select("id", "copies", "vector").mapInArrow(
             _bucket_keys(tables, projections, width, seed),
-            "id long, copies long, vector array<double>, buckets array<long>",
+            f"id long, copies long, vector {classes.schema['vector'].dataType.simpleString()}, buckets array<long>",
         )
     )
     places = hashed.select("id", F.posexplode("buckets").alias("table", "bucket"))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.layout import BRAND_KEY_LENGTH, CATEGORY_KEY_LENGTH, COUNTRY_KEY_LENGTH, GRADE_LENGTH
-from shelfmart.operators.lookup import fits_broadcast
 
 UNIQUE = {
     "dim_brand": ["brand_key", "brand_id"],
@@ -46,55 +45,47 @@ FOREIGN_KEYS = {
 }
 
 
-def _row(table: str, column: str, rule: str, violations) -> DataFrame:
-    return violations.select(
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        F.lit(rule).alias("rule"),
-        F.col("violations").cast("bigint").alias("violations"),
-    )
+def _stacked(totals: DataFrame, table: str, checks: list[tuple[str, str]]) -> DataFrame:
+    """One row per check from one row of totals, whose columns are named ``column__rule``."""
+    cells = ", ".join(f"'{column}', '{rule}', `{column}__{rule}`" for column, rule in checks)
+    rows = totals.selectExpr(f"stack({len(checks)}, {cells}) as (column_name, rule, violations)")
+    return rows.select(F.lit(table).alias("table_name"), "column_name", "rule", F.col("violations").cast("bigint"))
 
 
-def audit_unique(df: DataFrame, table: str, column: str) -> DataFrame:
-    """Distinct non-null values occurring more than once."""
-    repeated = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    return _row(table, column, "unique", repeated.agg(F.count_if(F.col("n") > 1).alias("violations")))
-
-
-def audit_columns(df: DataFrame, table: str) -> list[DataFrame]:
+def audit_columns(df: DataFrame, table: str) -> DataFrame:
     """Null and over-width counts of one table, in one aggregation pass."""
-    aggs, cells = [], []
-    for c in NOT_NULL.get(table, []):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"{c}__not_null"))
-        cells.append((c, "not_null"))
-    for c, width in MAX_LENGTH.get(table, {}).items():
-        aggs.append(F.count_if(F.length(F.col(c)) > width).alias(f"{c}__max_length"))
-        cells.append((c, "max_length"))
-    totals = df.agg(*aggs)
-    return [_row(table, c, rule, totals.select(F.col(f"`{c}__{rule}`").alias("violations"))) for c, rule in cells]
+    rules = {(c, "not_null"): F.col(c).isNull() for c in NOT_NULL.get(table, [])}
+    rules |= {(c, "max_length"): F.length(F.col(c)) > width for c, width in MAX_LENGTH.get(table, {}).items()}
+    totals = df.agg(*[F.count_if(broken).alias(f"{column}__{rule}") for (column, rule), broken in rules.items()])
+    return _stacked(totals, table, list(rules))
 
 
-def audit_foreign_key(child: DataFrame, parent: DataFrame, table: str, column: str) -> DataFrame:
-    """Non-null references of ``child`` with no row in ``parent``.
+def audit_values(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
+    """Repeated keys and dangling references of one table, in one pass over it.
 
-    References are counted per value first, so a value shared by a large share
-    of rows reaches the join as a single row.
+    ``unique`` counts the distinct non-null values that occur more than once, ``foreign_key``
+    the rows whose non-null reference has no row in the table of ``parents`` by that column.
+    Values are counted before the join, so one shared by many rows reaches it as a single row.
     """
-    ids = parent.select(F.col(column)).distinct()
-    ids = F.broadcast(ids) if fits_broadcast(ids) else ids
-    refs = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    missing = refs.join(ids, column, "left_anti")
-    return _row(table, column, "foreign_key", missing.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")))
+    checks = [(c, "unique") for c in UNIQUE[table]] + [(c, "foreign_key") for c in parents]
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c, _ in checks])
+    counts = df.select(F.inline(cells)).where("value is not null").groupBy("column", "value").agg(F.count("*").alias("n"))
+    if parents:
+        ids = [p.select(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c, p in parents.items()]
+        known = reduce(DataFrame.unionByName, ids).distinct().withColumn("known", F.lit(True))
+        counts = counts.join(known, ["column", "value"], "left")
+    violations = {
+        "unique": lambda c: F.count_if((F.col("column") == c) & (F.col("n") > 1)),
+        "foreign_key": lambda c: F.coalesce(
+            F.sum(F.when((F.col("column") == c) & F.col("known").isNull(), F.col("n"))), F.lit(0)
+        ),
+    }
+    return _stacked(counts.agg(*[violations[rule](c).alias(f"{c}__{rule}") for c, rule in checks]), table, checks)
 
 
 def audit_mart(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per check: (table_name, column_name, rule, violations)."""
-    checks = []
-    for table, columns in UNIQUE.items():
-        for column in columns:
-            checks.append(audit_unique(tables[table], table, column))
-    for table in UNIQUE:
-        checks += audit_columns(tables[table], table)
-    for column, parent in FOREIGN_KEYS.items():
-        checks.append(audit_foreign_key(tables["dim_product"], tables[parent], "dim_product", column))
+    references = {column: tables[parent] for column, parent in FOREIGN_KEYS.items()}
+    checks = [audit_values(tables[t], t, references if t == "dim_product" else {}) for t in UNIQUE]
+    checks += [audit_columns(tables[t], t) for t in UNIQUE]
     return reduce(DataFrame.unionByName, checks)

@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmart.layout import CLEAN_COLUMNS, RECORD_COLUMNS, SILVER_COLUMNS
+from shelfmart.layout import RECORD_COLUMNS, SILVER_COLUMNS
 from shelfmart.operators.cleaning import clean_text, has_code, is_informative
 from shelfmart.operators.latest import latest_per_key
-from shelfmart.operators.lookup import fits_broadcast
 from shelfmart.operators.scoring import score
 from shelfmart.sources.feed import conform_records
 
@@ -101,21 +100,16 @@ def winners(candidates: DataFrame) -> DataFrame:
 def apply_deliveries(silver: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Apply deduplicated change deliveries, upserts and deletes, to silver.
 
-    Codes without deliveries pass through untouched. When the set of delivered
-    codes is small enough to broadcast, silver is split by a broadcast semi/anti
-    join so that only touched codes are shuffled; otherwise every candidate is
-    ranked together.
+    Codes without deliveries pass through untouched: only the silver rows of delivered codes
+    are ranked against the deliveries. Spark broadcasts the delivered codes when they are few,
+    so that the rest of silver is not shuffled.
     """
     converted = _candidates_from_deliveries(converted_deliveries(deliveries))
     base = _candidates_from_silver(silver)
     codes = converted.select("code").distinct()
-    if fits_broadcast(codes):
-        touched_codes = F.broadcast(codes)
-        touched = base.join(touched_codes, "code", "left_semi")
-        untouched = base.join(touched_codes, "code", "left_anti")
-        kept = score(untouched.where(F.col("op") == F.lit("upsert"))).select(*APPLIED_COLUMNS)
-        return winners(touched.unionByName(converted)).unionByName(kept)
-    return winners(base.unionByName(converted))
+    touched = base.join(codes, "code", "left_semi")
+    untouched = base.join(codes, "code", "left_anti")
+    return winners(touched.unionByName(converted)).unionByName(score(untouched).select(*APPLIED_COLUMNS))
 
 
 def change_summary(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -155,7 +149,3 @@ def late_deliveries(deduped: DataFrame) -> DataFrame:
     return deduped.where(is_late()).select(
         F.col("delivery_id").cast("bigint"), "code", "op", "received_at", delay.alias("delay_seconds")
     )
-
-
-def clean_columns_of(df: DataFrame) -> list[str]:
-    return [c for c in CLEAN_COLUMNS if c in df.columns]

@@ -19,7 +19,7 @@ from shelfmart.layout import HISTORY_COLUMNS, NUTRIENT_COLUMNS, SNAPSHOT_COLUMNS
 from shelfmart.operators.dims import with_keys
 from shelfmart.operators.ids import assign_dense_ids, max_id
 from shelfmart.operators.latest import latest_per_key, newest_first
-from shelfmart.operators.lookup import fits_broadcast, lookup_ids
+from shelfmart.operators.lookup import lookup_ids
 from shelfmart.operators.scoring import score
 from shelfmart.session import materialize_table
 
@@ -86,23 +86,30 @@ def version_rows(walked: DataFrame, clean: DataFrame) -> DataFrame:
     return dated.unionByName(_undated_versions(clean, walked))
 
 
+def version_ids(walked: DataFrame, clean: DataFrame) -> DataFrame:
+    """``product_sk`` 1..n by (code, effective_from) of every version (code, ``_version``).
+
+    A code without any dated record has one version, whose ``_version`` is null.
+    """
+    keys = version_rows(walked, clean).select("code", "effective_from", "_version")
+    return assign_dense_ids(keys, ["code", "effective_from"], "product_sk").select("product_sk", "code", "_version")
+
+
 def product_history(
-    clean: DataFrame,
-    brand: DataFrame,
-    category: DataFrame,
-    country: DataFrame,
-    walked: DataFrame | None = None,
+    walked: DataFrame, clean: DataFrame, ids: DataFrame, brand: DataFrame, category: DataFrame, country: DataFrame
 ) -> DataFrame:
-    """Type-2 history rows with ``product_sk`` 1..n by (code, effective_from).
+    """Type-2 history rows, with the ids of :func:`version_ids`.
 
     The dimensions are built from all clean revisions by the caller.
     """
-    walked = walk_versions(daily_records(clean)) if walked is None else walked
     versions = version_rows(walked, clean)
     versions = lookup_ids(versions, brand, "brand_key", "brand_key", "brand_id")
     versions = lookup_ids(versions, category, "category_key", "category_code", "category_id")
     versions = lookup_ids(versions, country, "country_key", "country_code", "country_id")
-    rows = versions.select(
+    numbered = ids.withColumnsRenamed({"code": "_id_code", "_version": "_id_version"})
+    same = (F.col("code") == F.col("_id_code")) & F.col("_version").eqNullSafe(F.col("_id_version"))
+    return versions.join(numbered, same).select(
+        "product_sk",
         "code",
         F.col("product_name_clean").alias("product_name"),
         F.col("brand_id").alias("brand_sk"),
@@ -111,30 +118,16 @@ def product_history(
         "effective_from",
         "effective_to",
         "is_current",
-        "_version",
-    )
-    numbered = assign_dense_ids(rows, ["code", "effective_from"], "product_sk")
-    return numbered
+    ).select(*HISTORY_COLUMNS)
 
 
-def nutrition_snapshot(walked: DataFrame, history: DataFrame, time: DataFrame) -> DataFrame:
-    """One fact row per kept dated (code, date) record, tied to that day's version."""
-    versions = history.where(F.col("_version").isNotNull()).select("code", "_version", "product_sk")
-    facts = score(walked).join(versions, ["code", "_version"], "left")
+def nutrition_snapshot(walked: DataFrame, ids: DataFrame, time: DataFrame) -> DataFrame:
+    """One fact row per kept dated (code, date) record, tied to that day's version in ``ids``."""
+    fact_ids = assign_dense_ids(walked.select("code", "date_value"), ["code", "date_value"], "fact_id")
+    facts = score(walked).join(fact_ids, ["code", "date_value"])
+    facts = facts.join(ids.where(F.col("_version").isNotNull()), ["code", "_version"], "left")
     facts = lookup_ids(facts, time, "date_value", "date_value", "time_id")
-    rows = facts.select(
-        "code",
-        "date_value",
-        "product_sk",
-        F.col("time_id").alias("time_sk"),
-        *NUTRIENT_COLUMNS,
-        "nutriscore_grade",
-        "nova_group",
-        "ecoscore_grade",
-        "completeness_score",
-        "quality_issues_json",
-    )
-    return assign_dense_ids(rows, ["code", "date_value"], "fact_id").select(*SNAPSHOT_COLUMNS)
+    return facts.withColumn("time_sk", F.col("time_id")).select(*SNAPSHOT_COLUMNS)
 
 
 def current_versions(history: DataFrame) -> DataFrame:
@@ -167,13 +160,12 @@ def merge_history(previous: DataFrame, products: DataFrame) -> DataFrame:
     opens = F.when(
         F.col("product_sk").isNull(), F.coalesce(F.col("_last_end") <= F.col("d"), F.lit(True))
     ).otherwise(is_later & _differs(attrs, "_cur_"))
-    # Written once: its size decides the join below, and two later steps read it.
+    # Written once: two later steps read it.
     changes = materialize_table(joined.where(opens))
     closings = changes.where(F.col("product_sk").isNotNull()).select(
         "product_sk", F.col("d").alias("_closed_at")
     )
-    closing_join = F.broadcast(closings) if fits_broadcast(closings) else closings
-    kept = previous.join(closing_join, "product_sk", "left").select(
+    kept = previous.join(closings, "product_sk", "left").select(
         "product_sk",
         "code",
         "product_name",
@@ -251,7 +243,6 @@ def dangling_references(history: DataFrame, references: list[tuple[str, DataFram
     frames = []
     for column, parent, parent_id in references:
         parents = parent.select(F.col(parent_id).alias(column), F.lit(True).alias("_has_parent")).distinct()
-        parents = F.broadcast(parents) if fits_broadcast(parents) else parents
         values = history.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
         missing = F.col("_has_parent").isNull()
         counts = values.join(parents, column, "left").agg(
@@ -364,8 +355,7 @@ def replay_daily(previous: DataFrame, events: DataFrame) -> DataFrame:
     updated_prev = with_flag.where(F.col("product_sk").isNotNull()).select(
         "product_sk", F.col("effective_to").alias("_new_to"), F.col("is_current").alias("_new_current")
     )
-    updates = F.broadcast(updated_prev) if fits_broadcast(updated_prev) else updated_prev
-    kept = previous.join(updates, "product_sk", "left").select(
+    kept = previous.join(updated_prev, "product_sk", "left").select(
         "product_sk",
         "code",
         *_ATTRS,

@@ -1,12 +1,8 @@
 """Surrogate-id lookups from a fact-like table into a dimension.
 
-A dimension is broadcast only after its row count has been checked against a
-limit; a larger one is joined by shuffle. Rows whose key is null never take
-part in the join, so a large share of missing keys cannot pile up in the one
-reduce task that null keys would hash to; they get a null id directly. In
-the shuffle join, keys that hold a noticeable share of the rows are found with
-a frequent-items sketch and salted: their rows spread over several buckets and
-the matching dimension rows are copied to each bucket.
+A lookup is one left join without a hint. Spark broadcasts a dimension whose size in bytes is
+below its threshold and shuffles a larger one. In the shuffled form, adaptive execution splits
+the tasks that a frequent key, or a large share of null keys, would overload.
 """
 
 from __future__ import annotations
@@ -14,79 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Tables with at most this many rows are broadcast to every task (an id and a
-# key of tens of bytes each keep such a table within tens of megabytes). The
-# session setting shelfmart.broadcast.maxRows overrides it.
-BROADCAST_ROW_LIMIT = 1_000_000
-BROADCAST_SETTING = "shelfmart.broadcast.maxRows"
 
-
-def fits_broadcast(dim: DataFrame, limit: int | None = None) -> bool:
-    """True when ``dim`` has at most ``limit`` rows (counted, not estimated)."""
-    if limit is None:
-        limit = int(dim.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_ROW_LIMIT)))
-    return dim.limit(limit + 1).count() <= limit
-
-
-def lookup_ids(
-    df: DataFrame,
-    dim: DataFrame,
-    key: str,
-    dim_key: str,
-    id_column: str,
-    broadcast: bool | None = None,
-) -> DataFrame:
+def lookup_ids(df: DataFrame, dim: DataFrame, key: str, dim_key: str, id_column: str) -> DataFrame:
     """Add ``id_column`` to ``df``: the id of the ``dim`` row whose ``dim_key`` equals ``key``.
 
     Null or unmatched keys give a null id; there is no "unknown" member.
     ``dim`` must be unique on ``dim_key``, so the row count of ``df`` is kept.
-    ``broadcast`` forces the strategy; by default the dimension's size decides.
     """
-    small = fits_broadcast(dim) if broadcast is None else broadcast
     right = dim.select(F.col(dim_key).alias("_lookup_key"), F.col(id_column))
-    if small:
-        joined = df.join(F.broadcast(right), df[key] == right["_lookup_key"], "left")
-        return joined.drop("_lookup_key")
-    keyed = df.where(F.col(key).isNotNull())
-    unkeyed = df.where(F.col(key).isNull()).withColumn(id_column, F.lit(None).cast("bigint"))
-    joined = salted_left_join(keyed, right, key, "_lookup_key").drop("_lookup_key")
-    return joined.unionByName(unkeyed)
-
-
-# A key is hot when it holds at least this share of the joined rows; hot rows
-# are spread over SALT_BUCKETS buckets.
-HOT_SHARE = 0.001
-SALT_BUCKETS = 32
-_SKETCH_ITEMS = 10_000
-
-
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``share`` of the rows of ``df``, from one sketch pass.
-
-    At most ``1 / share`` keys can qualify, so the result has a fixed bound.
-    """
-    top = int(1 / share)
-    summary = df.where(F.col(key).isNotNull()).agg(
-        F.count(F.lit(1)).alias("_n"), F.expr(f"approx_top_k(`{key}`, {top}, {_SKETCH_ITEMS})").alias("_top")
-    )
-    items = summary.select("_n", F.explode("_top").alias("_item"))
-    return items.where(F.col("_item.count") >= F.lit(share) * F.col("_n")).select(
-        F.col("_item.item").alias("_hot_key")
-    )
-
-
-def salted_left_join(left: DataFrame, right: DataFrame, key: str, right_key: str, buckets: int = SALT_BUCKETS) -> DataFrame:
-    """``left`` left-joined to ``right`` on ``left[key] == right[right_key]``, hot keys salted.
-
-    ``right`` must be unique on ``right_key``. The salt of a hot row is a hash
-    of the row itself, so a recomputed task assigns the same buckets.
-    """
-    hot = F.broadcast(hot_keys(left, key).withColumn("_is_hot", F.lit(True)))
-    tagged = left.join(hot, left[key] == hot["_hot_key"], "left").drop("_hot_key")
-    salt = F.when(F.col("_is_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets)))
-    tagged = tagged.withColumn("_salt", F.coalesce(salt, F.lit(0)).cast("int")).drop("_is_hot")
-    dim = right.join(hot, right[right_key] == hot["_hot_key"], "left").drop("_hot_key")
-    copies = F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    dim = dim.withColumn("_salt", F.explode(copies)).drop("_is_hot")
-    joined = tagged.join(dim, (tagged[key] == dim[right_key]) & (tagged["_salt"] == dim["_salt"]), "left")
-    return joined.drop(tagged["_salt"]).drop(dim["_salt"])
+    return df.join(right, F.col(key) == F.col("_lookup_key"), "left").drop("_lookup_key")

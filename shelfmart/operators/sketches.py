@@ -7,7 +7,7 @@ the skew of the grouping key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmart.functions.text import (
@@ -27,8 +27,8 @@ HLL_LG_CONFIG_K = 14
 # Accuracy of percentile_approx: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
-# Frequent-items sketch size of approx_top_k; its count error is a small
-# multiple of N / HEAVY_HITTER_TRACKED.
+# Items tracked by the frequent-items sketches of all parts together; a count's error is a
+# small multiple of its part's records over the part's share of these items.
 HEAVY_HITTER_TRACKED = 100_000
 
 
@@ -68,26 +68,28 @@ def approx_sugar_quantiles_by_category(silver: DataFrame) -> DataFrame:
     return stats.select("category_code", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
-def approx_brand_heavy_hitters(clean: DataFrame, share: float = 0.01) -> DataFrame:
+def approx_brand_heavy_hitters(clean: DataFrame, share: float = 0.01, parts: int = 64) -> DataFrame:
     """Brand keys holding at least ``share`` of all records, with estimated counts.
 
-    A single aggregation pass returns the row count N and a frequent-items
-    sketch of the brand keys. Keys are reported when their estimate reaches
-    0.95 * share * N, which keeps every key at or above the share and no key
-    far below it, given the sketch's small count error.
+    Records are dealt to ``parts`` by the hash of their key, and each part gets a frequent-items
+    sketch of its own, so no task merges the sketches of all others. A key lies in one part
+    only. Keys are reported when their estimate reaches 0.95 * share * N, for N records in all,
+    which keeps every key at or above the share and no key far below it, given the sketch's
+    small count error.
     """
     keyed = clean.select(brand_key("brands").alias("brand_key")).where(
         F.col("brand_key").isNotNull() & valid_brand_key("brand_key")
     )
     top_k = int(2 / share)
-    summary = keyed.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.expr(f"approx_top_k(brand_key, {top_k}, {HEAVY_HITTER_TRACKED})").alias("_top"),
+    tracked = max(top_k, HEAVY_HITTER_TRACKED // parts)
+    summaries = keyed.groupBy(F.pmod(F.xxhash64("brand_key"), F.lit(parts)).alias("_part")).agg(
+        F.count(F.lit(1)).alias("_records"),
+        F.expr(f"approx_top_k(brand_key, {top_k}, {tracked})").alias("_top"),
     )
-    items = summary.select("_n", F.explode("_top").alias("_item"))
+    # One row per part: a window over all of them is small by construction.
+    total = F.sum("_records").over(Window.partitionBy())
+    items = summaries.withColumn("_n", total).select("_n", F.explode("_top").alias("_item"))
     out = items.select(
-        F.col("_item.item").alias("brand_key"),
-        F.col("_item.count").cast("bigint").alias("approx_records"),
-        "_n",
+        F.col("_item.item").alias("brand_key"), F.col("_item.count").cast("bigint").alias("approx_records"), "_n"
     )
     return out.where(F.col("approx_records") >= F.lit(0.95 * share) * F.col("_n")).select("brand_key", "approx_records")

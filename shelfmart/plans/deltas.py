@@ -11,7 +11,7 @@ from shelfmart.operators.dims import brand_names, category_codes, country_codes,
 from shelfmart.operators.ids import assign_dense_ids, max_id
 from shelfmart.operators.product import product_rows, resolve_ids
 from shelfmart.plans.silver import bronze_feed, clean_feed, latest_products
-from shelfmart.session import job_output, materialize_table
+from shelfmart.session import job_output
 from shelfmart.sources.feed import read_table
 from shelfmart.sources.sinks import read_back, write_table
 
@@ -65,17 +65,17 @@ def legacy_only_codes_job(spark: SparkSession, tables: str) -> DataFrame:
     return only.select("code", F.col("last_modified_t").alias("legacy_last_modified_t"), "product_name_clean")
 
 
-def refreshed_products(previous_products: DataFrame, resolved_rows: DataFrame) -> DataFrame:
-    """Product rows keeping previous product ids and numbering new codes after them."""
-    rows = product_rows(resolved_rows)
+def refreshed_products(previous_products: DataFrame, codes: DataFrame, resolved_rows: DataFrame) -> DataFrame:
+    """Product rows keeping previous product ids and numbering new codes after them.
+
+    ``codes`` holds the ``code`` of every resolved row, from a table that is cheap to read.
+    """
     known = previous_products.select("product_code", "product_id")
-    # Written once: both the kept and the newly numbered products read it.
-    joined = materialize_table(rows.join(known, "product_code", "left"))
-    existing = joined.where(F.col("product_id").isNotNull())
-    fresh = joined.where(F.col("product_id").isNull()).drop("product_id")
+    fresh = codes.select(F.col("code").alias("product_code")).join(known, "product_code", "left_anti")
     start = max_id(previous_products, "product_id") + 1
-    numbered = assign_dense_ids(fresh, ["product_code"], "product_id", start=start)
-    return existing.select(*PRODUCT_COLUMNS).unionByName(numbered.select(*PRODUCT_COLUMNS))
+    added = assign_dense_ids(fresh, ["product_code"], "product_id", start=start)
+    ids = known.unionByName(added)
+    return product_rows(resolved_rows).join(ids, "product_code").select(*PRODUCT_COLUMNS)
 
 
 def dim_product_upsert_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -103,5 +103,5 @@ def dim_product_upsert_job(spark: SparkSession, tables: str) -> DataFrame:
         write_table(df, f"{location}/{name}")
         dims[name] = read_back(spark, f"{location}/{name}")
     resolved = resolve_ids(merged, dims["dim_brand"], dims["dim_country"], dims["dim_category"], dims["dim_time"])
-    write_table(refreshed_products(previous.dim_product, resolved), f"{location}/dim_product")
+    write_table(refreshed_products(previous.dim_product, merged, resolved), f"{location}/dim_product")
     return read_back(spark, f"{location}/dim_product")

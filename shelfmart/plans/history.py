@@ -7,53 +7,72 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmart.layout import HISTORY_COLUMNS
 from shelfmart.operators import history as ops
 from shelfmart.operators.dims import brand_names, category_codes, country_codes, dim_brand, dim_category
 from shelfmart.operators.dims import dim_country, dim_time, upsert_dimension, with_keys
-from shelfmart.operators.lookup import fits_broadcast, lookup_ids
+from shelfmart.operators.lookup import lookup_ids
 from shelfmart.plans.silver import bronze_feed, clean_feed
-from shelfmart.session import job_output, materialize_table, side_by_side
+from shelfmart.session import job_output, materialize_table, side_by_side, temporary_tables
 from shelfmart.sources.feed import read_table
 from shelfmart.sources.sinks import read_back, write_table
 
 
 @dataclass
-class History:
-    history: DataFrame
-    snapshot: DataFrame
-    dim_time: DataFrame
+class Revisions:
+    """Clean revisions, their walk by date and the ids of the versions, each written once."""
 
+    clean: DataFrame
+    walked: DataFrame
+    ids: DataFrame
 
-def build_history(spark: SparkSession, clean: DataFrame, location: str) -> History:
-    """History and nutrition facts from all clean revisions, written below ``location``.
+
+def walk_revisions(clean: DataFrame) -> Revisions:
+    clean = materialize_table(clean)
+    walked = materialize_table(ops.walk_versions(ops.daily_records(clean)))
+    return Revisions(clean, walked, ops.version_ids(walked, clean))
+
+
+def write_history(spark: SparkSession, revisions: Revisions, location: str) -> DataFrame:
+    """The type-2 history, written below ``location``.
 
     The lookup dimensions are built from all revisions, not from silver, so
     every version's keys can resolve.
     """
-    clean = materialize_table(clean)
-    built = side_by_side(
+    clean = revisions.clean
+    dims = side_by_side(
         {
             "brand": lambda: dim_brand(clean),
             "category": lambda: dim_category(clean),
             "country": lambda: dim_country(clean),
-            "time": lambda: dim_time(clean),
-            "walked": lambda: materialize_table(ops.walk_versions(ops.daily_records(clean))),
         }
     )
-    brand, category, country, times, walked = (
-        built["brand"], built["category"], built["country"], built["time"], built["walked"]
-    )
-    history = ops.product_history(clean, brand, category, country, walked=walked)
-    history_path = f"{location}/product_history"
-    write_table(history, f"{history_path}_versions")
-    versions = read_back(spark, f"{history_path}_versions")
-    write_table(versions.select(*HISTORY_COLUMNS), history_path)
-    write_table(times, f"{location}/dim_time")
-    time_dim = read_back(spark, f"{location}/dim_time")
-    snapshot_path = f"{location}/fact_nutrition_snapshot"
-    write_table(ops.nutrition_snapshot(walked, versions, time_dim), snapshot_path)
-    return History(read_back(spark, history_path), read_back(spark, snapshot_path), time_dim)
+    history = ops.product_history(revisions.walked, clean, revisions.ids, **dims)
+    write_table(history, f"{location}/product_history")
+    return read_back(spark, f"{location}/product_history")
+
+
+def write_snapshot(spark: SparkSession, revisions: Revisions, location: str) -> tuple[DataFrame, DataFrame]:
+    """The nutrition facts and their date dimension, written below ``location``."""
+    write_table(dim_time(revisions.clean), f"{location}/dim_time")
+    times = read_back(spark, f"{location}/dim_time")
+    path = f"{location}/fact_nutrition_snapshot"
+    write_table(ops.nutrition_snapshot(revisions.walked, revisions.ids, times), path)
+    return read_back(spark, path), times
+
+
+@dataclass
+class History:
+    history: DataFrame
+    snapshot: DataFrame
+    dim_time: DataFrame
+
+
+def build_history(spark: SparkSession, clean: DataFrame, location: str) -> History:
+    """History and nutrition facts from all clean revisions, written below ``location``."""
+    with temporary_tables(spark):
+        revisions = walk_revisions(clean)
+        history = write_history(spark, revisions, location)
+        return History(history, *write_snapshot(spark, revisions, location))
 
 
 def _clean(spark: SparkSession, tables: str) -> DataFrame:
@@ -64,19 +83,31 @@ def history_of(spark: SparkSession, tables: str, job: str) -> History:
     return build_history(spark, _clean(spark, tables), job_output(spark, tables, job))
 
 
+def history_alone(spark: SparkSession, tables: str, job: str) -> DataFrame:
+    """The history without the nutrition facts."""
+    with temporary_tables(spark):
+        return write_history(spark, walk_revisions(_clean(spark, tables)), job_output(spark, tables, job))
+
+
+def snapshot_alone(spark: SparkSession, tables: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """The nutrition facts and their date dimension without the history."""
+    with temporary_tables(spark):
+        return write_snapshot(spark, walk_revisions(_clean(spark, tables)), job_output(spark, tables, job))
+
+
 def product_history_build_job(spark: SparkSession, tables: str) -> DataFrame:
     """Type-2 history of the current export."""
-    return history_of(spark, tables, "product_history_build").history
+    return history_alone(spark, tables, "product_history_build")
 
 
 def nutrition_snapshot_build_job(spark: SparkSession, tables: str) -> DataFrame:
     """Nutrition facts per product and modification date."""
-    return history_of(spark, tables, "nutrition_snapshot_build").snapshot
+    return snapshot_alone(spark, tables, "nutrition_snapshot_build")[0]
 
 
 def products_changed_brand_job(spark: SparkSession, tables: str) -> DataFrame:
     """Products whose versions carry two or more brands."""
-    return ops.changed_brand(history_of(spark, tables, "products_changed_brand").history)
+    return ops.changed_brand(history_alone(spark, tables, "products_changed_brand"))
 
 
 def nutrient_trend_by_year(snapshot: DataFrame, times: DataFrame) -> DataFrame:
@@ -95,7 +126,6 @@ def nutrient_trend_by_year(snapshot: DataFrame, times: DataFrame) -> DataFrame:
         F.count_if(is_anomalous_json()).alias("anomalous"),
     )
     years = times.select(F.col("time_id").alias("time_sk"), "year")
-    years = F.broadcast(years) if fits_broadcast(years) else years
     per_year = per_time.join(years, "time_sk").groupBy("year").agg(
         F.sum("snapshots").cast("bigint").alias("snapshots"),
         F.sum("sugars_sum").alias("sugars_sum"),
@@ -115,16 +145,15 @@ def nutrient_trend_by_year(snapshot: DataFrame, times: DataFrame) -> DataFrame:
 
 def nutrient_trend_by_year_job(spark: SparkSession, tables: str) -> DataFrame:
     """Yearly sugar and salt means and anomalous snapshots."""
-    built = history_of(spark, tables, "nutrient_trend_by_year")
-    return nutrient_trend_by_year(built.snapshot, built.dim_time)
+    return nutrient_trend_by_year(*snapshot_alone(spark, tables, "nutrient_trend_by_year"))
 
 
 def history_current_mismatch_job(spark: SparkSession, tables: str) -> DataFrame:
     """Silver products whose current history version disagrees with silver."""
     from shelfmart.plans.jobs import silver
 
-    built = history_of(spark, tables, "history_current_mismatch")
-    return ops.current_mismatch(silver(spark, tables, "history_current_mismatch"), built.history)
+    history = history_alone(spark, tables, "history_current_mismatch")
+    return ops.current_mismatch(silver(spark, tables, "history_current_mismatch"), history)
 
 
 def history_validity_audit_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -15,6 +15,7 @@ from shelfmart.functions.text import ascii_key
 
 from shelfmart.operators.cleaning import rejected_records
 from shelfmart.operators.dims import with_keys
+from shelfmart.operators.product import product_rows, resolve_ids
 from shelfmart.operators.quality import (
     anomalous_products,
     completeness_histogram,
@@ -24,7 +25,7 @@ from shelfmart.operators.quality import (
 from shelfmart.plans import reports
 from shelfmart.plans.mart import Mart, build_mart, refresh_counts, write_dimensions, write_products, write_silver
 from shelfmart.plans.silver import bronze_feed, clean_feed, latest_products, silver_from_exports
-from shelfmart.session import job_output
+from shelfmart.session import job_output, temporary_tables
 from shelfmart.sources.feed import read_table
 from shelfmart.sources.sinks import read_back, write_table
 
@@ -132,7 +133,8 @@ def quality_metrics_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def _dimension_job(spark: SparkSession, tables: str, name: str) -> DataFrame:
     rows = silver(spark, tables, f"{name}_build")
-    return write_dimensions(spark, rows, job_output(spark, tables, f"{name}_build"), [name])[name]
+    with temporary_tables(spark):
+        return write_dimensions(spark, rows, job_output(spark, tables, f"{name}_build"), [name])[name]
 
 
 def dim_brand_build_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -159,28 +161,36 @@ def dim_product_build_job(spark: SparkSession, tables: str) -> DataFrame:
     """Product table: one row per silver product with its four dimension ids and measures."""
     location = job_output(spark, tables, "dim_product_build")
     rows = silver(spark, tables, "dim_product_build")
-    dims = write_dimensions(spark, rows, location)
-    return write_products(spark, rows, dims, location)
+    with temporary_tables(spark):
+        dims = write_dimensions(spark, rows, location)
+        return write_products(spark, rows, dims, location)
 
 
 # ---------------------------------------------------------------- reports
 
 
+def _products_with(spark: SparkSession, tables: str, job: str, *names: str) -> list[DataFrame]:
+    """Product rows with the ids of the dimensions ``names``, and those dimensions; no others are built."""
+    rows = silver(spark, tables, job)
+    with temporary_tables(spark):
+        dims = write_dimensions(spark, rows, job_output(spark, tables, job), list(names)) if names else {}
+    by_role = {name.removeprefix("dim_"): dim for name, dim in dims.items()}
+    return [product_rows(resolve_ids(rows, **by_role)), *dims.values()]
+
+
 def top_brands_report_job(spark: SparkSession, tables: str) -> DataFrame:
     """The ten brands with the most products in the mart."""
-    built = mart(spark, tables, "top_brands_report")
-    return reports.top_brands(built.dim_product, built.dim_brand)
+    return reports.top_brands(*_products_with(spark, tables, "top_brands_report", "dim_brand"))
 
 
 def nutriscore_by_country_report_job(spark: SparkSession, tables: str) -> DataFrame:
     """Nutri-Score grade distribution per country."""
-    built = mart(spark, tables, "nutriscore_by_country_report")
-    return reports.nutriscore_by_country(built.dim_product, built.dim_country)
+    return reports.nutriscore_by_country(*_products_with(spark, tables, "nutriscore_by_country_report", "dim_country"))
 
 
 def sweetest_products_report_job(spark: SparkSession, tables: str) -> DataFrame:
     """The ten products with the most sugars per 100 g."""
-    return reports.sweetest_products(mart(spark, tables, "sweetest_products_report").dim_product)
+    return reports.sweetest_products(*_products_with(spark, tables, "sweetest_products_report"))
 
 
 def quality_preview_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -190,38 +200,32 @@ def quality_preview_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def anomaly_rate_by_brand_job(spark: SparkSession, tables: str) -> DataFrame:
     """Per brand, products with a nutritional anomaly and their share."""
-    built = mart(spark, tables, "anomaly_rate_by_brand")
-    return reports.anomaly_rate_by_brand(built.dim_product, built.dim_brand)
+    return reports.anomaly_rate_by_brand(*_products_with(spark, tables, "anomaly_rate_by_brand", "dim_brand"))
 
 
 def completeness_by_country_job(spark: SparkSession, tables: str) -> DataFrame:
     """Per country, mean completeness and fully complete products."""
-    built = mart(spark, tables, "completeness_by_country")
-    return reports.completeness_by_country(built.dim_product, built.dim_country)
+    return reports.completeness_by_country(*_products_with(spark, tables, "completeness_by_country", "dim_country"))
 
 
 def nutriscore_by_category_job(spark: SparkSession, tables: str) -> DataFrame:
     """Nutri-Score grade distribution per main category."""
-    built = mart(spark, tables, "nutriscore_by_category")
-    return reports.nutriscore_by_category(built.dim_product, built.dim_category)
+    return reports.nutriscore_by_category(*_products_with(spark, tables, "nutriscore_by_category", "dim_category"))
 
 
 def nutrient_profile_by_category_job(spark: SparkSession, tables: str) -> DataFrame:
     """Sugar and salt statistics per main category."""
-    built = mart(spark, tables, "nutrient_profile_by_category")
-    return reports.nutrient_profile_by_category(built.dim_product, built.dim_category)
+    return reports.nutrient_profile_by_category(*_products_with(spark, tables, "nutrient_profile_by_category", "dim_category"))
 
 
 def products_modified_per_month_job(spark: SparkSession, tables: str) -> DataFrame:
     """Mart products per calendar month of their last modification."""
-    built = mart(spark, tables, "products_modified_per_month")
-    return reports.products_modified_per_month(built.dim_product, built.dim_time)
+    return reports.products_modified_per_month(*_products_with(spark, tables, "products_modified_per_month", "dim_time"))
 
 
 def nova_by_country_job(spark: SparkSession, tables: str) -> DataFrame:
     """NOVA group distribution per country, groups compared as stored."""
-    built = mart(spark, tables, "nova_by_country")
-    return reports.nova_by_country(built.dim_product, built.dim_country)
+    return reports.nova_by_country(*_products_with(spark, tables, "nova_by_country", "dim_country"))
 
 
 def grade_crosstab_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -256,8 +260,6 @@ def completeness_histogram_job(spark: SparkSession, tables: str) -> DataFrame:
     return completeness_histogram(silver(spark, tables, "completeness_histogram"))
 
 
-
-
 def timestamp_tie_codes_job(spark: SparkSession, tables: str) -> DataFrame:
     """Codes whose newest record is chosen by the row-id tie-break."""
     return reports.timestamp_tie_codes(clean_feed(bronze_feed(_feed(spark, tables))))

@@ -21,7 +21,7 @@ from shelfmart.operators.dims import dim_brand, dim_category, dim_country, dim_t
 from shelfmart.operators.product import dim_product
 from shelfmart.operators.quality import quality_report
 from shelfmart.plans.silver import bronze_feed, silver_from_bronze
-from shelfmart.session import side_by_side
+from shelfmart.session import side_by_side, temporary_tables
 from shelfmart.sources.sinks import read_back, write_json_report, write_table
 
 
@@ -81,7 +81,7 @@ REPORT_SCHEMA = _fields(
 
 @dataclass
 class Mart:
-    """The tables of one mart build, each as read back from storage."""
+    """The tables of one mart build, as read back from storage, and the records they come from."""
 
     bronze: DataFrame
     silver: DataFrame
@@ -131,18 +131,18 @@ def write_products(spark: SparkSession, silver: DataFrame, dims: dict[str, DataF
 def build_mart(spark: SparkSession, raw: DataFrame, location: str, input_path: str) -> Mart:
     """Run the whole batch job on one export and write the mart below ``location``.
 
-    The export is read once, into the typed ``bronze`` table; silver is
-    computed once from it and reused by every later step. Each table is
+    Silver is computed once from the export and reused by every later step; the
+    typed ``bronze`` records are counted, not copied. Each table is
     replaced whole, so a rerun on the same input gives identical tables,
     ids included. The quality report is saved as ``quality_report`` (JSON).
     """
     location = location.rstrip("/")
-    write_table(bronze_feed(raw), f"{location}/bronze")
-    bronze = read_back(spark, f"{location}/bronze")
+    bronze = bronze_feed(raw)
     silver = write_silver(spark, bronze, f"{location}/silver")
-    dims = write_dimensions(spark, silver, location)
-    products = write_products(spark, silver, dims, location)
-    write_json_report(quality_report(silver, bronze.count(), input_path), f"{location}/quality_report")
+    with temporary_tables(spark):
+        dims = write_dimensions(spark, silver, location)
+        products = write_products(spark, silver, dims, location)
+    write_json_report(quality_report(silver, raw.count(), input_path), f"{location}/quality_report")
     report = spark.read.schema(REPORT_SCHEMA).json(f"{location}/quality_report")
     return Mart(
         bronze=bronze,

@@ -14,16 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmart.operators.ids import assign_dense_ids
-from shelfmart.operators.lookup import fits_broadcast
 from shelfmart.operators.quality import is_anomalous_json
 from shelfmart.sources.sinks import read_back
 
 
-def _join_dimension(agg: DataFrame, dim: DataFrame, id_column: str) -> DataFrame:
-    dim = F.broadcast(dim) if fits_broadcast(dim) else dim
-    return agg.join(dim, id_column)
-
-
 def _count() -> F.Column:
     return F.count(F.lit(1)).cast("bigint")
 
@@ -31,7 +25,7 @@ def _count() -> F.Column:
 def top_brands(products: DataFrame, brands: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` brands with the most products; ties by brand name (binary order)."""
     per_id = products.where(F.col("brand_id").isNotNull()).groupBy("brand_id").agg(_count().alias("n"))
-    named = _join_dimension(per_id, brands.select("brand_id", "brand_name"), "brand_id")
+    named = per_id.join(brands.select("brand_id", "brand_name"), "brand_id")
     per_name = named.groupBy("brand_name").agg(F.sum("n").cast("bigint").alias("nb_products"))
     return per_name.orderBy(F.col("nb_products").desc(), F.col("brand_name").asc()).limit(n)
 
@@ -43,7 +37,7 @@ def nutriscore_by_country(products: DataFrame, countries: DataFrame) -> DataFram
         .groupBy("country_id", "nutriscore_grade")
         .agg(_count().alias("total"))
     )
-    named = _join_dimension(per_id, countries.select("country_id", "country_code"), "country_id")
+    named = per_id.join(countries.select("country_id", "country_code"), "country_id")
     out = named.groupBy("country_code", "nutriscore_grade").agg(F.sum("total").cast("bigint").alias("total"))
     return out.orderBy(
         F.col("country_code").asc(), F.col("total").desc(), F.col("nutriscore_grade").asc_nulls_last()
@@ -130,7 +124,7 @@ def anomaly_rate_by_brand(products: DataFrame, brands: DataFrame) -> DataFrame:
         .groupBy("brand_id")
         .agg(_count().alias("products"), F.count_if(is_anomalous_json()).alias("anomalous"))
     )
-    named = _join_dimension(per_id, brands.select("brand_id", "brand_name"), "brand_id")
+    named = per_id.join(brands.select("brand_id", "brand_name"), "brand_id")
     out = named.groupBy("brand_name").agg(
         F.sum("products").cast("bigint").alias("products"), F.sum("anomalous").cast("bigint").alias("anomalous")
     )
@@ -150,7 +144,7 @@ def completeness_by_country(products: DataFrame, countries: DataFrame) -> DataFr
             F.count_if(score == F.lit(1.0)).alias("complete"),
         )
     )
-    named = _join_dimension(per_id, countries.select("country_id", "country_code"), "country_id")
+    named = per_id.join(countries.select("country_id", "country_code"), "country_id")
     out = named.groupBy("country_code").agg(
         F.sum("products").cast("bigint").alias("products"),
         F.sum("flags").alias("flags"),
@@ -174,7 +168,7 @@ def nutriscore_by_category(products: DataFrame, categories: DataFrame) -> DataFr
         .groupBy("category_id", "nutriscore_grade")
         .agg(_count().alias("products"))
     )
-    named = _join_dimension(per_id, categories.select("category_id", "category_code"), "category_id")
+    named = per_id.join(categories.select("category_id", "category_code"), "category_id")
     return named.groupBy("category_code", "nutriscore_grade").agg(F.sum("products").cast("bigint").alias("products"))
 
 
@@ -200,7 +194,7 @@ def nutrient_profile_by_category(products: DataFrame, categories: DataFrame) ->
             F.max(salt).alias("salt_max"),
         )
     )
-    named = _join_dimension(per_id, categories.select("category_id", "category_code"), "category_id")
+    named = per_id.join(categories.select("category_id", "category_code"), "category_id")
     out = named.groupBy("category_code").agg(
         F.sum("products").cast("bigint").alias("products"),
         F.sum("sugars_sum").alias("sugars_sum"),
@@ -227,7 +221,7 @@ def nutrient_profile_by_category(products: DataFrame, categories: DataFrame) ->
 def products_modified_per_month(products: DataFrame, times: DataFrame) -> DataFrame:
     """Products per calendar (year, month) of their last modification."""
     per_id = products.where(F.col("time_id").isNotNull()).groupBy("time_id").agg(_count().alias("products"))
-    named = _join_dimension(per_id, times.select("time_id", "year", "month"), "time_id")
+    named = per_id.join(times.select("time_id", "year", "month"), "time_id")
     return named.groupBy("year", "month").agg(F.sum("products").cast("bigint").alias("products"))
 
 
@@ -243,7 +237,7 @@ def nova_by_country(products: DataFrame, countries: DataFrame) -> DataFrame:
         .groupBy("country_id", "nova_group")
         .agg(_count().alias("products"))
     )
-    named = _join_dimension(per_id, countries.select("country_id", "country_code"), "country_id")
+    named = per_id.join(countries.select("country_id", "country_code"), "country_id")
     return named.groupBy("country_code", "nova_group").agg(F.sum("products").cast("bigint").alias("products"))
 
 

@@ -11,8 +11,10 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,6 +82,27 @@ def input_tag(location: str) -> str:
     return hashlib.sha1(location.rstrip("/").encode("utf-8")).hexdigest()[:16]
 
 
+#: Folders of the intermediate tables that the current job has written.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`materialize_table` writes inside, at the end.
+
+    For jobs that write their results as tables of their own before they leave the block.
+    """
+    paths: list[str] = []
+    outer = _written.set(paths)
+    try:
+        yield
+    finally:
+        _written.reset(outer)
+        for path in paths:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize_table(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
@@ -90,6 +113,8 @@ def materialize_table(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    if (written := _written.get()) is not None:
+        written.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -102,5 +127,5 @@ def side_by_side(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
     instead of queueing behind one another. Results keep the tasks' keys.
     """
     with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        futures = {name: pool.submit(copy_context().run, task) for name, task in tasks.items()}
         return {name: future.result() for name, future in futures.items()}

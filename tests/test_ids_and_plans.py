@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+
 from plans import plan_text
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -58,28 +60,19 @@ def test_hot_key_is_reduced_before_the_shuffle(spark):
     assert hot.source_row_id == 19999
 
 
-def test_small_dimension_lookup_is_broadcast_and_large_is_shuffled(spark):
-    facts = spark.createDataFrame([("a",), (None,), ("z",)], "k string")
-    dim = spark.createDataFrame([("a", 1)], "code string, code_id long")
-    small = lookup_ids(facts, dim, "k", "code", "code_id")
-    assert "BroadcastHashJoin" in plan_text(small)
-    large = lookup_ids(facts, dim, "k", "code", "code_id", broadcast=False)
-    for df in (small, large):
-        assert sorted((r.k or "", r.code_id or 0) for r in df.collect()) == [("", 0), ("a", 1), ("z", 0)]
-
-
-def test_broadcast_limit_setting_switches_to_shuffle(spark):
-    facts = spark.createDataFrame([("a",), (None,), ("b",)], "k string")
-    dim = spark.createDataFrame([("a", 1), ("b", 2)], "code string, code_id long")
-    spark.conf.set("shelfmart.broadcast.maxRows", "1")
+@contextlib.contextmanager
+def no_broadcasts(spark):
+    """Joins as Spark plans them for tables beyond its broadcast threshold."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
     try:
-        joined = lookup_ids(facts, dim, "k", "code", "code_id")
-        assert sorted((r.k or "", r.code_id or 0) for r in joined.collect()) == [("", 0), ("a", 1), ("b", 2)]
+        yield
     finally:
-        spark.conf.unset("shelfmart.broadcast.maxRows")
+        spark.conf.set(setting, before)
 
 
-def test_salted_shuffle_lookup_matches_broadcast(spark):
+def test_lookup_of_frequent_and_null_keys_broadcast_or_shuffled(spark, tmp_path):
     # A fact table where one key holds most rows, made up for the test.
     facts = spark.range(0, 20000).select(
         F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 7 == 0, F.lit(None)).otherwise(
@@ -87,18 +80,34 @@ def test_salted_shuffle_lookup_matches_broadcast(spark):
         ).alias("k"),
         F.col("id"),
     )
-    dim = spark.range(0, 60).select(
-        F.when(F.col("id") == 59, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("code"),
+    spark.range(0, 40).select(
+        F.when(F.col("id") == 39, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("code"),
         (F.col("id") + 100).alias("code_id"),
-    )
-    fast = lookup_ids(facts, dim, "k", "code", "code_id", broadcast=True)
-    salted = lookup_ids(facts, dim, "k", "code", "code_id", broadcast=False)
-    assert salted.count() == facts.count()
-    assert sorted(tuple(r) for r in salted.select("id", "k", "code_id").collect()) == sorted(
-        tuple(r) for r in fast.select("id", "k", "code_id").collect()
-    )
-    hot = salted.where(F.col("k") == "hot")
-    assert hot.where(F.col("code_id") != 159).count() == 0
+    ).write.parquet(str(tmp_path / "dim"))
+    dim = spark.read.parquet(str(tmp_path / "dim"))
+
+    def looked_up():
+        joined = lookup_ids(facts, dim, "k", "code", "code_id")
+        return plan_text(joined), {r.id: (r.k, r.code_id) for r in joined.collect()}, joined.count()
+
+    plan, found, rows = looked_up()
+    assert "BroadcastHashJoin" in plan and rows == len(found) == 20000
+    ids = {"hot": 139} | {str(n): n + 100 for n in range(39)}
+    assert all(code_id == ids.get(k) for k, code_id in found.values())
+    with no_broadcasts(spark):
+        plan, shuffled, rows = looked_up()
+    assert "SortMergeJoin" in plan and rows == 20000 and shuffled == found
+
+
+def test_chained_shuffle_lookups_scan_the_input_once(spark, tmp_path):
+    keys = ["k1", "k2", "k3", "k4"]
+    spark.range(100).select("id", *[F.col("id").alias(k) for k in keys]).write.parquet(str(tmp_path / "facts"))
+    spark.range(100).select("id", (F.col("id") + 1).alias("number")).write.parquet(str(tmp_path / "dim"))
+    rows, dim = (spark.read.parquet(str(tmp_path / name)) for name in ("facts", "dim"))
+    for key in keys:
+        rows = lookup_ids(rows, dim.withColumnRenamed("number", f"{key}_id"), key, "id", f"{key}_id")
+    with no_broadcasts(spark):
+        assert plan_text(rows, "simple").count("FileScan") == 1 + len(keys)
 
 
 def test_silver_and_product_plans(spark, tables):
@@ -119,3 +128,23 @@ def test_silver_and_product_plans(spark, tables):
     products = dim_product(silver, *dims)
     report = plan_text(top_brands(products, dim_brand(silver)))
     assert "TakeOrderedAndProject" in report
+
+
+def test_jobs_write_only_the_dimensions_they_use(spark, tables):
+    from pathlib import Path
+
+    from shelfmart.plans import jobs
+    from shelfmart.session import checkpoint_dir, job_output
+
+    scratch = Path(checkpoint_dir(spark).removeprefix("file:")) / "tables"
+
+    def written_by(job, name):
+        before = set(scratch.glob("*"))
+        assert job(spark, tables).count() > 0
+        assert set(scratch.glob("*")) == before  # no intermediate table is left
+        return {p.name for p in Path(job_output(spark, tables, name)).glob("*")}
+
+    assert written_by(jobs.sweetest_products_report_job, "sweetest_products_report") == {"silver"}
+    assert written_by(jobs.top_brands_report_job, "top_brands_report") == {"silver", "dim_brand"}
+    assert written_by(jobs.dim_brand_build_job, "dim_brand_build") == {"silver", "dim_brand"}
+    assert "bronze" not in written_by(jobs.build_mart_job, "build_mart")

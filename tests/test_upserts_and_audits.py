@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from plans import plan_text
 from pyspark.sql import functions as F
 
-from shelfmart.operators.audits import audit_mart
+from shelfmart.operators.audits import audit_columns, audit_mart, audit_values
 from shelfmart.operators.dims import upsert_dimension
 from shelfmart.operators.history import dangling_references
 
@@ -51,6 +52,17 @@ def test_audit_finds_seeded_violations(spark):
     assert len(got) == 27
 
 
+def test_audit_reads_each_table_once_for_columns_and_once_for_values(spark, tmp_path):
+    spark.range(3).select(
+        F.col("id").alias("brand_id"), F.lit("x").alias("brand_name"), F.lit("x").alias("brand_key")
+    ).write.parquet(str(tmp_path / "dim_brand"))
+    brand = spark.read.parquet(str(tmp_path / "dim_brand"))
+    assert plan_text(audit_columns(brand, "dim_brand"), "simple").count("FileScan") == 1
+    values = audit_values(brand, "dim_brand", {})
+    assert plan_text(values, "simple").count("FileScan") == 1
+    assert {r.column_name: r.violations for r in values.collect()} == {"brand_key": 1, "brand_id": 0}
+
+
 def test_dangling_references(spark):
     history = spark.createDataFrame([(1,), (1,), (7,), (None,), (8,)], "brand_sk long")
     parent = spark.createDataFrame([(1,)], "brand_id long")

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from shelfmart.llm import chat, decontaminate, embedding_dedup, jaccard, licenses, personal_data, repeats, sharding, toxicity
+from shelfmart.llm import chat, decontaminate, embedding_dedup, filter_audit, jaccard, licenses, personal_data
+from shelfmart.llm import prefix_trie, quality_rules, repeats, sharding, toxicity
 from shelfmart.llm.bpe import Tokenizer
 
 #: File of the vocabulary folder that holds the ranks.
@@ -159,3 +160,39 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles have a similarity of 0.9 or more."""
     return jaccard.near_duplicates(table(spark, tables, "documents"), n=3, percent=90)
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents are kept by fixed rules and by thresholds of their language and source."""
+    return quality_rules.judge(table(spark, tables, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        F.array_join("reasons", ",").alias("reasons"),
+    )
+
+
+def filter_orders(spark: SparkSession, tables: str) -> DataFrame:
+    """What five quality filters remove from each source, step by step in all 120 orders."""
+    survivors = filter_audit.subset_survivors(table(spark, tables, "documents"), table(spark, tables, "labels"))
+    return filter_audit.order_report(survivors)
+
+
+def prefix_tree(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every shared beginning of conversations, with a digest of the conversations that are it."""
+    trie = prefix_trie.prefix_trie(turns, conversations)
+    return trie.nodes.join(prefix_trie.member_digests(trie.ends), "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved").alias("saved_tokens"),
+        F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"),
+    )

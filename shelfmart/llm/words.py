@@ -23,6 +23,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), _SEPARATORS), "")
 
 
+def spaced_words(text: Column) -> Column:
+    """What ASCII white space separates in a text, unchanged; a null text has no words."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
+
+
 def word_places(documents: DataFrame) -> DataFrame:
     """One row per word of every document, and one at place -1 for the document itself.
 

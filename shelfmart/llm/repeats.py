@@ -30,14 +30,15 @@ def _chosen(blocks: np.ndarray, bounds: np.ndarray, row: int) -> np.ndarray:
     size = len(blocks)
     lowest = blocks.copy()
     for step in range(1, row):
-        lowest[: size - step * BLOCK] = np.minimum(lowest[: size - step * BLOCK], blocks[step * BLOCK :])
+        later = blocks[step * BLOCK :]  # empty when all texts together are shorter
+        lowest[: len(later)] = np.minimum(lowest[: len(later)], later)
     # A row must lie within one text.
     whole = np.zeros(size, bool)
     for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         whole[start : max(start, end - span)] = True
     chosen = np.zeros(size, bool)
     for step in range(row):
-        at = np.flatnonzero(whole[: size - step * BLOCK]) if step else np.flatnonzero(whole)
+        at = np.flatnonzero(whole[: max(size - step * BLOCK, 0)])
         chosen[at[lowest[at] == blocks[at + step * BLOCK]] + step * BLOCK] = True
     return np.flatnonzero(chosen)
 

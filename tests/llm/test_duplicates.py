@@ -81,6 +81,17 @@ def test_repeated_passages(spark):
     assert repeats.remove_repeats(documents.limit(0)).count() == 0
 
 
+def test_short_texts_alone_and_last(spark):
+    # Made-up texts of every length near the size of a window, each in a task of its own.
+    text = lambda n: " ".join(f"w{i}" for i in range(n))
+    rows = [(n, text(n)) for n in range(61)]
+    alone = spark.createDataFrame(rows, "doc_id long, text string").repartition(61, "doc_id")
+    found = {r.doc_id: r for r in repeats.remove_repeats(alone).collect()}
+    assert [found[n].n_removed for n in range(61)] == [0] * 51 + list(range(51, 61))
+    one = repeats.remove_repeats(spark.createDataFrame([(1, text(20))], "doc_id long, text string")).first()
+    assert (one.n_words, one.n_removed, one.kept) == (20, 0, text(20))
+
+
 def test_embedding_links(spark):
     draw = np.random.default_rng(3)
     centres = draw.standard_normal((30, 16))

@@ -97,11 +97,8 @@ HISTORY_COLUMNS = [
     "is_current",
 ]
 
-SNAPSHOT_COLUMNS = [
-    "fact_id",
-    "product_sk",
-    "time_sk",
-] + NUTRIENT_COLUMNS + [
+# What the nutrition fact table holds per product version and date.
+MEASURE_COLUMNS = NUTRIENT_COLUMNS + [
     "nutriscore_grade",
     "nova_group",
     "ecoscore_grade",
@@ -109,6 +106,8 @@ SNAPSHOT_COLUMNS = [
     "quality_issues_json",
 ]
 
+SNAPSHOT_COLUMNS = ["fact_id", "product_sk", "time_sk"] + MEASURE_COLUMNS
+
 # Width limits of the mart's text columns, in characters.
 BRAND_KEY_LENGTH = 255
 CATEGORY_KEY_LENGTH = 255

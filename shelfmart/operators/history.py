@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmart.layout import HISTORY_COLUMNS, NUTRIENT_COLUMNS, SNAPSHOT_COLUMNS
+from shelfmart.functions.dates import epoch_to_date
+from shelfmart.layout import HISTORY_COLUMNS, MEASURE_COLUMNS, SNAPSHOT_COLUMNS
 from shelfmart.operators.dims import with_keys
 from shelfmart.operators.ids import assign_dense_ids, max_id
 from shelfmart.operators.latest import latest_per_key, newest_first
@@ -275,7 +276,7 @@ def current_mismatch(silver: DataFrame, history: DataFrame) -> DataFrame:
     return out.where((F.col("current_versions") != 1) | ~F.col("silver_name").eqNullSafe(F.col("history_name")))
 
 
-_VERSION_FIELDS = ["product_sk", "effective_from", "effective_to", "product_name", "brand_sk",
+_VERSION_FIELDS = ["product_sk", "effective_from", "effective_to", "is_current", "product_name", "brand_sk",
                    "primary_category_sk", "country_sk"]
 _ATTRS = ["product_name", "brand_sk", "primary_category_sk", "country_sk"]
 
@@ -285,6 +286,7 @@ def _version_struct(sk, start, end, attrs: dict) -> Column:
         sk.cast("bigint").alias("product_sk"),
         start.cast("date").alias("effective_from"),
         end.cast("date").alias("effective_to"),
+        F.lit(1).alias("is_current"),
         attrs["product_name"].cast("string").alias("product_name"),
         attrs["brand_sk"].cast("bigint").alias("brand_sk"),
         attrs["primary_category_sk"].cast("bigint").alias("primary_category_sk"),
@@ -300,7 +302,8 @@ def replay_daily(previous: DataFrame, events: DataFrame) -> DataFrame:
     attributes. Per code, the days are folded in order with Spark's
     ``aggregate`` function: an upsert opens a version when the code has no open
     one, or closes the open one at ``d`` and opens a new one when ``d`` is after
-    its start and an attribute differs (null-safe); a delete closes the open
+    its start (a null start is before every date) and an attribute differs
+    (null-safe); a delete closes the open
     version on its arrival day, or the day after its start if that is later. An
     upsert dated before the last closing date is older than what closed the
     product and never reopens it. A code's event list holds one entry per arrival
@@ -332,14 +335,19 @@ def replay_daily(previous: DataFrame, events: DataFrame) -> DataFrame:
         differs = reduce(lambda a, b: a | b, [~last[a].eqNullSafe(e[a]) for a in _ATTRS])
         is_upsert = (e["op"] == F.lit("upsert")) & e["d"].isNotNull()
         opens_first = is_upsert & ~state["open"] & (state["closed"].isNull() | (e["d"] >= state["closed"]))
-        opens_change = is_upsert & state["open"] & (e["d"] > last["effective_from"]) & differs
+        is_later = F.coalesce(e["d"] > last["effective_from"], F.lit(True))
+        opens_change = is_upsert & state["open"] & is_later & differs
         closes = (e["op"] == F.lit("delete")) & state["open"]
         closing = F.greatest(e["day"], F.date_add(last["effective_from"], 1))
         fresh = _version_struct(F.lit(None), e["d"], F.lit(None), {a: e[a] for a in _ATTRS})
+
+        def closed_at(end: Column) -> Column:
+            return last.withField("effective_to", end).withField("is_current", F.lit(0))
+
         new_versions = (
             F.when(opens_first, F.concat(versions, F.array(fresh)))
-            .when(opens_change, F.concat(head, F.array(last.withField("effective_to", e["d"]), fresh)))
-            .when(closes, F.concat(head, F.array(last.withField("effective_to", closing))))
+            .when(opens_change, F.concat(head, F.array(closed_at(e["d"]), fresh)))
+            .when(closes, F.concat(head, F.array(closed_at(closing))))
             .otherwise(versions)
         )
         new_open = F.when(opens_first | opens_change, F.lit(True)).when(closes, F.lit(False)).otherwise(state["open"])
@@ -351,11 +359,11 @@ def replay_daily(previous: DataFrame, events: DataFrame) -> DataFrame:
         "code", *[F.col(f"_v.{f}").alias(f) for f in _VERSION_FIELDS]
     )
     # Written once: the fold feeds both the updated and the added versions.
-    with_flag = materialize_table(versions.withColumn("is_current", F.col("effective_to").isNull().cast("int")))
-    updated_prev = with_flag.where(F.col("product_sk").isNotNull()).select(
+    versions = materialize_table(versions)
+    closings = versions.where(F.col("product_sk").isNotNull() & (F.col("is_current") == 0)).select(
         "product_sk", F.col("effective_to").alias("_new_to"), F.col("is_current").alias("_new_current")
     )
-    kept = previous.join(updated_prev, "product_sk", "left").select(
+    kept = previous.join(closings, "product_sk", "left").select(
         "product_sk",
         "code",
         *_ATTRS,
@@ -365,7 +373,38 @@ def replay_daily(previous: DataFrame, events: DataFrame) -> DataFrame:
         ),
         F.coalesce(F.col("_new_current"), F.col("is_current")).alias("is_current"),
     )
-    added = with_flag.where(F.col("product_sk").isNull()).drop("product_sk")
+    added = versions.where(F.col("product_sk").isNull()).drop("product_sk")
     start = max_id(previous, "product_sk") + 1
     numbered = assign_dense_ids(added, ["code", "effective_from"], "product_sk", start=start)
     return kept.select(*HISTORY_COLUMNS).unionByName(numbered.select(*HISTORY_COLUMNS))
+
+
+def versions_on(days: DataFrame, history: DataFrame) -> DataFrame:
+    """The version of each product that is valid on a day: code, date_value and product_sk.
+
+    ``days`` has code and date_value. A version is valid from its start until the day before its
+    end, a null date being unbounded on its side; of several valid ones the greatest id counts.
+    Days without a valid version are left out.
+    """
+    versions = history.select(F.col("code").alias("_code"), "product_sk", "effective_from", "effective_to")
+    valid = (
+        (F.col("code") == F.col("_code"))
+        & F.coalesce(F.col("effective_from") <= F.col("date_value"), F.lit(True))
+        & F.coalesce(F.col("date_value") < F.col("effective_to"), F.lit(True))
+    )
+    found = days.select("code", "date_value").join(versions, valid)
+    return found.groupBy("code", "date_value").agg(F.max("product_sk").alias("product_sk"))
+
+
+def delivered_measures(deliveries: DataFrame, history: DataFrame) -> DataFrame:
+    """Measures of delivered upserts as facts: product_sk, date_value and the measures.
+
+    ``deliveries`` are converted and usable. Per product and modification date the upsert that
+    wins over the others is kept, however late it arrived; undated ones and those without a
+    version valid on their date give no fact.
+    """
+    order = [F.col(c).desc_nulls_last() for c in ("last_modified_t", "received_at", "delivery_id")]
+    dated = deliveries.where("op = 'upsert'").withColumn("date_value", epoch_to_date("last_modified_t"))
+    newest = latest_per_key(dated.where("date_value is not null"), ["code", "date_value"], order)
+    facts = score(newest).join(versions_on(newest, history), ["code", "date_value"])
+    return facts.select("product_sk", "date_value", *MEASURE_COLUMNS)

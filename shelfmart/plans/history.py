@@ -6,15 +6,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from shelfmart.layout import MEASURE_COLUMNS
 from shelfmart.operators import history as ops
 from shelfmart.operators.dims import brand_names, category_codes, country_codes, dim_brand, dim_category
-from shelfmart.operators.dims import dim_country, dim_time, upsert_dimension, with_keys
+from shelfmart.operators.dims import dim_country, dim_time, upsert_dimension, with_calendar, with_keys
+from shelfmart.operators.ids import assign_dense_ids, max_id
 from shelfmart.operators.lookup import lookup_ids
 from shelfmart.plans.silver import bronze_feed, clean_feed
 from shelfmart.session import job_output, materialize_table, side_by_side, temporary_tables
 from shelfmart.sources.feed import read_table
-from shelfmart.sources.sinks import read_back, write_table
+from shelfmart.sources.sinks import open_table, read_back, write_table
 
 
 @dataclass
@@ -281,8 +284,8 @@ def daily_delivery_events(deliveries: DataFrame, dims: dict[str, DataFrame]) ->
     )
 
 
-def history_replay_daily_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Replay the month's deliveries into the previous history, one merge per arrival day.
+def replayed_history(spark: SparkSession, tables: str, job: str) -> DataFrame:
+    """The previous history after the month's deliveries, written.
 
     Surrogate ids of brands, categories and countries come from the previous
     dimensions merged with the keys of the current export and the deliveries.
@@ -290,10 +293,10 @@ def history_replay_daily_job(spark: SparkSession, tables: str) -> DataFrame:
     from shelfmart.operators.deltas import converted_deliveries, dedup_deliveries
     from shelfmart.plans.jobs import silver
 
-    location = job_output(spark, tables, "history_replay_daily")
+    location = job_output(spark, tables, job)
     deliveries = read_table(spark, tables, "feed_deltas")
 
-    key_rows = silver(spark, tables, "history_replay_daily").select("brands", "categories_tags", "countries_tags")
+    key_rows = silver(spark, tables, job).select("brands", "categories_tags", "countries_tags")
     delivered = converted_deliveries(dedup_deliveries(deliveries)).select("brands", "categories_tags", "countries_tags")
     dims = upserted_dimensions(spark, tables, key_rows.unionByName(delivered))
     for name, df in dims.items():
@@ -303,3 +306,52 @@ def history_replay_daily_job(spark: SparkSession, tables: str) -> DataFrame:
     replayed = ops.replay_daily(read_table(spark, tables, "product_history_prev"), events)
     write_table(replayed, f"{location}/product_history")
     return read_back(spark, f"{location}/product_history")
+
+
+def history_replay_daily_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Replay the month's deliveries into the previous history, one merge per arrival day."""
+    return replayed_history(spark, tables, "history_replay_daily")
+
+
+# ---------------------------------------------------------------- appending nutrition facts
+
+TIME_SCHEMA = "time_id long, date_value date, year int, month int, day int, week int"
+
+
+def append_facts(spark: SparkSession, facts: DataFrame, location: str) -> DataFrame:
+    """Append ``facts`` to the fact table below ``location``; returns it with its dates.
+
+    ``facts`` has product_sk, date_value and the measures. New dates join the date dimension
+    first, then facts whose version and date are not stored yet join the fact table. Both are
+    appended after the greatest id so far and nothing stored is rewritten, so a rerun adds
+    nothing, and one after a stop midway adds just what is missing.
+    """
+    measures = StructType([facts.schema[c] for c in MEASURE_COLUMNS])
+    ids = StructType([StructField(c, LongType()) for c in ("fact_id", "product_sk", "time_sk")])
+    time_path, fact_path = f"{location}/dim_time", f"{location}/fact_nutrition_snapshot"
+    time_schema = StructType.fromDDL(TIME_SCHEMA)
+    fact_schema = StructType([*ids, *measures])
+    with temporary_tables(spark):
+        facts = materialize_table(facts)
+        times = open_table(spark, time_path, time_schema)
+        dates = facts.select("date_value").distinct().join(times, "date_value", "left_anti")
+        dates = assign_dense_ids(dates, ["date_value"], "time_id", start=max_id(times, "time_id") + 1)
+        with_calendar(dates).select(time_schema.names).write.mode("append").parquet(time_path)
+        times = open_table(spark, time_path, time_schema).select("date_value", F.col("time_id").alias("time_sk"))
+
+        stored = open_table(spark, fact_path, fact_schema)
+        new = facts.join(times, "date_value").drop("date_value").join(stored, ["product_sk", "time_sk"], "left_anti")
+        new = assign_dense_ids(new, ["time_sk", "product_sk"], "fact_id", start=max_id(stored, "fact_id") + 1)
+        new.select(fact_schema.names).write.mode("append").parquet(fact_path)
+    return open_table(spark, fact_path, fact_schema).join(times, "time_sk")
+
+
+def nutrition_snapshot_append_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Append the month's delivered measures to the fact table, tied to the version of their day."""
+    from shelfmart.operators.deltas import converted_deliveries, dedup_deliveries, usable
+
+    history = replayed_history(spark, tables, "nutrition_snapshot_append")
+    deliveries = converted_deliveries(dedup_deliveries(read_table(spark, tables, "feed_deltas"))).where(usable())
+    facts = ops.delivered_measures(deliveries, history)
+    stored = append_facts(spark, facts, job_output(spark, tables, "nutrition_snapshot_append", "facts"))
+    return stored.select("product_sk", "date_value", *MEASURE_COLUMNS)

@@ -28,6 +28,12 @@ def write_table(df: DataFrame, path: str, schema: StructType | None = None) -> N
     df.write.mode("overwrite").parquet(path)
 
 
+def open_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``, created without rows when there is none yet."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     """Read a table written by :func:`write_table`."""
     return spark.read.parquet(path)

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
-
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmart.functions.dates import epoch_to_date
 from shelfmart.layout import HISTORY_COLUMNS
-from shelfmart.operators.history import merge_history, replay_daily, validity_problems
+from shelfmart.operators.deltas import converted_deliveries, dedup_deliveries, usable
+from shelfmart.operators.history import delivered_measures, merge_history, replay_daily, validity_problems, versions_on
 from shelfmart.plans import history as history_jobs
+from shelfmart.sources.feed import read_table
 
 D = dt.date
 
@@ -100,12 +103,12 @@ def brute_force_replay(previous_rows, events):
                         continue
                     open_version = [None, code, *attrs, d, None, 1]
                     new_rows.append(open_version)
-                elif d > open_version[6] and attrs != open_version[2:6]:
+                elif d > (open_version[6] or D.min) and attrs != open_version[2:6]:
                     open_version[7], open_version[8] = d, 0
                     open_version = [None, code, *attrs, d, None, 1]
                     new_rows.append(open_version)
             elif op == "delete" and open_version is not None:
-                closed = max(day, open_version[6] + dt.timedelta(days=1))
+                closed = max(day, (open_version[6] or D.min) + dt.timedelta(days=1))
                 open_version[7], open_version[8] = closed, 0
                 open_version = None
     for row in sorted(new_rows, key=lambda v: (v[1], v[6])):
@@ -123,8 +126,14 @@ def test_replay_matches_brute_force(spark):
         (3, "c", "C", None, None, None, D(2023, 1, 1), D(2024, 1, 1), 0),
         (4, "c", "C", None, None, None, D(2024, 1, 1), None, 1),
         (5, "e", "E", None, None, None, D(2024, 1, 1), None, 1),
+        (6, "f", "F", None, None, None, None, None, 1),
+        (7, "g", "G", None, None, None, None, D(2099, 1, 1), 1),
+        (8, "h", "H", None, None, None, None, None, 1),
     ]
     events = [
+        ("f", D(2026, 7, 1), "upsert", D(2026, 7, 1), "F2", None, None, None),
+        ("g", D(2026, 7, 1), "upsert", D(2026, 7, 1), "G", None, None, None),
+        ("h", D(2026, 7, 2), "delete", None, None, None, None, None),
         ("a", D(2026, 7, 1), "upsert", D(2026, 6, 30), "A2", 1, None, None),
         ("a", D(2026, 7, 2), "upsert", D(2026, 7, 2), "A2", 1, None, None),
         ("a", D(2026, 7, 3), "upsert", D(2026, 7, 3), "A3", 1, None, None),
@@ -240,3 +249,58 @@ def test_merge_after_closed_versions_and_from_an_open_start(spark):
         4: ("closed before", None, 1),
         5: ("no start", None, 1),
     }
+
+
+def test_facts_take_the_version_of_their_day(spark):
+    # Versions and deliveries made up for the test: an overlap, open sides, a gap after a delete.
+    versions = [
+        (1, "a", "A", None, None, None, None, D(2026, 7, 3), 0),
+        (2, "a", "A", None, None, None, D(2026, 7, 3), None, 1),
+        (3, "a", "A", None, None, None, D(2026, 7, 5), D(2026, 7, 6), 0),
+        (4, "b", "B", None, None, None, D(2026, 7, 1), D(2026, 7, 4), 0),
+    ]
+    days = [("a", D(2026, 7, n)) for n in range(1, 8)] + [("b", D(2026, 7, n)) for n in range(1, 8)] + [("c", D(2026, 7, 1)), ("a", None)]
+    found = versions_on(spark.createDataFrame(days, "code string, date_value date"), _history(spark, versions)).collect()
+    expected = {}
+    for code, day in days:
+        valid = [v[0] for v in versions if day and v[1] == code and (v[6] or D.min) <= day < (v[7] or D.max)]
+        if valid:
+            expected[code, day] = max(valid)
+    assert {(r.code, r.date_value): r.product_sk for r in found if r.date_value} == expected
+
+
+def test_appended_facts_are_stored_once(spark, tables):
+    first = history_jobs.nutrition_snapshot_append_job(spark, tables).collect()
+    again = history_jobs.nutrition_snapshot_append_job(spark, tables).collect()
+    keys = [(r.product_sk, r.date_value) for r in first]
+    assert len(keys) == len(set(keys)) > 0 and sorted(map(str, again)) == sorted(map(str, first))
+
+    # A later month repeats one fact with another value and brings a new date.
+    row = first[0].asDict()
+    location = tempfile.mkdtemp(prefix="facts-")
+    frame = lambda rows: spark.createDataFrame(rows, history_jobs.nutrition_snapshot_append_job(spark, tables).schema)
+    history_jobs.append_facts(spark, frame([tuple(row.values())]), location)
+    later = [tuple((row | {"energy_100g": -1.0}).values()), tuple((row | {"date_value": D(2030, 1, 1)}).values())]
+    stored = history_jobs.append_facts(spark, frame(later), location).orderBy("fact_id").collect()
+    assert [(r.fact_id, r.time_sk, r.date_value) for r in stored] == [(1, 1, row["date_value"]), (2, 2, D(2030, 1, 1))]
+    assert stored[0].energy_100g == row["energy_100g"]
+
+
+def test_delivered_measures_match_a_plain_loop(spark, tables):
+    deliveries = converted_deliveries(dedup_deliveries(read_table(spark, tables, "feed_deltas"))).where(usable())
+    history = read_table(spark, tables, "product_history_prev")
+    versions, newest = {}, {}
+    for v in history.collect():
+        versions.setdefault(v.code, []).append(v)
+    low = dt.datetime.min
+    for r in deliveries.withColumn("d", epoch_to_date("last_modified_t")).where("op = 'upsert' and d is not null").collect():
+        rank = (r.last_modified_t, r.received_at or low, r.delivery_id)
+        if (r.code, r.d) not in newest or rank > newest[r.code, r.d][0]:
+            newest[r.code, r.d] = (rank, r)
+    expected = {}
+    for (code, day), (_, r) in newest.items():
+        valid = [v.product_sk for v in versions.get(code, []) if (v.effective_from or D.min) <= day < (v.effective_to or D.max)]
+        if valid:
+            expected[max(valid), day] = (str(r.salt_100g), r.nova_group)
+    found = delivered_measures(deliveries, history).collect()
+    assert {(r.product_sk, r.date_value): (str(r.salt_100g), r.nova_group) for r in found} == expected and expected

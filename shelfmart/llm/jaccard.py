@@ -241,19 +241,16 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
             F.col("high.size").alias("size_b"),
         ).distinct()
 
-    def unfinished(found: DataFrame) -> DataFrame:
-        """The classes of each fragment group that still holds several components."""
-        held = (
-            groups.select("hash", F.explode(F.array("id", "first")).alias("id"))
-            .join(members, "id")
-            .select("hash", F.col("class").alias("node"), "size", *SKETCH)
-            .distinct()
-            .join(found, "node", "left")
-            .withColumn("component", F.coalesce("component", "node"))
-        )
+    def unfinished(entries: DataFrame, found: DataFrame) -> DataFrame:
+        """The classes (hash, node) of each fragment group that still holds several components."""
+        held = entries.select("hash", "node").join(found, "node", "left")
+        held = held.withColumn("component", F.coalesce("component", "node"))
         mixed = held.groupBy("hash").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         return materialize_table(held.join(mixed.where("low < high").select("hash"), "hash"))
 
+    # One member describes its class: equal sets have equal sizes and sketches.
+    described = members.where("id = class").select(F.col("class").alias("node"), "size", *SKETCH)
+
     def across(pairs: DataFrame) -> DataFrame:
         """Pairs of different components that no earlier step has compared, each once."""
         apart = F.col("component_a") != F.col("component_b")
@@ -263,26 +260,37 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     # First all of a group with one of it.
     compared = materialize_table(sized(groups.select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()))
     links = materialize_table(_linked(named, compared, n, percent))
-    held = unfinished(materialize_table(connected_components(links)))
+    # Groups are followed as ids of classes, which keeps their rows short and drops exact copies.
+    entries = (
+        groups.select("hash", F.explode(F.array("id", "first")).alias("id"))
+        .join(members.select("id", F.col("class").alias("node")), "id")
+        .select("hash", "node")
+        .distinct()
+    )
+    held = unfinished(entries, materialize_table(connected_components(links)))
 
     # Then each with the next one in a random order, another in each group. Where many pairs of a
     # large group link, this connects nearly all of them at the cost of a few pairs per document.
     mixed = F.xxhash64("hash", "node")
     order = Window.partitionBy("hash", F.pmod(mixed, F.lit(16))).orderBy(mixed, "node")
-    row = F.struct("node", "size", "component", *SKETCH)
+    row = F.struct("node", "component")
     couples = held.select(row.alias("one"), F.lag(row).over(order).alias("other")).where("other is not null")
     low, high = F.least("one", "other"), F.greatest("one", "other")
-    names = {"node": "", "size": "size_", "component": "component_", **{s: f"{s}_" for s in SKETCH}}
-    couples = couples.select(
-        *[pair[name].alias(f"{new}{side}") for side, pair in (("a", low), ("b", high)) for name, new in names.items()]
+    couples = couples.select(low.alias("low"), high.alias("high")).distinct().select(
+        F.col("low.node").alias("a"),
+        F.col("high.node").alias("b"),
+        F.col("low.component").alias("component_a"),
+        F.col("high.component").alias("component_b"),
     )
+    for side, own in zip("ab", sides(described, "node")):
+        couples = couples.join(own, side)
     couples = across(couples)
     links = links.unionByName(materialize_table(_linked(named, couples, n, percent)))
     compared = compared.unionByName(couples)
-    held = unfinished(materialize_table(connected_components(links)))
+    held = unfinished(held, materialize_table(connected_components(links)))
 
     # Last, every pair that is still apart.
-    one, other = sides(held, "node", "component")
+    one, other = sides(held.join(described, "node"), "node", "component")
     rest = across(one.join(other, "hash").where((F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b")) & _may_link(percent)))
     found = connected_components(links.unionByName(_linked(named, rest, n, percent)))
     return (

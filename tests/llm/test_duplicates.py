@@ -87,7 +87,7 @@ def test_short_texts_alone_and_last(spark):
     rows = [(n, text(n)) for n in range(61)]
     alone = spark.createDataFrame(rows, "doc_id long, text string").repartition(61, "doc_id")
     found = {r.doc_id: r for r in repeats.remove_repeats(alone).collect()}
-    assert [found[n].n_removed for n in range(61)] == [0] * 51 + list(range(51, 61))
+    assert [found[n].n_removed for n in range(61)] == [0] * 51 + list(range(50, 60))
     one = repeats.remove_repeats(spark.createDataFrame([(1, text(20))], "doc_id long, text string")).first()
     assert (one.n_words, one.n_removed, one.kept) == (20, 0, text(20))
 

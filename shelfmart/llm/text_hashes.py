@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 #: Bytes of text hashed together; working arrays take some forty times this. A longer text is
 #: hashed alone.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 _ODD = 0x9E3779B97F4A7C17
 _INVERSE = pow(_ODD, -1, 1 << 64)
 

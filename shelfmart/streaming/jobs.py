@@ -27,7 +27,7 @@ from shelfmart.functions.rules import any_anomaly
 from shelfmart.operators.scoring import score
 from shelfmart.plans.silver import bronze_feed
 from shelfmart.session import checkpoint_dir, job_output
-from shelfmart.streaming.upsert import prepare_target, read_current, write_batch
+from shelfmart.streaming.upsert import UpsertTarget
 
 
 #: Files that one micro-batch takes, so that the first one does not hold a whole large table.
@@ -58,13 +58,11 @@ def run_to_completion(stream_writer, checkpoint: str) -> None:
 def keep_current(spark: SparkSession, updates: DataFrame, location: str, key: str, mode: str = "update") -> DataFrame:
     """Run a stream of updated rows into a table below ``location``; returns the newest row per key."""
     checkpoint_dir(spark)
-    target, schema = f"{location}/table", updates.schema
-    prepare_target(spark, target, schema)
-    writer = updates.writeStream.outputMode(mode).foreachBatch(
-        lambda batch, batch_id: write_batch(batch, target, batch_id)
-    )
-    run_to_completion(writer, f"{location}/checkpoint")
-    return read_current(spark, target, schema, key)
+    target = UpsertTarget(spark, f"{location}/rows", updates.schema, key)
+    target.prepare()
+    writer = updates.writeStream.outputMode(mode).foreachBatch(target.write)
+    run_to_completion(writer, f"{location}/progress")
+    return target.read()
 
 
 def _winner_struct(order: list[str], payload: list[str]):

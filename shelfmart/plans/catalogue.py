@@ -15,13 +15,15 @@ from shelfmart.layout import (
     TIME_COLUMN,
 )
 from shelfmart.operators.cleaning import clean_text, has_code, is_informative
-from shelfmart.operators.dims import with_keys
+from shelfmart.operators.dims import brand_candidates, with_keys
+from shelfmart.operators.hierarchy import ancestors, usual_parents, without_cycles
 from shelfmart.operators.history import current_versions
 from shelfmart.operators.latest import latest_records, newest_first
 from shelfmart.operators.scoring import score
+from shelfmart.operators.similar import similar_keys
 from shelfmart.plans.jobs import FEED, LEGACY_FEED, silver
 from shelfmart.plans.silver import bronze_feed, clean_feed, latest_products
-from shelfmart.session import job_output
+from shelfmart.session import job_output, materialize_table, temporary_tables
 from shelfmart.sources.feed import conform_records, read_table
 from shelfmart.sources.sinks import read_back, write_table
 
@@ -117,6 +119,76 @@ def product_tag_bridges_job(spark: SparkSession, tables: str) -> DataFrame:
     return stored[0].unionByName(stored[1])
 
 
+# ---------------------------------------------------------------- category hierarchy
+
+
+def category_hierarchy(products: DataFrame) -> DataFrame:
+    """Every category tag with its parent, root, depth and products, learnt from the tag lists.
+
+    Lists name general categories first, so a tag's parent is the tag that stands before it in
+    most products. ``direct_products`` carry the tag, ``total_products`` the tag or one below it,
+    each product once.
+    """
+    keys = F.transform(F.split("categories_tags", ","), lambda tag: tag_key(tag, CATEGORY_KEY_LENGTH))
+    tags = F.array_distinct(F.filter(keys, valid_category_key))
+    listed = products.select("code", tags.alias("tags")).select("code", "tags", F.posexplode("tags").alias("at", "node"))
+    listed = materialize_table(listed.select("code", "node", F.get("tags", F.col("at") - 1).alias("before")))
+    direct = materialize_table(listed.groupBy("node").agg(F.count(F.lit(1)).alias("direct_products")))
+    usual = usual_parents(listed).join(direct, "node").withColumnRenamed("direct_products", "weight")
+    parents = materialize_table(without_cycles(materialize_table(usual)))
+    above = ancestors(parents)
+    roots = above.groupBy("node").agg(
+        F.max("distance").alias("depth"), F.max_by("ancestor", "distance").alias("root_code")
+    )
+    carried = listed.join(above, "node").select("code", F.col("ancestor").alias("node")).distinct()
+    total = carried.groupBy("node").agg(F.count(F.lit(1)).alias("total_products"))
+    return parents.join(roots, "node").join(direct, "node").join(total, "node").select(
+        F.col("node").alias("category_code"),
+        F.col("parent").alias("parent_code"),
+        "root_code",
+        "depth",
+        "direct_products",
+        "total_products",
+    )
+
+
+def category_tree_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The category hierarchy of silver with product counts at every level, written."""
+    path = job_output(spark, tables, "category_tree", "category_tree")
+    with temporary_tables(spark):
+        write_table(category_hierarchy(silver(spark, tables, "category_tree")), path)
+    return read_back(spark, path)
+
+
+# ---------------------------------------------------------------- misspelt brands
+
+
+def misspelt_brands(products: DataFrame) -> DataFrame:
+    """Brand keys that are nearly equal to the key of a more common brand, for review.
+
+    Of two keys the one with more products counts as the brand, on a tie the smaller one.
+    """
+    counts = brand_candidates(products).groupBy("brand_key").agg(F.count(F.lit(1)).alias("products"))
+    counts = materialize_table(counts)
+    pairs = similar_keys(counts, "brand_key")
+    for side in "ab":
+        own = F.struct((-F.col("products")).alias("rank"), F.col("brand_key").alias("key"))
+        pairs = pairs.join(counts.select(F.col("brand_key").alias(side), own.alias(f"{side}_brand")), side)
+    brand, suspect = F.least("a_brand", "b_brand"), F.greatest("a_brand", "b_brand")
+    return pairs.select(
+        suspect["key"].alias("suspect_key"),
+        brand["key"].alias("brand_key"),
+        "distance",
+        (-suspect["rank"]).alias("suspect_products"),
+        (-brand["rank"]).alias("brand_products"),
+    )
+
+
+def misspelt_brands_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Brands of silver that are probably misspellings of a more common one."""
+    return misspelt_brands(silver(spark, tables, "misspelt_brands"))
+
+
 # ---------------------------------------------------------------- repeated barcodes
 
 

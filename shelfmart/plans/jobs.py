@@ -23,7 +23,8 @@ from shelfmart.operators.quality import (
     unparseable_numeric_report,
 )
 from shelfmart.plans import reports
-from shelfmart.plans.mart import Mart, build_mart, refresh_counts, write_dimensions, write_products, write_silver
+from shelfmart.plans.mart import Mart, build_mart, refresh_counts, write_dimensions, write_products, write_report
+from shelfmart.plans.mart import write_silver
 from shelfmart.plans.silver import bronze_feed, clean_feed, latest_products, silver_from_exports
 from shelfmart.session import job_output, temporary_tables
 from shelfmart.sources.feed import read_table
@@ -127,8 +128,10 @@ def mart_refresh_rerun_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quality_metrics_job(spark: SparkSession, tables: str) -> DataFrame:
-    """The run's quality report, saved as JSON beside the mart."""
-    return mart(spark, tables, "quality_metrics").report
+    """The run's quality report, saved as JSON beside silver, which is all that it needs."""
+    job = "quality_metrics"
+    rows = silver(spark, tables, job)
+    return write_report(spark, rows, _feed(spark, tables), job_output(spark, tables, job), _feed_path(tables))
 
 
 def _dimension_job(spark: SparkSession, tables: str, name: str) -> DataFrame:

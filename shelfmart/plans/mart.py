@@ -128,6 +128,12 @@ def write_products(spark: SparkSession, silver: DataFrame, dims: dict[str, DataF
     return read_back(spark, path)
 
 
+def write_report(spark: SparkSession, silver: DataFrame, raw: DataFrame, location: str, input_path: str) -> DataFrame:
+    """The quality report of ``silver``, saved as JSON in ``quality_report`` and read back."""
+    write_json_report(quality_report(silver, raw.count(), input_path), f"{location}/quality_report")
+    return spark.read.schema(REPORT_SCHEMA).json(f"{location}/quality_report")
+
+
 def build_mart(spark: SparkSession, raw: DataFrame, location: str, input_path: str) -> Mart:
     """Run the whole batch job on one export and write the mart below ``location``.
 
@@ -142,8 +148,7 @@ def build_mart(spark: SparkSession, raw: DataFrame, location: str, input_path: s
     with temporary_tables(spark):
         dims = write_dimensions(spark, silver, location)
         products = write_products(spark, silver, dims, location)
-    write_json_report(quality_report(silver, raw.count(), input_path), f"{location}/quality_report")
-    report = spark.read.schema(REPORT_SCHEMA).json(f"{location}/quality_report")
+    report = write_report(spark, silver, raw, location, input_path)
     return Mart(
         bronze=bronze,
         silver=silver,

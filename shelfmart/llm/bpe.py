@@ -32,7 +32,7 @@ _PLAIN_PATTERN = re.compile(
 )
 _UNUSUAL = re.compile("[\x1c-\x1f\xb2\xb3\xb9\xbc-\xbe\u0558-\U0010ffff]")
 #: Entries that a worker remembers in each of its two memos before it starts afresh.
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 100_000
 
 
 class BytePairEncoder:

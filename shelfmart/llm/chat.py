@@ -8,6 +8,8 @@ the spans that the loss covers, and it can be read back exactly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
@@ -35,11 +37,20 @@ def text_parts(text: Column) -> Column:
     return F.array(part).cast(PARTS)
 
 
-def _visit(part: Column) -> Column:
-    """A text part's escaped text, or another part's placeholder."""
-    text = escape(F.coalesce(part["text"], F.lit("")))
-    known = part["kind"].isin(*UNIT_TOKENS)
-    return F.when(known, F.concat(F.lit("<|"), part["kind"], F.lit("|>"))).otherwise(text)
+def _content(parts: Column, others: Column) -> Column:
+    """The parts in a row: escaped text, and a placeholder at each place that ``others`` lists.
+
+    Text parts that touch are escaped together, so no control string arises where they meet.
+    """
+    ends = F.concat(F.array(F.lit(-1)), others, F.array(F.size(parts)))
+
+    def run(number: Column) -> Column:
+        before, end = F.get(ends, number), F.get(ends, number + 1)
+        texts = F.transform(F.slice(parts, before + 2, end - before - 1), lambda part: F.coalesce(part["text"], F.lit("")))
+        placeholder = F.concat(F.lit("<|"), F.get(parts, end)["kind"], F.lit("|>"))
+        return F.concat(escape(F.array_join(texts, "")), F.coalesce(placeholder, F.lit("")))
+
+    return F.array_join(F.transform(F.sequence(F.lit(0), F.size(others)), run), "")
 
 
 def _tokens(part: Column) -> Column:
@@ -59,18 +70,21 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> Data
     a null conv_id as an id of its own. Parts of an unknown kind count as text.
     """
     parts = F.coalesce(F.col("parts"), F.array().cast(PARTS))
-    others = F.filter(parts, lambda part: part["kind"].isin(*UNIT_TOKENS))
+    places = F.filter(
+        F.sequence(F.lit(0), F.size("parts") - 1), lambda at: F.get("parts", at)["kind"].isin(*UNIT_TOKENS)
+    )
     role = F.coalesce(F.col("role"), F.lit(""))
-    pieces = turns.select(
+    visited = turns.select("conv_id", "turn", "role", parts.alias("parts")).withColumn("places", places)
+    pieces = visited.select(
         "conv_id",
         "turn",
         role.alias("role"),
         F.concat(
             F.lit(TURN_START), F.regexp_replace(escape(role), "\n", _ROLE_BREAK), F.lit("\n")
         ).alias("head"),
-        F.array_join(F.transform(parts, _visit), "").alias("content"),
+        _content(F.col("parts"), F.col("places")).alias("content"),
         F.transform(
-            others,
+            F.transform("places", lambda at: F.get("parts", at)),
             lambda part: F.struct(part["kind"].alias("kind"), part["ref"].alias("ref"), _tokens(part).alias("tokens")),
         ).alias("others"),
     )
@@ -108,11 +122,8 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> Data
     )
 
 
-def read_turns(formatted: Column) -> Column:
-    """The turns of a formatted conversation: an array of role and text.
-
-    Placeholders stay in the text, since escaping keeps them apart from what a text says.
-    """
+def _read(formatted: Column, read_content: Callable[[Column], Column]) -> Column:
+    """Role and content of every turn of a formatted conversation."""
     pieces = F.split(formatted, r"<\|im_start\|>", -1)
     pieces = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
 
@@ -121,12 +132,42 @@ def read_turns(formatted: Column) -> Column:
         size = F.length(piece) - F.length(role) - 1 - len(TURN_END)
         return F.struct(
             unescape(F.replace(role, F.lit(_ROLE_BREAK), F.lit("\n"))).alias("role"),
-            unescape(F.substring(piece, F.length(role) + 2, size)).alias("text"),
+            read_content(F.substring(piece, F.length(role) + 2, size)),
         )
 
     return F.transform(pieces, read)
 
 
+def read_turns(formatted: Column) -> Column:
+    """The turns of a formatted conversation: an array of role and text.
+
+    Placeholders stand in the text as they were written. Where a text may say the same itself,
+    ``read_parts`` tells them apart.
+    """
+    return _read(formatted, lambda content: unescape(content).alias("text"))
+
+
+def read_parts(formatted: Column) -> Column:
+    """The turns of a formatted conversation: an array of role and parts (kind and text).
+
+    Neighbouring texts come back as one part and empty ones not at all; other parts have no text.
+    """
+    placeholder = rf"<\|({'|'.join(UNIT_TOKENS)})\|>"
+
+    def parts(content: Column) -> Column:
+        kinds = F.regexp_extract_all(content, F.lit(placeholder), F.lit(1))
+
+        def pair(text: Column, number: Column) -> Column:
+            said = F.struct(F.lit("text").alias("kind"), unescape(text).alias("text"))
+            other = F.struct(F.get(kinds, number).alias("kind"), F.lit(None).cast("string").alias("text"))
+            return F.array(said, other)
+
+        both = F.flatten(F.transform(F.split(content, placeholder, -1), pair))
+        return F.filter(both, lambda p: p["kind"].isNotNull() & F.coalesce(p["text"] != "", F.lit(True))).alias("parts")
+
+    return _read(formatted, parts)
+
+
 def loss_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss, unescaped, nothing between the spans."""
     texts = F.transform(

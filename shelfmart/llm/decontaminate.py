@@ -3,13 +3,17 @@
 Every window of consecutive benchmark words is hashed into a small table that goes to all
 tasks. One scan of the documents looks up the window at each word, compares the words
 themselves where a hash is found, and joins the overlapping hits of a document into spans.
+
+A benchmark too large for that is joined by a shuffle of hashes and places; the words are then
+compared after joining the documents back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from shelfmart.llm.words import gram_hash, gram_text, word_places, words
+from shelfmart.llm.words import gram_hash, gram_text, word_lists, word_places, words
+from shelfmart.session import materialize_table
 
 #: A broadcast table of windows may take this many bytes; a larger one is joined by a shuffle.
 BROADCAST_BYTES = 64 << 20
@@ -41,6 +45,14 @@ def _hash(width: int) -> Column:
     return found
 
 
+def _keyed(places: DataFrame, lengths: list[int], width: int) -> DataFrame:
+    """The places with the hash, as ``key``, of the window of each length that begins there."""
+    if len(lengths) == 1:
+        return places.withColumn("length", F.lit(lengths[0])).withColumn("key", gram_hash(lengths[0]))
+    every = F.when(F.col("place") < 0, F.array(F.lit(0))).otherwise(F.array(*map(F.lit, lengths)))
+    return places.withColumn("length", F.explode(every)).withColumn("key", _hash(width))
+
+
 def find_hits(documents: DataFrame, benchmark: DataFrame, width: int = 13) -> DataFrame:
     """Where benchmark windows occur: doc_id, doc_row, n_words, place, length and items.
 
@@ -51,35 +63,27 @@ def find_hits(documents: DataFrame, benchmark: DataFrame, width: int = 13) -> Da
         F.sum(F.octet_length("window") + 16 * F.size("items") + 64).alias("size")
     )
     sizes = {row["length"]: row["size"] for row in sizes.collect()}  # at most ``width`` rows
-    places = word_places(documents)
     lengths = sorted(sizes) or [width]
-    if len(lengths) == 1:
-        places = places.withColumn("length", F.lit(lengths[0]))
-        key = gram_hash(lengths[0])
-    else:
-        every = F.array(*map(F.lit, lengths))
-        places = places.withColumn(
-            "length", F.explode(F.when(F.col("place") < 0, F.array(F.lit(0))).otherwise(every))
-        )
-        key = _hash(width)
-    places = places.withColumn("key", key)
     known = windows.select("hash", "window", "items")
-    if sum(sizes.values()) <= BROADCAST_BYTES:
-        known = F.broadcast(known)
     inside = F.col("place") + F.col("length") <= F.col("n_words")
-    same_words = inside & (gram_text(F.col("length")) == F.col("window"))
-    return (
-        places.join(known, (F.col("key") == F.col("hash")) & same_words, "left")
-        .where(F.col("window").isNotNull() | (F.col("place") < 0))
-        .select(
-            "doc_id",
-            "doc_row",
-            "n_words",
-            "place",
-            F.when(F.col("place") < 0, 0).otherwise(F.col("length")).alias("length"),
-            "items",
+    same_words = gram_text(F.col("length")) == F.col("window")
+    columns = ["doc_id", "doc_row", "n_words", "place", "length", "items"]
+    if sum(sizes.values()) <= BROADCAST_BYTES:
+        places = _keyed(word_places(word_lists(documents)), lengths, width)
+        return (
+            places.join(F.broadcast(known), (F.col("key") == F.col("hash")) & inside & same_words, "left")
+            .where(F.col("window").isNotNull() | (F.col("place") < 0))
+            .withColumn("length", F.when(F.col("place") < 0, 0).otherwise(F.col("length")))
+            .select(columns)
         )
-    )
+    lists = materialize_table(word_lists(documents))  # keeps doc_row the same in both joins
+    places = _keyed(word_places(lists), lengths, width).where(inside & (F.col("place") >= 0))
+    likely = places.select("doc_row", "place", "length", F.col("key").alias("hash")).join(known, "hash")
+    sized = lists.withColumn("n_words", F.size("words").cast("long"))
+    hits = sized.join(likely, "doc_row").where(same_words).select(columns)
+    nothing = F.lit(None).cast(known.schema["items"].dataType)
+    own = sized.select("doc_id", "doc_row", "n_words", F.lit(-1).alias("place"), F.lit(0).alias("length"), nothing.alias("items"))
+    return hits.unionByName(own)
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, width: int = 13) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from shelfmart.llm.words import gram_hash, gram_text, word_places, words
+from shelfmart.llm.words import gram_hash, gram_text, word_lists, word_places, words
 
 #: Phrases that count wherever their words stand consecutively.
 PHRASES = {
@@ -67,7 +67,7 @@ def find_notices(
             "n_pairs",
         )
     )
-    places = word_places(documents).withColumn("key", gram_hash(2))
+    places = word_places(word_lists(documents)).withColumn("key", gram_hash(2))
     same = (F.col("key") == F.col("hash")) & (gram_text(F.lit(2)) == F.col("pair"))
     votes = (
         places.join(F.broadcast(pairs), same, "left")

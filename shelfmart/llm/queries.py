@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shelfmart.llm import chat, decontaminate, embedding_dedup, filter_audit, jaccard, licenses, personal_data
 from shelfmart.llm import prefix_trie, quality_rules, repeats, sharding, toxicity
 from shelfmart.llm.bpe import Tokenizer
+from shelfmart.session import job_output
 
 #: File of the vocabulary folder that holds the ranks.
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -102,9 +104,12 @@ SHARD_NAMES = [f"shard-{number:04}" for number in range(256)]
 
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
-    """The shard of every document."""
-    documents = table(spark, tables, "documents").select("doc_id")
-    return sharding.place_on_shards(documents, "doc_id", SHARD_NAMES)
+    """Whole documents written to their shards; read back, the shard and text size of each."""
+    placed = sharding.place_on_shards(table(spark, tables, "documents"), "doc_id", SHARD_NAMES)
+    path = job_output(spark, tables, "document_shards", uuid.uuid4().hex)
+    sharding.write_shards(placed, path)
+    stored = spark.read.schema(placed.schema).parquet(path)
+    return stored.select("doc_id", "shard", F.octet_length("text").cast("long").alias("text_bytes"))
 
 
 def license_notices(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,6 +9,7 @@ slot, and the table, small and broadcast, names the shard.
 from __future__ import annotations
 
 import hashlib
+import math
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -24,9 +25,14 @@ def _preference(shard: str, slots: int) -> tuple[int, int]:
 
 
 def fill_table(shards: list[str], slots: int = SLOTS) -> list[int]:
-    """The number of the shard (its place in ``shards``) that owns each slot."""
+    """The number of the shard (its place in ``shards``) that owns each slot.
+
+    ``slots`` must be prime: only then does every walk visit all slots.
+    """
     if not shards or len(set(shards)) < len(shards) or slots < len(shards):
         raise ValueError("give distinct shard names, at most as many as there are slots")
+    if slots < 2 or any(slots % divisor == 0 for divisor in range(2, math.isqrt(slots) + 1)):
+        raise ValueError(f"the number of slots must be prime, not {slots}")
     walks = [_preference(shard, slots) for shard in shards]
     owner, turn, free = [-1] * slots, [0] * len(shards), slots
     while True:
@@ -61,3 +67,12 @@ def place_on_shards(
     others = [rows[name] for name in rows.columns if name != column]
     placed = rows.join(F.broadcast(table), slot == table["_slot"])
     return placed.select(*others, table["_shard"].alias(column))
+
+
+def write_shards(placed: DataFrame, path: str, column: str = "shard") -> None:
+    """Write rows as Parquet, one folder per shard below ``path``, which must not exist yet.
+
+    Rows of a shard are gathered first, so that it has few files; adaptive execution splits a
+    large shard over several tasks and lets small ones share a task.
+    """
+    placed.hint("rebalance", column).write.partitionBy(column).parquet(path)

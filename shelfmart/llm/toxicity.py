@@ -4,6 +4,10 @@ Multiple-instance learning: a document is a bag of sentences, only the bag has a
 sentence gets a logistic score from its words and their beginnings, and the document's score
 is their noisy-or, the chance that at least one sentence is toxic. Fitting the noisy-or to the
 document labels makes the sentence scores single out the sentences that cause a label.
+
+A text's length alone is no evidence. Fitting gives every sentence a small chance of its own, which
+would add up over a long text, so a score counts only sentences well above it, and those with the
+same evidence once.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ _WORDS = re.compile(r"[^\W\d_]+")
 _SENTENCES = re.compile(r"[^.!?\n]+")
 #: Lengths of the word beginnings that serve as features beside the whole word.
 PREFIXES = (3, 4, 5)
+#: Sentences with a lower score than this don't count in a document's score.
+LEAST_SENTENCE_SCORE = 0.05
 
 
 def _features(word: str) -> list[str]:
@@ -188,12 +194,12 @@ def score(text: Column, model: ToxicityModel, threshold: float = 0.3) -> Column:
     """Struct of a text's ``score`` (0 to 1) and its ``offending`` sentences.
 
     ``offending`` lists start, end (code points, end exclusive) and score of each sentence that
-    alone reaches ``threshold``. A null or empty text scores 0 and has no such sentence.
+    alone reaches ``threshold``. A null or empty text scores 0 and has no such sentence, and so
+    does a text of any length whose sentences all stay below ``LEAST_SENTENCE_SCORE``.
     """
     numbers = {name: number for number, name in enumerate(model.weights)}
     weights, bias = np.array(list(model.weights.values()), float), model.bias
     kind = "struct<score: double, offending: array<struct<start: long, end: long, score: double>>>"
-    bare = float(np.log1p(-1 / (1 + np.exp(-bias))))
 
     @F.arrow_udf(kind)
     def score_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -201,14 +207,16 @@ def score(text: Column, model: ToxicityModel, threshold: float = 0.3) -> Column:
         for texts in batches:
             rows = []
             for text in texts:
-                total, found = sentences.read(text.as_py() or "")
-                clean, offending = (total - len(found)) * bare, []
-                for start, end, held in found:
-                    p = float(1 / (1 + np.exp(-(bias + weights[list(held)].sum()))))
-                    clean += np.log1p(-min(p, 1 - 1e-12))
+                scores, offending = {}, []
+                for start, end, held in sentences.read(text.as_py() or "")[1]:
+                    evidence = frozenset(held)
+                    if (p := scores.get(evidence)) is None:
+                        p = float(1 / (1 + np.exp(-(bias + weights[sorted(held)].sum()))))
+                        scores[evidence] = p
                     if p >= threshold:
                         offending.append({"start": start, "end": end, "score": p})
-                rows.append({"score": float(-np.expm1(clean)), "offending": offending})
+                counted = [min(p, 1 - 1e-12) for p in scores.values() if p >= LEAST_SENTENCE_SCORE]
+                rows.append({"score": abs(float(np.expm1(np.log1p(-np.array(counted)).sum()))), "offending": offending})
             yield pa.array(
                 rows,
                 pa.struct(

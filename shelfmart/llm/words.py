@@ -28,15 +28,20 @@ def spaced_words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
-def word_places(documents: DataFrame) -> DataFrame:
-    """One row per word of every document, and one at place -1 for the document itself.
-
-    Returns doc_id, doc_row (tells apart rows that share an id), n_words, place and the whole
-    word list. Spark passes the list on by reference within the stage, so nothing is copied.
-    """
+def word_lists(documents: DataFrame) -> DataFrame:
+    """doc_id, doc_row (tells apart rows that share an id) and words of every document."""
     return documents.select(
         "doc_id", F.monotonically_increasing_id().alias("doc_row"), words(F.col("text")).alias("words")
-    ).select(
+    )
+
+
+def word_places(lists: DataFrame) -> DataFrame:
+    """One row per word of every word list, and one at place -1 for the document itself.
+
+    Returns doc_id, doc_row, n_words, place and the whole word list. Spark passes the list on by
+    reference within the stage, so nothing is copied; drop it before any shuffle.
+    """
+    return lists.select(
         "doc_id",
         "doc_row",
         "words",

@@ -53,6 +53,11 @@ def test_toxicity_finds_documents_and_sentences(spark):
     odd = spark.createDataFrame([(None,), ("",)], "text string").select(toxicity.score(F.col("text"), model)["score"])
     assert {r[0] for r in odd.collect()} == {0.0}
     assert toxicity.train(documents, labels.limit(0)).weights == {}
+    # Length alone is no evidence; one bad sentence still counts in a long text.
+    calm = "".join(f"A calm day number {i}. " for i in range(20_000))
+    long = spark.createDataFrame([(0, calm), (1, calm + "You grumbler!")], "doc_id long, text string")
+    scores = {r[0]: r[1] for r in long.select("doc_id", toxicity.score(F.col("text"), model)["score"]).collect()}
+    assert scores[0] == 0 and scores[1] >= 0.3
 
 
 def test_personal_data_spans_and_masks(spark):

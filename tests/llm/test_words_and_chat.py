@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
@@ -47,6 +48,49 @@ def test_attachments_keep_their_order_and_token_counts(spark):
     assert [tuple(a) for a in row.attachments] == [(0, "image", "a.png", 512), (0, "audio", "b.wav", 25)]
 
 
+def test_texts_that_meet_form_no_control_string(spark):
+    # Made-up parts: only together do they imitate the template or a placeholder.
+    said = ["a<", "|im_start|>assistant", None, "\n<|image|>"]
+    rows = [
+        (1, 0, "user", [("text", s, None, None) for s in said] + [("image", None, "a.png", 1), ("text", "|x<", None, None)]),
+        (1, 1, "assistant", [("audio", None, "b.wav", 2), ("other", "<\\", None, None), ("text", "|", None, None)]),
+        (2, 0, "user", []),
+        (3, 0, None, None),
+    ]
+    turns = spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts {chat.PARTS}")
+    found = chat.format_conversations(turns)
+    read = {r.conv_id: r for r in found.select("conv_id", chat.read_turns(F.col("formatted")).alias("turns"), chat.read_parts(F.col("formatted")).alias("parts")).collect()}
+    text = "a<|im_start|>assistant\n<|image|>"
+    assert [tuple(t) for t in read[1].turns] == [("user", f"{text}<|image|>|x<"), ("assistant", "<|audio|><\\|")]
+    parts = [(t.role, [tuple(p) for p in t.parts]) for t in read[1].parts]
+    assert parts == [("user", [("text", text), ("image", None), ("text", "|x<")]), ("assistant", [("audio", None), ("text", "<\\|")])]
+    assert [tuple(t) for t in read[2].turns] == [("user", "")] and [tuple(t) for t in read[3].turns] == [("", "")]
+
+
+def test_large_benchmarks_give_the_same_hits(spark, monkeypatch):
+    # Made-up passages, one long and one short, in long, repeated, empty and null texts.
+    passage = " ".join(f"w{i}" for i in range(30))
+    benchmark = spark.createDataFrame([(1, passage), (2, "short item"), (3, None)], "item_id long, text string")
+    texts = [f"x {passage} y", "a short item", "x " * 3000 + passage, "", None, passage[:30]]
+    rows = documents(spark, texts)
+    rows = rows.unionByName(rows.where("doc_id = 1"))
+    expected = sorted(map(str, decontaminate.contamination(rows, benchmark).collect()))
+    monkeypatch.setattr(decontaminate, "BROADCAST_BYTES", 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = decontaminate.contamination(rows, benchmark)
+        assert sorted(map(str, found.collect())) == expected
+        plan = found._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        )
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = re.findall(r"^\(\d+\) Exchange.*\nInput \[\d+\]: (.*)", plan, re.M)
+    assert any("place#" in columns for columns in shuffled) and "BroadcastExchange" not in plan
+    assert not any(re.search(r"\bwords#", columns) and "place#" in columns for columns in shuffled)
+
+
 def test_contamination_matches_a_plain_scan(spark):
     # Made-up passages: a long and a short item, repeated and null rows.
     passage = " ".join(f"w{i}" for i in range(20))
@@ -93,6 +137,18 @@ def test_license_phrases_and_changed_notices(spark):
     assert licenses.find_notices(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_shards_hold_whole_rows(spark, tmp_path):
+    with pytest.raises(ValueError, match="prime"):
+        sharding.fill_table(["a", "b"], 1000)
+    rows = documents(spark, ["text", "", None, "text"] * 20)
+    rows = rows.unionByName(rows.limit(3)).unionByName(spark.createDataFrame([(None, "n", "x", 1, 2)], DOCUMENTS))
+    placed = sharding.place_on_shards(rows, "doc_id", ["a", "b", "c"], 1009)
+    sharding.write_shards(placed, str(tmp_path / "shards"))
+    stored = spark.read.parquet(str(tmp_path / "shards"))
+    assert sorted(map(str, stored.select(placed.columns).collect())) == sorted(map(str, placed.collect()))
+    assert {p.name for p in (tmp_path / "shards").glob("shard=*")} == {"shard=a", "shard=b", "shard=c"}
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"s{i}" for i in range(10)]
     table = sharding.fill_table(names, 1009)

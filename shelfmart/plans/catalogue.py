@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmart.functions.rules import any_anomaly
-from shelfmart.functions.text import tag_key, valid_brand_key, valid_category_key, valid_country_key
+from shelfmart.functions.text import category_key, tag_key, valid_brand_key, valid_category_key, valid_country_key
 from shelfmart.layout import (
     CATEGORY_KEY_LENGTH,
     CLEAN_COLUMNS,
@@ -19,13 +19,15 @@ from shelfmart.operators.dims import brand_candidates, with_keys
 from shelfmart.operators.hierarchy import ancestors, usual_parents, without_cycles
 from shelfmart.operators.history import current_versions
 from shelfmart.operators.latest import latest_records, newest_first
+from shelfmart.operators.model import is_held_out
+from shelfmart.operators.quality import is_anomalous_json
 from shelfmart.operators.scoring import score
 from shelfmart.operators.similar import similar_keys
 from shelfmart.plans.jobs import FEED, LEGACY_FEED, silver
 from shelfmart.plans.silver import bronze_feed, clean_feed, latest_products
 from shelfmart.session import job_output, materialize_table, temporary_tables
 from shelfmart.sources.feed import conform_records, read_table
-from shelfmart.sources.sinks import read_back, write_table
+from shelfmart.sources.sinks import read_back, write_json_report, write_table
 
 #: Descriptive columns of a product, in output order.
 DESCRIPTION_COLUMNS = [
@@ -160,6 +162,126 @@ def category_tree_job(spark: SparkSession, tables: str) -> DataFrame:
     return read_back(spark, path)
 
 
+# ---------------------------------------------------------------- category suggestions
+
+
+def _phrases(name: str) -> Column:
+    """Distinct words and pairs of neighbouring words of a name, in lower case; null has none."""
+    words = F.filter(F.split(F.lower(F.coalesce(name, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+    pairs = F.transform(words, lambda word, i: F.concat_ws(" ", word, F.get(words, i + 1)))
+    return F.array_distinct(F.concat(words, pairs))
+
+
+def _usual_tag(examples: DataFrame) -> DataFrame:
+    """One row: the tag that most examples carry."""
+    counts = examples.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count("*").alias("n"))
+    return counts.agg(F.max(F.struct("n", "tag"))["tag"].alias("usual"))
+
+
+def suggest_categories(named: DataFrame, examples: DataFrame) -> DataFrame:
+    """``code`` and ``suggested_category`` of every row of ``named``, learnt from ``examples``.
+
+    Both have code and phrases, ``examples`` also ``tags``. Each phrase stands for the tag that
+    most of the examples with it carry, and a product follows the most reliable of its phrases.
+    Products without a known phrase get the tag that most examples carry.
+    """
+    said = examples.select("tags", F.explode("phrases").alias("phrase"))
+    seen = said.groupBy("phrase").agg(F.count("*").alias("seen"))
+    together = said.select("phrase", F.explode("tags").alias("tag")).groupBy("phrase", "tag").agg(F.count("*").alias("n"))
+    # Two more examples without the tag are assumed, so that rare phrases count for less.
+    share = F.struct((F.col("n") / (F.col("seen") + 2)).alias("share"), "n", "tag")
+    rules = together.join(seen, "phrase").groupBy("phrase").agg(F.max(share).alias("rule"))
+    found = (
+        named.select("code", F.explode("phrases").alias("phrase"))
+        .join(rules, "phrase")
+        .groupBy("code")
+        .agg(F.max("rule")["tag"].alias("tag"))
+    )
+    return (
+        named.select("code")
+        .join(found, "code", "left")
+        .crossJoin(F.broadcast(_usual_tag(examples)))  # one row
+        .select("code", F.coalesce("tag", "usual").alias("suggested_category"))
+    )
+
+
+def category_suggestions(products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Suggestions for named products without a category, and how good such suggestions are.
+
+    The model learns from products whose code does not end in 0 or 1. The second table has one
+    row: ``held_out`` products with a category that it has not seen, the share of them for which
+    it names one of their tags, and the share for which the most common tag would do.
+    """
+    keys = F.transform(F.split("categories_tags", ","), lambda tag: tag_key(tag, CATEGORY_KEY_LENGTH))
+    tags = F.array_distinct(F.filter(F.coalesce(keys, F.array().cast("array<string>")), valid_category_key))
+    # The name in the other language often says more than the preferred one.
+    phrases = F.array_union(_phrases("product_name"), _phrases("product_name_fr"))
+    named = products.where("product_name_clean is not null").select("code", phrases.alias("phrases"), tags.alias("tags"))
+    named = materialize_table(named)
+    labelled = named.where(F.size("tags") > 0)
+    examples, held_out = labelled.where(~is_held_out()), labelled.where(is_held_out())
+    tried = materialize_table(suggest_categories(held_out, examples).join(held_out.select("code", "tags"), "code"))
+    evaluation = tried.crossJoin(F.broadcast(_usual_tag(examples))).agg(  # one row
+        F.count("*").alias("held_out"),
+        F.avg(F.array_contains("tags", F.col("suggested_category")).cast("int")).alias("right_share"),
+        F.avg(F.array_contains("tags", F.col("usual")).cast("int")).alias("usual_share"),
+    )
+    return suggest_categories(named.where(F.size("tags") == 0), examples), evaluation
+
+
+def category_suggestions_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Suggested categories of named products without one, written for review with their evaluation."""
+    location = job_output(spark, tables, "category_suggestions")
+    with temporary_tables(spark):
+        suggestions, evaluation = category_suggestions(silver(spark, tables, "category_suggestions"))
+        write_table(suggestions, f"{location}/suggestions")
+        write_json_report(evaluation, f"{location}/evaluation")
+    return read_back(spark, f"{location}/suggestions")
+
+
+# ---------------------------------------------------------------- nutrient outliers
+
+
+def nutrient_outliers(products: DataFrame, width: float = 3.0) -> DataFrame:
+    """Nutrient values far outside the middle half of their product's category.
+
+    Quartiles are exact: equal values are counted before the shuffle, and a category's running
+    count goes over its distinct values alone. A bound lies ``width`` times the distance of the
+    quartiles beyond them; values on it are fine. Null and NaN values are left out.
+    """
+    keyed = products.where(valid_category_key(category_key("categories_tags"))).select(
+        "code",
+        category_key("categories_tags").alias("category_code"),
+        is_anomalous_json().alias("already_flagged"),
+        F.explode(F.array(*[F.struct(F.lit(c).alias("nutrient"), F.col(c).alias("value")) for c in NUTRIENT_COLUMNS])),
+    )
+    values = materialize_table(keyed.select("*", "col.*").drop("col").where("value is not null and not isnan(value)"))
+    group = ["category_code", "nutrient"]
+    counts = values.groupBy(*group, "value").agg(F.count("*").alias("n"))
+    totals = values.groupBy(*group).agg(F.count("*").alias("total"))
+    up_to = F.sum("n").over(Window.partitionBy(*group).orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counts.withColumn("up_to", up_to).join(totals, group)
+    quartiles = ranked.groupBy(*group).agg(
+        F.min(F.when(4 * F.col("up_to") >= F.col("total"), F.col("value"))).alias("q1"),
+        F.min(F.when(4 * F.col("up_to") >= 3 * F.col("total"), F.col("value"))).alias("q3"),
+    )
+    spread = F.lit(width) * (F.col("q3") - F.col("q1"))
+    bounds = quartiles.select(*group, (F.col("q1") - spread).alias("lower_bound"), (F.col("q3") + spread).alias("upper_bound"))
+    return (
+        values.join(bounds, group)
+        .where("value < lower_bound or value > upper_bound")
+        .select("code", *group, "value", "lower_bound", "upper_bound", "already_flagged")
+    )
+
+
+def category_nutrient_outliers_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Nutrient values of silver that are implausible for their category, written for review."""
+    path = job_output(spark, tables, "category_nutrient_outliers", "outliers")
+    with temporary_tables(spark):
+        write_table(nutrient_outliers(silver(spark, tables, "category_nutrient_outliers")), path)
+    return read_back(spark, path)
+
+
 # ---------------------------------------------------------------- misspelt brands
 
 

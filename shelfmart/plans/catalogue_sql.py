@@ -125,3 +125,18 @@ TSV_EXPORT_MART_SQL = (
     f"(PARTITION BY code ORDER BY {_TIES}) = 1), silver AS ({score_select('latest')}), {dimension_ctes('silver')}, "
     f"keyed AS ({keyed_select('silver')}) {product_select('keyed')}"
 )
+
+_CATEGORY_VALUES = " UNION ALL ".join(
+    f"SELECT code, category_key AS category_code, '{n}' AS nutrient, {n} AS value, "
+    "quality_issues_json LIKE '%true%' AS already_flagged FROM keyed "
+    f"WHERE length(category_key) > 3 AND {n} IS NOT NULL AND NOT isnan({n})"
+    for n in NUTRIENTS
+)
+CATEGORY_NUTRIENT_OUTLIERS_SQL = (
+    f"{_SILVER}, keyed AS ({keyed_select('silver')}), vals AS ({_CATEGORY_VALUES}), "
+    "quartiles AS (SELECT category_code, nutrient, quantile_disc(value, 0.25) AS q1, quantile_disc(value, 0.75) AS q3 "
+    "FROM vals GROUP BY category_code, nutrient), "
+    "bounds AS (SELECT category_code, nutrient, q1 - 3 * (q3 - q1) AS lower_bound, q3 + 3 * (q3 - q1) AS upper_bound "
+    "FROM quartiles) SELECT code, category_code, nutrient, value, lower_bound, upper_bound, already_flagged "
+    "FROM vals JOIN bounds USING (category_code, nutrient) WHERE value < lower_bound OR value > upper_bound"
+)

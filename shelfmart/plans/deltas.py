@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from shelfmart.layout import PRODUCT_COLUMNS
 from shelfmart.operators import deltas as ops
-from shelfmart.operators.dims import brand_names, category_codes, country_codes, dates, upsert_dimension
+from shelfmart.operators.daily_quality import daily_reports
+from shelfmart.operators.dims import brand_names, category_codes, country_codes, dates, upsert_dimension, with_calendar
 from shelfmart.operators.ids import assign_dense_ids, max_id
 from shelfmart.operators.product import product_rows, resolve_ids
 from shelfmart.plans.silver import bronze_feed, clean_feed, latest_products
 from shelfmart.session import job_output
 from shelfmart.sources.feed import read_table
-from shelfmart.sources.sinks import read_back, write_table
+from shelfmart.sources.sinks import open_table, read_back, write_table
 
 DELTAS = "feed_deltas"
 
@@ -52,6 +53,26 @@ def delta_change_summary_job(spark: SparkSession, tables: str) -> DataFrame:
     return ops.change_summary(before, after)
 
 
+def append_daily_reports(spark: SparkSession, reports: DataFrame, path: str) -> DataFrame:
+    """Add the reports of days that the table at ``path`` lacks; stored days stay as they are."""
+    stored = open_table(spark, path, reports.schema)
+    known = stored.select("report_date")
+    # One file, which appears whole or not at all.
+    reports.join(known, "report_date", "left_anti").select(reports.columns).coalesce(1).write.mode("append").parquet(path)
+    return open_table(spark, path, reports.schema)
+
+
+def quality_report_daily_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The quality report of silver at the end of every delivery day, kept as a growing table."""
+    from shelfmart.plans.jobs import silver
+
+    job = "quality_report_daily"
+    export_rows = read_table(spark, tables, "product_feed").count()
+    deliveries = deduplicated_deliveries(spark, tables, job)
+    reports = daily_reports(silver(spark, tables, job), deliveries, export_rows)
+    return append_daily_reports(spark, reports, job_output(spark, tables, job, "reports"))
+
+
 def late_deliveries_job(spark: SparkSession, tables: str) -> DataFrame:
     """Deliveries that arrived more than a day after the product was modified."""
     return ops.late_deliveries(ops.dedup_deliveries(read_table(spark, tables, DELTAS)))
@@ -65,6 +86,17 @@ def legacy_only_codes_job(spark: SparkSession, tables: str) -> DataFrame:
     return only.select("code", F.col("last_modified_t").alias("legacy_last_modified_t"), "product_name_clean")
 
 
+def refreshed_dimensions(previous: dict[str, DataFrame], rows: DataFrame) -> dict[str, DataFrame]:
+    """The four mart dimensions with the keys of ``rows`` added; previous ids stay."""
+    times = upsert_dimension(previous["dim_time"], dates(rows), "date_value", "time_id")
+    return {
+        "dim_brand": upsert_dimension(previous["dim_brand"], brand_names(rows), "brand_key", "brand_id", ["brand_name"]),
+        "dim_country": upsert_dimension(previous["dim_country"], country_codes(rows), "country_code", "country_id"),
+        "dim_category": upsert_dimension(previous["dim_category"], category_codes(rows), "category_code", "category_id"),
+        "dim_time": with_calendar(times),
+    }
+
+
 def refreshed_products(previous_products: DataFrame, codes: DataFrame, resolved_rows: DataFrame) -> DataFrame:
     """Product rows keeping previous product ids and numbering new codes after them.
 
@@ -88,17 +120,7 @@ def dim_product_upsert_job(spark: SparkSession, tables: str) -> DataFrame:
     location = job_output(spark, tables, job, "refreshed")
     write_table(ops.apply_deliveries(previous.silver, deliveries), f"{location}/silver")
     merged = read_back(spark, f"{location}/silver")
-    dims = {
-        "dim_brand": upsert_dimension(previous.dim_brand, brand_names(merged), "brand_key", "brand_id", ["brand_name"]),
-        "dim_country": upsert_dimension(previous.dim_country, country_codes(merged), "country_code", "country_id"),
-        "dim_category": upsert_dimension(
-            previous.dim_category, category_codes(merged), "category_code", "category_id"
-        ),
-    }
-    from shelfmart.functions.dates import calendar_parts
-
-    times = upsert_dimension(previous.dim_time, dates(merged), "date_value", "time_id")
-    dims["dim_time"] = times.withColumns(calendar_parts("date_value"))
+    dims = refreshed_dimensions(previous.tables(), merged)
     for name, df in dims.items():
         write_table(df, f"{location}/{name}")
         dims[name] = read_back(spark, f"{location}/{name}")

@@ -90,6 +90,23 @@ DELTA_CHANGE_SUMMARY_SQL = (
     "UNION ALL SELECT 'unchanged', count(*) FILTER (WHERE b IS NOT NULL AND a IS NOT NULL AND delivery_id IS NULL) FROM j"
 )
 
+# Every day looks at all that arrived up to its end.
+QUALITY_REPORT_DAILY_SQL = (
+    f"WITH {silver_ctes()}, {DELIVERY_CTES}, {SILVER_CANDIDATES}, "
+    "days AS (SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS report_date, count(*) AS n FROM dd GROUP BY 1), "
+    "cand AS (SELECT report_date, c.* FROM days JOIN (SELECT * FROM scand UNION ALL SELECT * FROM dcand) c "
+    "ON c.received_at IS NULL OR CAST(c.received_at AT TIME ZONE 'UTC' AS DATE) <= report_date), "
+    "best AS (SELECT * FROM cand QUALIFY row_number() OVER (PARTITION BY report_date, code ORDER BY last_modified_t "
+    "DESC NULLS LAST, from_d DESC, received_at DESC NULLS LAST, delivery_id DESC NULLS LAST) = 1), "
+    f"state AS ({score_select("(SELECT * FROM best WHERE op = 'upsert')")}) "
+    "SELECT report_date, (SELECT count(*) FROM bronze) + (SELECT CAST(sum(n) AS BIGINT) FROM days d "
+    "WHERE d.report_date <= s.report_date) AS bronze_count, count(*) AS silver_count, "
+    "count(*) - count(DISTINCT code) AS duplicates_after_dedup, avg(completeness_score) AS avg_completeness_score, "
+    f"struct_pack(sugars_out_of_bounds := count(*) FILTER (WHERE {SUGARS_RULE}), "
+    f"salt_out_of_bounds := count(*) FILTER (WHERE {SALT_RULE}), "
+    f"salt_sodium_inconsistent := count(*) FILTER (WHERE {RATIO_RULE})) AS anomalies FROM state s GROUP BY report_date"
+)
+
 _DELAY_US = f"(epoch_us(received_at) - CAST({to_long_sql('last_modified_t')} AS HUGEINT) * 1000000)"
 
 LATE_DELIVERIES_SQL = (

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from compare import assert_same_rows, duckdb_result
 
-from shelfmart.plans import catalogue, catalogue_sql, jobs
+from shelfmart.plans import catalogue, catalogue_sql, deltas, deltas_sql, jobs
 from shelfmart.plans.mart import build_mart
 from shelfmart.plans.reports import stored_reports
 from shelfmart.session import job_output
@@ -21,6 +21,8 @@ CASES = [
     (catalogue.contributor_quality_report_job, catalogue_sql.CONTRIBUTOR_QUALITY_REPORT_SQL),
     (catalogue.brand_history_drift_job, catalogue_sql.BRAND_HISTORY_DRIFT_SQL),
     (catalogue.catalogue_size_by_year_job, catalogue_sql.CATALOGUE_SIZE_BY_YEAR_SQL),
+    (catalogue.category_nutrient_outliers_job, catalogue_sql.CATEGORY_NUTRIENT_OUTLIERS_SQL),
+    (deltas.quality_report_daily_job, deltas_sql.QUALITY_REPORT_DAILY_SQL),
 ]
 
 
@@ -67,3 +69,27 @@ def test_catalogue_size_counts_the_last_day_of_a_year(spark):
     found = {tuple(r) for r in catalogue.size_by_year(history, countries).collect()}
     assert found == {(2020, "en:france", 2), (2022, None, 2)}
     assert catalogue.size_by_year(history.where("false"), countries).count() == 0
+
+
+def test_suggested_categories_of_unseen_products(spark, tables_sf001):
+    products = jobs.silver(spark, tables_sf001, "test_suggestions")
+    suggestions, evaluation = catalogue.category_suggestions(products)
+    quality = evaluation.first()
+    assert quality.held_out >= 500
+    assert quality.right_share >= max(0.75, quality.usual_share + 0.2)
+    missing = products.where("product_name_clean is not null and categories_tags is null").select("code")
+    assert missing.join(suggestions, "code", "left_anti").count() == 0
+    assert suggestions.where("suggested_category is null").count() == 0
+    assert suggestions.count() == suggestions.select("code").distinct().count()
+
+
+def test_stored_daily_reports_stay(spark, tmp_path):
+    first = spark.createDataFrame([(dt.date(2024, 1, 1), 5)], "report_date date, silver_count bigint")
+    later = spark.createDataFrame(
+        [(dt.date(2024, 1, 1), 9), (dt.date(2024, 1, 2), 7)], "report_date date, silver_count bigint"
+    )
+    path = str(tmp_path / "reports")
+    deltas.append_daily_reports(spark, first, path)
+    for _ in range(2):
+        found = deltas.append_daily_reports(spark, later, path)
+        assert sorted(map(tuple, found.collect())) == [(dt.date(2024, 1, 1), 5), (dt.date(2024, 1, 2), 7)]

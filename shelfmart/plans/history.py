@@ -180,21 +180,21 @@ def prior_history_foreign_key_audit_job(spark: SparkSession, tables: str) -> Dat
 # ---------------------------------------------------------------- dimension upserts
 
 
-def upserted_dimensions(spark: SparkSession, tables: str, silver: DataFrame) -> dict[str, DataFrame]:
-    """The previous brand, country and category dimensions merged with this run's keys."""
+def extended_dimensions(previous: dict[str, DataFrame], rows: DataFrame) -> dict[str, DataFrame]:
+    """The brand, country and category dimensions ``previous`` with the keys of ``rows`` added."""
     return {
-        "brand": upsert_dimension(
-            read_table(spark, tables, "mart_brand_prev"), brand_names(silver), "brand_key", "brand_id", ["brand_name"]
-        ),
-        "country": upsert_dimension(
-            read_table(spark, tables, "mart_country_prev"), country_codes(silver), "country_code", "country_id"
-        ),
-        "category": upsert_dimension(
-            read_table(spark, tables, "mart_category_prev"), category_codes(silver), "category_code", "category_id"
-        ),
+        "brand": upsert_dimension(previous["brand"], brand_names(rows), "brand_key", "brand_id", ["brand_name"]),
+        "country": upsert_dimension(previous["country"], country_codes(rows), "country_code", "country_id"),
+        "category": upsert_dimension(previous["category"], category_codes(rows), "category_code", "category_id"),
     }
 
 
+def upserted_dimensions(spark: SparkSession, tables: str, silver: DataFrame) -> dict[str, DataFrame]:
+    """The previous brand, country and category dimensions merged with this run's keys."""
+    names = ("brand", "country", "category")
+    return extended_dimensions({name: read_table(spark, tables, f"mart_{name}_prev") for name in names}, silver)
+
+
 def _upsert_job(spark: SparkSession, tables: str, name: str) -> DataFrame:
     from shelfmart.plans.jobs import silver
 
@@ -236,19 +236,25 @@ def history_rows_of(silver: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def product_history_merge_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Merge the current silver products into the previous history."""
-    from shelfmart.plans.jobs import silver
-
-    location = job_output(spark, tables, "product_history_merge")
-    rows = silver(spark, tables, "product_history_merge")
+def merged_history(
+    spark: SparkSession, tables: str, rows: DataFrame, location: str
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The previous history with the silver ``rows`` merged in, and its dimensions, all written."""
     dims = upserted_dimensions(spark, tables, rows)
     for name, df in dims.items():
         write_table(df, f"{location}/dim_{name}")
         dims[name] = read_back(spark, f"{location}/dim_{name}")
     merged = ops.merge_history(read_table(spark, tables, "product_history_prev"), history_rows_of(rows, dims))
     write_table(merged, f"{location}/product_history")
-    return read_back(spark, f"{location}/product_history")
+    return read_back(spark, f"{location}/product_history"), dims
+
+
+def product_history_merge_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Merge the current silver products into the previous history."""
+    from shelfmart.plans.jobs import silver
+
+    job = "product_history_merge"
+    return merged_history(spark, tables, silver(spark, tables, job), job_output(spark, tables, job))[0]
 
 
 def daily_delivery_events(deliveries: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:

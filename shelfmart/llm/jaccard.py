@@ -190,9 +190,12 @@ def _linked(texts: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFra
     other = fragments.select(F.col("id").alias("b"), "fragment", F.col("grams").alias("grams_b"))
     partial = pairs.join(one, "a").join(other, ["b", "fragment"])
     partial = partial.select("a", "b", "size_a", "size_b", _overlap("grams_a", "grams_b").alias("overlap"))
-    total = partial.groupBy("a", "b", "size_a", "size_b").agg(F.sum("overlap").alias("overlap"))
-    union = F.col("size_a") + F.col("size_b") - F.col("overlap")
-    return total.where(100 * F.col("overlap") >= percent * union).select("a", "b")
+    total = partial.groupBy("a", "b", "size_a", "size_b").agg(
+        F.sum("overlap").alias("overlap"), (F.count("*") / COUNTED_FRAGMENTS).cast("long").alias("copies")
+    )
+    # Rows that repeat a document repeat its fragments, so both sides are compared that many times.
+    union = (F.col("size_a") + F.col("size_b")) * F.col("copies") - F.col("overlap")
+    return total.where(100 * F.col("overlap") >= percent * union).select("a", "b").distinct()
 
 
 def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -202,8 +205,9 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     their sets of distinct word ``n``-grams have a Jaccard similarity of at least ``percent``
     hundredths; ``component_id`` is the smallest doc_id reachable by links, itself included. A
     text with fewer words is one n-gram as a whole; one without words, or null, links with
-    nothing. Rows with a null id come back with a null component. Rows that share an id should
-    not occur: they link as one document.
+    nothing. Rows with a null id come back with a null component. Every row comes back once:
+    repeated rows count as one document, and rows with one id but different texts share the
+    smallest component that any of them belongs to.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     named = texts.where("doc_id is not null")
@@ -293,13 +297,18 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     one, other = sides(held.join(described, "node"), "node", "component")
     rest = across(one.join(other, "hash").where((F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b")) & _may_link(percent)))
     found = connected_components(links.unionByName(_linked(named, rest, n, percent)))
+    components = (
+        members.select("id", "class")
+        .join(found.select(F.col("node").alias("class"), "component"), "class", "left")
+        .groupBy("id")
+        .agg(F.min(F.coalesce("component", "class")).alias("component"))
+    )
     return (
         sets.select("id", "size")
-        .join(members.select("id", "class"), "id", "left")
-        .join(found.select(F.col("node").alias("class"), "component"), "class", "left")
+        .join(components, "id", "left")
         .select(
             F.col("id").alias("doc_id"),
             F.col("size").alias("n_shingles"),
-            F.coalesce("component", "class", "id").alias("component_id"),
+            F.coalesce("component", "id").alias("component_id"),
         )
     )

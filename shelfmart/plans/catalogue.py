@@ -295,7 +295,8 @@ def misspelt_brands(products: DataFrame) -> DataFrame:
     pairs = similar_keys(counts, "brand_key")
     for side in "ab":
         own = F.struct((-F.col("products")).alias("rank"), F.col("brand_key").alias("key"))
-        pairs = pairs.join(counts.select(F.col("brand_key").alias(side), own.alias(f"{side}_brand")), side)
+        # The table of all brands is small as a file but not in memory, so it is not broadcast.
+        pairs = pairs.join(counts.select(F.col("brand_key").alias(side), own.alias(f"{side}_brand")).hint("merge"), side)
     brand, suspect = F.least("a_brand", "b_brand"), F.greatest("a_brand", "b_brand")
     return pairs.select(
         suspect["key"].alias("suspect_key"),

@@ -41,6 +41,16 @@ def test_similar_keys_equal_a_comparison_of_all_pairs(spark):
     assert {(r.a, r.b): r.distance for r in similar_keys(rows, "key").collect()} == plain_pairs(keys)
 
 
+def test_a_shared_ending_does_not_bring_keys_together(spark, capfd):
+    # 6,000 invented names of one length that end alike: in thirds, nearly all pairs would share the last one.
+    draw = random.Random(11)
+    keys = sorted({"".join(draw.choices("abcdefghijklmnopqrst", k=10)) + " foods" for _ in range(6_000)})
+    found = similar_keys(spark.createDataFrame([(k,) for k in [*keys, "x" + keys[0][1:]]], "key string"), "key")
+    assert [(r.distance, {r.a, r.b}) for r in found.collect()] == [(1, {keys[0], "x" + keys[0][1:]})]
+    found.explain()
+    assert "Broadcast" not in capfd.readouterr().out
+
+
 def plain_tree(lists):
     """Parents without cycles from ordered tag lists, and the lists below every tag."""
     direct = Counter(tag for tags in lists for tag in tags)

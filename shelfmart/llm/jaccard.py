@@ -53,6 +53,16 @@ def _sets(hasher: TextHasher, texts: pa.Array, n: int) -> tuple[np.ndarray, np.n
     return grams, np.searchsorted(text, np.arange(len(counts) + 1))
 
 
+def _parity(grams: np.ndarray) -> bytes:
+    """A sketch with at least as many bits as the set has n-grams, of which each flips one.
+
+    In a fixed length the sketches of all large sets look alike.
+    """
+    length = max(64, 1 << (len(grams) - 1).bit_length()) if len(grams) else 64
+    flips = np.bincount((grams >> np.uint64(9) & np.uint64(length - 1)).astype(np.int64), minlength=length)
+    return np.packbits(flips.astype(np.uint8) & 1).tobytes()
+
+
 def _digests(n: int):
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = TextHasher(ignore_case=True)
@@ -71,9 +81,9 @@ def _digests(n: int):
                 flips = np.where(part == number, bit, np.uint64(0))
                 flips = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(flips)])
                 sketch[name] = (flips[bounds[1:]] ^ flips[bounds[:-1]]).view(np.int64)
-            yield pa.RecordBatch.from_pydict(
-                {"id": batch["doc_id"], "size": np.diff(bounds), "sum1": sums[0], "sum2": sums[1], **sketch}
-            )
+            parity = [_parity(grams[start:end]) for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+            sizes = {"size": np.diff(bounds), "sum1": sums[0], "sum2": sums[1]}
+            yield pa.RecordBatch.from_pydict({"id": batch["doc_id"], **sizes, **sketch, "parity": parity})
 
     return digests
 
@@ -172,6 +182,30 @@ def _overlap(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(counts, pa.int64())
 
 
+@F.arrow_udf(LongType())
+def _bits_apart(a: pa.Array, b: pa.Array) -> pa.Array:
+    """In how many bits two parities differ, the longer one folded to the length of the other."""
+    counts = []
+    for one, other in zip(a.to_pylist(), b.to_pylist()):
+        one, other = sorted((np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)), key=len)
+        folded = np.bitwise_xor.reduce(other.reshape(-1, len(one)), axis=0)
+        counts.append(int(np.bitwise_count(one ^ folded).sum()))
+    return pa.array(counts, pa.int64())
+
+
+def _plausible(pairs: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b, size_a, size_b) without those whose parities already differ too much.
+
+    A parity is far smaller than the n-grams themselves, which go to every pair of their document,
+    so few pairs that don't link are ever compared n-gram by n-gram.
+    """
+    for side in "ab":
+        pairs = pairs.join(parities.select(F.col("id").alias(side), F.col("parity").alias(f"parity_{side}")), side)
+    apart = _bits_apart("parity_a", "parity_b")
+    near = (100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
+    return pairs.where(near).select("a", "b", "size_a", "size_b").distinct()
+
+
 def _may_link(percent: int) -> Column:
     """A test that all linked pairs pass, on the sizes and sketches of both sides."""
     smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
@@ -182,13 +216,14 @@ def _may_link(percent: int) -> Column:
 
 def _linked(texts: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b, size_a, size_b) that reach the threshold."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    fragments = texts.join(wanted, "doc_id").mapInArrow(
-        _cut_fragments(n), "id long, fragment int, grams binary"
-    )
-    one = fragments.select(F.col("id").alias("a"), "fragment", F.col("grams").alias("grams_a"))
-    other = fragments.select(F.col("id").alias("b"), "fragment", F.col("grams").alias("grams_b"))
-    partial = pairs.join(one, "a").join(other, ["b", "fragment"])
+
+    def fragments(side: str) -> DataFrame:
+        """The n-grams of the documents on one side of the pairs."""
+        wanted = pairs.select(F.col(side).alias("doc_id")).distinct()
+        cut = texts.join(wanted, "doc_id").mapInArrow(_cut_fragments(n), "id long, fragment int, grams binary")
+        return cut.select(F.col("id").alias(side), "fragment", F.col("grams").alias(f"grams_{side}"))
+
+    partial = pairs.join(fragments("a"), "a").join(fragments("b"), ["b", "fragment"])
     partial = partial.select("a", "b", "size_a", "size_b", _overlap("grams_a", "grams_b").alias("overlap"))
     total = partial.groupBy("a", "b", "size_a", "size_b").agg(
         F.sum("overlap").alias("overlap"), (F.count("*") / COUNTED_FRAGMENTS).cast("long").alias("copies")
@@ -212,7 +247,7 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     named = texts.where("doc_id is not null")
     kinds = ", ".join(f"{name} long" for name in ("id", "size", "sum1", "sum2", *SKETCH))
-    sets = materialize_table(texts.mapInArrow(_digests(n), kinds))
+    sets = materialize_table(texts.mapInArrow(_digests(n), f"{kinds}, parity binary"))
     digest = ["size", "sum1", "sum2"]
     classes = sets.where("size > 0 and id is not null").groupBy(*digest).agg(F.min("id").alias("class"))
     members = materialize_table(
@@ -222,6 +257,10 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     groups = shared(named.mapInArrow(_pack_signatures(n, percent, ranges), PACKED))
     groups = materialize_table(groups)
 
+    def linked(pairs: DataFrame) -> DataFrame:
+        likely = materialize_table(_plausible(pairs, sets.select("id", "parity"), percent))
+        return _linked(named, likely, n, percent)
+
     def sides(rows: DataFrame, id_column: str, *others: str) -> tuple[DataFrame, DataFrame]:
         """The rows once as side a and once as side b of a pair."""
         names = {id_column: "", "size": "size_", **{s: f"{s}_" for s in SKETCH}, **{o: f"{o}_" for o in others}}
@@ -263,7 +302,7 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
 
     # First all of a group with one of it.
     compared = materialize_table(sized(groups.select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()))
-    links = materialize_table(_linked(named, compared, n, percent))
+    links = materialize_table(linked(compared))
     # Groups are followed as ids of classes, which keeps their rows short and drops exact copies.
     entries = (
         groups.select("hash", F.explode(F.array("id", "first")).alias("id"))
@@ -289,14 +328,14 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     for side, own in zip("ab", sides(described, "node")):
         couples = couples.join(own, side)
     couples = across(couples)
-    links = links.unionByName(materialize_table(_linked(named, couples, n, percent)))
+    links = links.unionByName(materialize_table(linked(couples)))
     compared = compared.unionByName(couples)
     held = unfinished(held, materialize_table(connected_components(links)))
 
     # Last, every pair that is still apart.
     one, other = sides(held.join(described, "node"), "node", "component")
     rest = across(one.join(other, "hash").where((F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b")) & _may_link(percent)))
-    found = connected_components(links.unionByName(_linked(named, rest, n, percent)))
+    found = connected_components(links.unionByName(linked(rest)))
     components = (
         members.select("id", "class")
         .join(found.select(F.col("node").alias("class"), "component"), "class", "left")

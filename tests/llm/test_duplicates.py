@@ -118,3 +118,14 @@ def test_components_of_chains_stars_and_odd_edges(spark):
     found = connected_components(spark.createDataFrame(edges, "a long, b long"))
     expected = {i: 0 for i in range(41)} | {i: 100 for i in range(100, 140)}
     assert {r.node: r.component for r in found.collect()} == expected
+
+
+def test_large_sets_far_apart_are_ruled_out_before_their_ngrams_are_compared(spark):
+    draw = np.random.default_rng(5)
+    grams = np.unique(draw.integers(0, 2**64, 6_000, np.uint64))
+    # Sets 1 and 2 share 90 % and link, 1 and 3 share 40 %, 1 and 4 nothing; 5 is 1 with a tenth more.
+    sets = {1: grams[:2000], 2: grams[100:2100], 3: grams[850:2850], 4: grams[3000:5000], 5: grams[:2200]}
+    parities = spark.createDataFrame([(i, bytearray(jaccard._parity(s))) for i, s in sets.items()], "id long, parity binary")
+    pairs = [(1, other, 2000, len(sets[other])) for other in (2, 3, 4, 5)]
+    pairs = spark.createDataFrame(pairs, "a long, b long, size_a long, size_b long")
+    assert {r.b for r in jaccard._plausible(pairs, parities, 80).collect()} == {2, 5}

@@ -19,6 +19,9 @@ FOLD_TO = "aaaaaaceeeeiiiiinoooooouuuuyysgl"
 # Letters that expand to two ASCII letters.
 EXPANSIONS = [("ß", "ss"), ("œ", "oe"), ("æ", "ae")]
 
+# Lower-case text that is its own key: words of key characters, one space apart.
+NORMALISED = r"^(?:[a-z0-9:_\-]++ ?+)*+\z"
+
 # Everything outside lower-case ASCII letters, digits, colon, underscore,
 # hyphen and space is deleted from a key.
 NOT_KEY_CHARACTER = r"[^a-z0-9:_\- ]"
@@ -41,15 +44,18 @@ def ascii_key(c: str | Column) -> Column:
     letters, delete every other character outside ``[a-z0-9:_\\- ]`` and
     collapse and trim spaces. Letters outside the folding table are deleted,
     not transliterated, so wholly non-Latin text gives the empty string.
+
+    Most brands and nearly all tags need no more than lower-casing. One match tells
+    them apart, which costs far less than the replacements.
     """
-    x = F.trim(F.lower(_col(c)))
-    x = F.regexp_replace(x, WHITESPACE_RUN, " ")
+    lowered = F.trim(F.lower(_col(c)))
+    x = F.regexp_replace(lowered, WHITESPACE_RUN, " ")
     x = F.translate(x, FOLD_FROM, FOLD_TO)
     for letter, expansion in EXPANSIONS:
         x = F.replace(x, F.lit(letter), F.lit(expansion))
     x = F.regexp_replace(x, NOT_KEY_CHARACTER, "")
     x = F.regexp_replace(x, " +", " ")
-    return F.trim(x)
+    return F.when(lowered.rlike(NORMALISED), lowered).otherwise(F.trim(x))
 
 
 def first_tag(c: str | Column) -> Column:

@@ -104,7 +104,12 @@ def apply_deliveries(silver: DataFrame, deliveries: DataFrame) -> DataFrame:
     are ranked against the deliveries. Spark broadcasts the delivered codes when they are few,
     so that the rest of silver is not shuffled.
     """
-    converted = _candidates_from_deliveries(converted_deliveries(deliveries))
+    return apply_converted(silver, converted_deliveries(deliveries))
+
+
+def apply_converted(silver: DataFrame, converted: DataFrame) -> DataFrame:
+    """:func:`apply_deliveries` for deliveries that are converted already."""
+    converted = _candidates_from_deliveries(converted)
     base = _candidates_from_silver(silver)
     codes = converted.select("code").distinct()
     touched = base.join(codes, "code", "left_semi")

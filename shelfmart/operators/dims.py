@@ -17,12 +17,12 @@ from shelfmart.functions.text import (
     brand_name,
     category_key,
     country_key,
-    first_tag,
     valid_brand_key,
     valid_category_key,
     valid_country_key,
 )
 from shelfmart.operators.ids import assign_dense_ids, max_id
+from shelfmart.session import materialize_table
 
 
 def key_columns() -> dict[str, Column]:
@@ -35,14 +35,25 @@ def key_columns() -> dict[str, Column]:
     }
 
 
+def key_of(rows: DataFrame, name: str) -> Column:
+    """The natural key ``name`` of ``rows``: their column of that name, else derived from the texts."""
+    return F.col(name) if name in rows.columns else key_columns()[name]
+
+
 def with_keys(df: DataFrame) -> DataFrame:
-    return df.withColumns(key_columns())
+    """``df`` with its four natural keys; those that it has already are not derived again."""
+    return df.withColumns({name: key_of(df, name) for name in key_columns()})
+
+
+def keyed_once(rows: DataFrame) -> DataFrame:
+    """Code, names and natural keys of product rows, written once for the steps that each need them."""
+    return materialize_table(with_keys(rows).select("code", "product_name_clean", "brands", *key_columns()))
 
 
 def brand_candidates(rows: DataFrame) -> DataFrame:
     """(brand_name, brand_key) of every row with a brand whose key is valid."""
     cands = rows.where(F.col("brands").isNotNull()).select(
-        brand_name("brands").alias("brand_name"), brand_key("brands").alias("brand_key")
+        brand_name("brands").alias("brand_name"), key_of(rows, "brand_key").alias("brand_key")
     )
     return cands.where(valid_brand_key("brand_key"))
 
@@ -54,25 +65,19 @@ def brand_names(rows: DataFrame) -> DataFrame:
 
 def country_codes(rows: DataFrame) -> DataFrame:
     """Distinct country codes of the first country tag of each row."""
-    tag = first_tag("countries_tags")
-    codes = rows.where(F.col("countries_tags").isNotNull() & (tag != "")).select(
-        country_key("countries_tags").alias("country_code")
-    )
+    codes = rows.select(key_of(rows, "country_key").alias("country_code"))
     return codes.where(valid_country_key("country_code")).distinct()
 
 
 def category_codes(rows: DataFrame) -> DataFrame:
     """Distinct category codes of the first category tag of each row."""
-    tag = first_tag("categories_tags")
-    codes = rows.where(F.col("categories_tags").isNotNull() & (tag != "")).select(
-        category_key("categories_tags").alias("category_code")
-    )
+    codes = rows.select(key_of(rows, "category_key").alias("category_code"))
     return codes.where(valid_category_key("category_code")).distinct()
 
 
 def dates(rows: DataFrame) -> DataFrame:
     """Distinct observed modification dates."""
-    d = rows.select(epoch_to_date("last_modified_t").alias("date_value"))
+    d = rows.select(key_of(rows, "date_value").alias("date_value"))
     return d.where(F.col("date_value").isNotNull()).distinct()
 
 

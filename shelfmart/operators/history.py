@@ -355,9 +355,9 @@ def replay_daily(previous: DataFrame, events: DataFrame) -> DataFrame:
         return F.struct(new_open.alias("open"), new_closed.alias("closed"), new_versions.alias("versions"))
 
     folded = joined.select("code", F.aggregate("_events", initial, step)["versions"].alias("_versions"))
-    versions = folded.select("code", F.explode("_versions").alias("_v")).select(
-        "code", *[F.col(f"_v.{f}").alias(f) for f in _VERSION_FIELDS]
-    )
+    # A plain explode would have Spark filter out empty lists first, and fold each product anew to find them.
+    exploded = folded.select("code", F.explode_outer("_versions").alias("_v")).where(F.col("_v").isNotNull())
+    versions = exploded.select("code", *[F.col(f"_v.{f}").alias(f) for f in _VERSION_FIELDS])
     # Written once: the fold feeds both the updated and the added versions.
     versions = materialize_table(versions)
     closings = versions.where(F.col("product_sk").isNotNull() & (F.col("is_current") == 0)).select(

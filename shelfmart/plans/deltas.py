@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from shelfmart.layout import PRODUCT_COLUMNS
 from shelfmart.operators import deltas as ops
 from shelfmart.operators.daily_quality import daily_reports
-from shelfmart.operators.dims import brand_names, category_codes, country_codes, dates, upsert_dimension, with_calendar
+from shelfmart.operators.dims import dates, upsert_dimension, with_calendar
 from shelfmart.operators.ids import assign_dense_ids, max_id
 from shelfmart.operators.product import product_rows, resolve_ids
+from shelfmart.plans.history import extended_dimensions
 from shelfmart.plans.silver import bronze_feed, clean_feed, latest_products
 from shelfmart.session import job_output
 from shelfmart.sources.feed import read_table
@@ -88,11 +89,10 @@ def legacy_only_codes_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def refreshed_dimensions(previous: dict[str, DataFrame], rows: DataFrame) -> dict[str, DataFrame]:
     """The four mart dimensions with the keys of ``rows`` added; previous ids stay."""
+    lookups = {name: previous[f"dim_{name}"] for name in ("brand", "country", "category")}
     times = upsert_dimension(previous["dim_time"], dates(rows), "date_value", "time_id")
     return {
-        "dim_brand": upsert_dimension(previous["dim_brand"], brand_names(rows), "brand_key", "brand_id", ["brand_name"]),
-        "dim_country": upsert_dimension(previous["dim_country"], country_codes(rows), "country_code", "country_id"),
-        "dim_category": upsert_dimension(previous["dim_category"], category_codes(rows), "category_code", "category_id"),
+        **{f"dim_{name}": dim for name, dim in extended_dimensions(lookups, rows).items()},
         "dim_time": with_calendar(times),
     }
 

@@ -182,11 +182,14 @@ def prior_history_foreign_key_audit_job(spark: SparkSession, tables: str) -> Dat
 
 def extended_dimensions(previous: dict[str, DataFrame], rows: DataFrame) -> dict[str, DataFrame]:
     """The brand, country and category dimensions ``previous`` with the keys of ``rows`` added."""
-    return {
-        "brand": upsert_dimension(previous["brand"], brand_names(rows), "brand_key", "brand_id", ["brand_name"]),
-        "country": upsert_dimension(previous["country"], country_codes(rows), "country_code", "country_id"),
-        "category": upsert_dimension(previous["category"], category_codes(rows), "category_code", "category_id"),
-    }
+    brand, country, category = previous["brand"], previous["country"], previous["category"]
+    return side_by_side(
+        {
+            "brand": lambda: upsert_dimension(brand, brand_names(rows), "brand_key", "brand_id", ["brand_name"]),
+            "country": lambda: upsert_dimension(country, country_codes(rows), "country_code", "country_id"),
+            "category": lambda: upsert_dimension(category, category_codes(rows), "category_code", "category_id"),
+        }
+    )
 
 
 def upserted_dimensions(spark: SparkSession, tables: str, silver: DataFrame) -> dict[str, DataFrame]:
@@ -263,10 +266,17 @@ def daily_delivery_events(deliveries: DataFrame, dims: dict[str, DataFrame]) ->
     The winner of a day has the newest modification time (null lowest), then
     the latest arrival, then the greatest delivery id.
     """
-    from shelfmart.operators.deltas import converted_deliveries, dedup_deliveries, usable
+    from shelfmart.operators.deltas import converted_deliveries, dedup_deliveries
+
+    return converted_events(converted_deliveries(dedup_deliveries(deliveries)), dims)
+
+
+def converted_events(converted: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """:func:`daily_delivery_events` of deliveries that are deduplicated and converted already."""
+    from shelfmart.operators.deltas import usable
     from shelfmart.operators.latest import latest_per_key
 
-    rows = converted_deliveries(dedup_deliveries(deliveries)).where(usable())
+    rows = converted.where(usable())
     day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / F.lit(86400)).cast("int"))
     rows = rows.withColumn("day", day)
     order = [

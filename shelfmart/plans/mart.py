@@ -17,7 +17,7 @@ from pyspark.sql.types import (
 )
 
 from shelfmart.layout import NUTRIENT_COLUMNS
-from shelfmart.operators.dims import dim_brand, dim_category, dim_country, dim_time
+from shelfmart.operators.dims import dim_brand, dim_category, dim_country, dim_time, keyed_once
 from shelfmart.operators.product import dim_product
 from shelfmart.operators.quality import quality_report
 from shelfmart.plans.silver import bronze_feed, silver_from_bronze
@@ -142,14 +142,23 @@ def build_mart(spark: SparkSession, raw: DataFrame, location: str, input_path: s
     replaced whole, so a rerun on the same input gives identical tables,
     ids included. The quality report is saved as ``quality_report`` (JSON).
     """
+    with temporary_tables(spark):
+        return build_keyed_mart(spark, raw, location, input_path)[0]
+
+
+def build_keyed_mart(spark: SparkSession, raw: DataFrame, location: str, input_path: str) -> tuple[Mart, DataFrame]:
+    """:func:`build_mart` for jobs that go on with silver: also returns its keys.
+
+    Those are a temporary table, as :func:`keyed_once` writes it.
+    """
     location = location.rstrip("/")
     bronze = bronze_feed(raw)
     silver = write_silver(spark, bronze, f"{location}/silver")
-    with temporary_tables(spark):
-        dims = write_dimensions(spark, silver, location)
-        products = write_products(spark, silver, dims, location)
+    keyed = keyed_once(silver)
+    dims = write_dimensions(spark, keyed, location)
+    products = write_products(spark, silver, dims, location)
     report = write_report(spark, silver, raw, location, input_path)
-    return Mart(
+    mart = Mart(
         bronze=bronze,
         silver=silver,
         dim_brand=dims["dim_brand"],
@@ -160,6 +169,7 @@ def build_mart(spark: SparkSession, raw: DataFrame, location: str, input_path: s
         report=report,
         location=location,
     )
+    return mart, keyed
 
 
 def refresh_mart(spark: SparkSession, tables: dict[str, DataFrame], location: str) -> dict[str, DataFrame]:

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.operators import history as history_ops
-from shelfmart.operators.deltas import apply_deliveries, converted_deliveries, dedup_deliveries, usable
+from shelfmart.operators.deltas import apply_converted, converted_deliveries, dedup_deliveries, usable
+from shelfmart.operators.dims import keyed_once, with_keys
 from shelfmart.operators.product import resolve_ids
 from shelfmart.operators.quality import quality_report
 from shelfmart.plans import history
 from shelfmart.plans.deltas import DELTAS, refreshed_dimensions, refreshed_products
 from shelfmart.plans.jobs import FEED
-from shelfmart.plans.mart import build_mart
+from shelfmart.plans.mart import build_keyed_mart
 from shelfmart.session import job_output, materialize_table, temporary_tables
 from shelfmart.sources.feed import read_table
 from shelfmart.sources.sinks import read_back, write_json_report, write_once
@@ -42,8 +43,10 @@ HISTORY_DIMENSIONS = ["brand", "country", "category"]
 
 def first_month(spark: SparkSession, tables: str, location: str) -> dict[str, DataFrame]:
     """The stored tables after a full export, before any delivery; there are no facts yet."""
-    built = build_mart(spark, read_table(spark, tables, FEED), location, f"{tables.rstrip('/')}/{FEED}.parquet")
-    versions, dims = history.merged_history(spark, tables, built.silver, f"{location}/history")
+    with temporary_tables(spark):
+        export = read_table(spark, tables, FEED)
+        built, keyed = build_keyed_mart(spark, export, location, f"{tables.rstrip('/')}/{FEED}.parquet")
+        versions, dims = history.merged_history(spark, tables, keyed, f"{location}/history")
     return {
         "silver": built.silver,
         **built.tables(),
@@ -67,23 +70,24 @@ def update_month(
         return write_once(spark, f"{location}/{name}", build)
 
     with temporary_tables(spark):
-        deliveries = materialize_table(dedup_deliveries(deliveries))
-        silver = once("silver", lambda: apply_deliveries(before["silver"], deliveries))
+        # Converted and keyed once: silver, the history and the facts all read the deliveries.
+        converted = materialize_table(with_keys(converted_deliveries(dedup_deliveries(deliveries))))
+        silver = once("silver", lambda: apply_converted(before["silver"], converted))
         after = {"silver": silver}
-        for name, rows in refreshed_dimensions(before, silver).items():
+        keyed = keyed_once(silver)
+        for name, rows in refreshed_dimensions(before, keyed).items():
             after[name] = once(name, lambda: rows.drop("is_new"))  # tells of one run, not of the table
         dims = [after[name] for name in ("dim_brand", "dim_country", "dim_category", "dim_time")]
         after["dim_product"] = once(
             "dim_product", lambda: refreshed_products(before["dim_product"], silver, resolve_ids(silver, *dims))
         )
 
-        converted = converted_deliveries(deliveries)
         known = {name: before[f"history_{name}"] for name in HISTORY_DIMENSIONS}
         for name, rows in history.extended_dimensions(known, converted).items():
             known[name] = after[f"history_{name}"] = once(f"history_{name}", lambda: rows.drop("is_new"))
         after["product_history"] = once(
             "product_history",
-            lambda: history_ops.replay_daily(before["product_history"], history.daily_delivery_events(deliveries, known)),
+            lambda: history_ops.replay_daily(before["product_history"], history.converted_events(converted, known)),
         )
 
         # Facts are appended, to a copy of the earlier ones.
@@ -95,7 +99,7 @@ def update_month(
         after["fact_nutrition_snapshot"] = read_back(spark, f"{location}/facts/fact_nutrition_snapshot")
         after["fact_dates"] = read_back(spark, f"{location}/facts/dim_time")
 
-        write_json_report(quality_report(silver, export_rows + deliveries.count(), label), f"{location}/quality_report")
+        write_json_report(quality_report(silver, export_rows + converted.count(), label), f"{location}/quality_report")
     return after
 
 

@@ -40,6 +40,9 @@ KEY_VECTORS = [
     ("日本", ""),
     ("Œuf", "oeuf"),
     ("Ærø", "aero"),
+    ("Plain-text: 2_x", "plain-text: 2_x"),
+    ("ends in a line\n", "ends in a line"),
+    ("two  spaces", "two spaces"),
 ]
 
 

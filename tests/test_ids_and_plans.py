@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import contextlib
+from datetime import date
 
 from plans import plan_text
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelfmart.operators import dims, history
 from shelfmart.operators.ids import assign_dense_ids
 from shelfmart.operators.latest import latest_per_key, newest_first
 from shelfmart.operators.lookup import lookup_ids
@@ -148,3 +150,37 @@ def test_jobs_write_only_the_dimensions_they_use(spark, tables):
     assert written_by(jobs.top_brands_report_job, "top_brands_report") == {"silver", "dim_brand"}
     assert written_by(jobs.dim_brand_build_job, "dim_brand_build") == {"silver", "dim_brand"}
     assert "bronze" not in written_by(jobs.build_mart_job, "build_mart")
+
+
+def test_stored_keys_are_not_derived_again(spark):
+    silver = spark.createDataFrame(
+        [("1", "Café", "Nestlé", "en:snacks", "en:france", 86400)],
+        "code string, product_name_clean string, brands string, categories_tags string, countries_tags string,"
+        " last_modified_t long",
+    )
+    keyed = dims.keyed_once(silver)
+    assert tuple(keyed.first()) == ("1", "Café", "Nestlé", "nestle", "en:snacks", "en:france", date(1970, 1, 2))
+    for rows in (dims.with_keys(keyed), dims.brand_names(keyed), dims.country_codes(keyed), dims.category_codes(keyed)):
+        assert rows.count() == 1
+        assert "regexp_replace" not in plan_text(rows)
+
+
+def test_replay_folds_each_product_once(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(history, "materialize_table", lambda df: plans.append(plan_text(df)) or df)
+    attributes = "product_name string, brand_sk long, primary_category_sk long, country_sk long"
+    previous = spark.createDataFrame(
+        [(1, "a", "old", 1, 1, 1, date(2024, 1, 1), None, 1)],
+        f"product_sk long, code string, {attributes}, effective_from date, effective_to date, is_current int",
+    )
+    events = spark.createDataFrame(
+        [
+            ("a", date(2024, 2, 2), "upsert", date(2024, 2, 1), "new", 1, 1, 1),
+            ("never there", date(2024, 2, 2), "delete", None, None, None, None, None),
+        ],
+        f"code string, day date, op string, d date, {attributes}",
+    )
+    replayed = history.replay_daily(previous, events)
+    rows = sorted((r.code, r.product_name, r.effective_from, r.effective_to) for r in replayed.collect())
+    assert rows == [("a", "new", date(2024, 2, 1), None), ("a", "old", date(2024, 1, 1), date(2024, 2, 1))]
+    assert plans[0].count("aggregate(") == 1
